@@ -1,6 +1,6 @@
 """Helpers for passing and adding columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -11,13 +11,12 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def with_columns_once(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
-    """Like ``withColumns``, but later filters reuse the values instead of recomputing them.
+def computed_once(**columns: ColumnOrName) -> Column:
+    """Select these columns so that later filters reuse their values instead of recomputing them.
 
     Catalyst pushes a filter below a projection by pasting in each column's whole expression, so
     testing two parsed fields would split the line four more times. A one-row generator stops
     that, while filters and pruning on the other columns still reach the scan.
     """
     values = F.struct(*(as_column(value).alias(name) for name, value in columns.items()))
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    return F.inline(F.array(values))

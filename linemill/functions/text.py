@@ -2,6 +2,7 @@
 
 import re
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def fields(line: ColumnOrName, separator: str) -> Column:
     )
 
 
+@cache
+def line_fields(separator: str) -> Column:
+    """The `fields` of the column ``line``, which nearly every job starts from."""
+    return fields("line", separator)
+
+
 def field_count(line: ColumnOrName, separator: str) -> Column:
     """The size of `fields`, found by counting separators instead of building the array."""
     line = as_column(line)

@@ -4,12 +4,14 @@ A complete line is space-separated: client, two unused fields, time, zone, metho
 protocol, status, bytes, referrer, and an agent that may itself hold spaces.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnOrName, with_columns_once
+from linemill.functions.columns import ColumnOrName, computed_once
 from linemill.functions.numbers import checked_sum, integer_matching
-from linemill.functions.text import SPACE, field, fields, without
+from linemill.functions.text import SPACE, field, line_fields, without
 from linemill.functions.times import period_number, utc_date, utc_hour, web_log_instant
 from linemill.operators.logs import clean, is_complete
 from linemill.operators.ordering import top_per_group
@@ -22,20 +24,9 @@ SESSION_GAP_SECONDS = 1800
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Clean the log and add typed columns; ``requested_at`` is null without a valid time."""
-    split = clean(lines).withColumn("fields", fields("line", SPACE))
-    timed = with_columns_once(split, fields="fields", requested_at=_request_time("line"))
-    agent = F.array_join(F.slice("fields", AGENT, F.size("fields")), SPACE)
-    return timed.withColumns(
-        {
-            "client_ip": field(CLIENT),
-            "http_method": _unquoted(field(METHOD)),
-            "request_target": field(TARGET),
-            "status_code": integer_matching(field(STATUS), "[0-9]{3}", "int"),
-            "bytes_sent": integer_matching(field(BYTES), "[0-9]{1,18}", "bigint"),
-            "referrer": F.nullif(_unquoted(field(REFERRER)), F.lit("-")),
-            "user_agent": _unquoted(agent),
-        }
-    ).drop("fields")
+    timed, typed = _parsing_steps()
+    split = clean(lines).withColumn("fields", line_fields(SPACE))
+    return split.select(*lines.columns, timed).withColumns(typed).drop("fields")
 
 
 def access_requests(lines: DataFrame) -> DataFrame:
@@ -98,13 +89,27 @@ def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
 def followed_links(lines: DataFrame, site: str) -> DataFrame:
     """The (src, dst) page pairs of the complete lines whose referrer is a page of ``site``."""
     site = site.removesuffix("/")
-    split = clean(lines).select(fields("line", SPACE).alias("fields"))
-    visits = with_columns_once(split, referrer=_unquoted(field(REFERRER)), target=field(TARGET))
+    split = clean(lines).select(line_fields(SPACE).alias("fields"))
+    visits = split.select(computed_once(referrer=_unquoted(field(REFERRER)), target=field(TARGET)))
     return visits.where(F.col("referrer").startswith(f"{site}/")).select(
         _page(F.substr("referrer", F.lit(len(site) + 1))).alias("src"), _page("target").alias("dst")
     )
 
 
+@cache
+def _parsing_steps() -> tuple[Column, dict[str, Column]]:
+    agent = F.array_join(F.slice("fields", AGENT, F.size("fields")), SPACE)
+    return computed_once(fields="fields", requested_at=_request_time("line")), {
+        "client_ip": field(CLIENT),
+        "http_method": _unquoted(field(METHOD)),
+        "request_target": field(TARGET),
+        "status_code": integer_matching(field(STATUS), "[0-9]{3}", "int"),
+        "bytes_sent": integer_matching(field(BYTES), "[0-9]{1,18}", "bigint"),
+        "referrer": F.nullif(_unquoted(field(REFERRER)), F.lit("-")),
+        "user_agent": _unquoted(agent),
+    }
+
+
 def _request_time(line: str) -> Column:
     through_zone = F.substring_index(line, SPACE, ZONE)
     return web_log_instant(F.substring_index(through_zone, SPACE, TIME - ZONE - 1))

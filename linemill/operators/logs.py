@@ -4,6 +4,7 @@ Cleaning and routing look at one line at a time, so they need no shuffle and wor
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ MIN_FIELDS = 12
 DROPPED_ROUTE = "dropped"
 
 
+@cache
 def is_complete(min_fields: int = MIN_FIELDS) -> Column:
     """Whether ``line`` has at least ``min_fields`` fields, whatever they hold."""
     return field_count("line", SPACE) >= min_fields

@@ -6,12 +6,14 @@ multiplies or loses an order line: the last product line of a pid names it, and
 a product gets a null name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import with_columns_once
+from linemill.functions.columns import computed_once
 from linemill.functions.numbers import strict_integer
-from linemill.functions.text import TAB, field, fields
+from linemill.functions.text import TAB, field, line_fields
 from linemill.operators.lookup import lookup, salted_join
 
 # The flags of the two record layouts in a mixed folder.
@@ -26,29 +28,24 @@ def parse_order_lines(lines: DataFrame, *, check_amount: bool = True) -> DataFra
 
     The amount must be a 32-bit integer; without ``check_amount`` it is passed on as text.
     """
-    amount = strict_integer(field(3), "int") if check_amount else field(3)
-    split = lines.withColumn("fields", fields("line", TAB)).withColumn("amount", amount)
-    reason = _shape_problem(3).when(F.col("amount").isNull(), "bad_amount")
-    parsed = with_columns_once(split, id=field(1), pid=field(2), amount="amount", reason=reason)
-    return parsed.drop("fields")
+    reason = F.coalesce("reason", F.when(F.isnull("amount"), "bad_amount"))
+    return _parse(lines, _order_layout(check_amount)).withColumn("reason", reason)
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Add ``pid``, ``pname`` and a ``reason``, which is null for a usable line."""
-    split = lines.withColumn("fields", fields("line", TAB))
-    parsed = with_columns_once(split, pid=field(1), pname=field(2), reason=_shape_problem(2))
-    return parsed.drop("fields")
+    return _parse(lines, _product_layout())
 
 
 def order_records(lines: DataFrame, *, check_amount: bool = True) -> DataFrame:
     """The usable order lines, parsed."""
     parsed = parse_order_lines(lines, check_amount=check_amount)
-    return parsed.where(F.col("reason").isNull()).drop("reason", "line")
+    return parsed.where("reason IS NULL").drop("reason", "line")
 
 
 def product_records(lines: DataFrame) -> DataFrame:
     """The usable product lines, parsed."""
-    return parse_product_lines(lines).where(F.col("reason").isNull()).drop("reason", "line")
+    return parse_product_lines(lines).where("reason IS NULL").drop("reason", "line")
 
 
 def product_line() -> Column:
@@ -122,6 +119,21 @@ def names_as_of(moments: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _parse(lines: DataFrame, layout: Column) -> DataFrame:
+    return lines.withColumn("fields", line_fields(TAB)).select(*lines.columns, layout)
+
+
+@cache
+def _order_layout(check_amount: bool) -> Column:
+    amount = strict_integer(field(3), "int") if check_amount else field(3)
+    return computed_once(id=field(1), pid=field(2), amount=amount, reason=_shape_problem(3))
+
+
+@cache
+def _product_layout() -> Column:
+    return computed_once(pid=field(1), pname=field(2), reason=_shape_problem(2))
+
+
 def _shape_problem(needed_fields: int) -> Column:
     return (
         F.when(F.col("line").isNull(), "null_line")

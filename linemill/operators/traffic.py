@@ -4,13 +4,15 @@ A line is tab-separated: record id, phone, address, domain, bytes up, bytes down
 middle is ragged, so the two numbers are found by counting from the end. Phones are exact text.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import with_columns_once
+from linemill.functions.columns import computed_once
 from linemill.functions.numbers import checked_add, checked_sum, strict_integer
 from linemill.functions.routing import PHONE_BUCKETS, PrefixBuckets
-from linemill.functions.text import TAB, field, fields
+from linemill.functions.text import TAB, field, line_fields
 
 FLOW_COLUMNS = ["phone", "up_flow", "down_flow", "sum_flow"]
 FLOW_SCHEMA = "phone string, up_flow bigint, down_flow bigint, sum_flow bigint"
@@ -29,39 +31,21 @@ def parse_flow_lines(lines: DataFrame, phone_field: int = LOG_PHONE_FIELD) -> Da
     A record has a null ``reason``. Any other line has null flow columns, and the reason
     ``null_line``, ``too_few_fields``, ``bad_up`` or ``bad_down``.
     """
-    reason = (
-        F.when(F.col("line").isNull(), "null_line")
-        .when(field(UP_FIELD).isNull(), "too_few_fields")
-        .when(F.col("up_flow").isNull(), "bad_up")
-        .when(F.col("down_flow").isNull(), "bad_down")
-    )
-    parsed = with_columns_once(
-        lines.withColumn("fields", fields("line", TAB)),
-        fields="fields",
-        phone=field(phone_field),
-        up_flow=strict_integer(field(UP_FIELD)),
-        down_flow=strict_integer(field(DOWN_FIELD)),
-    )
-    values = {name: F.col(name) for name in FLOW_COLUMNS}
-    values["sum_flow"] = checked_add("up_flow", "down_flow")
-    is_record = F.col("up_flow").isNotNull() & F.col("down_flow").isNotNull()
-    return parsed.withColumns(
-        {
-            **{name: F.when(is_record, value) for name, value in values.items()},
-            "reason": F.when(~is_record, reason),
-        }
-    )
+    extracted, judged = _parsing_steps(phone_field)
+    split = lines.withColumn("fields", line_fields(TAB))
+    return split.select(*lines.columns, extracted).withColumns(judged)
 
 
 def flow_records(lines: DataFrame, phone_field: int = LOG_PHONE_FIELD) -> DataFrame:
     """The lines that are records, with ``fields`` and the flow columns added."""
-    return parse_flow_lines(lines, phone_field).where(F.col("reason").isNull()).drop("reason")
+    return parse_flow_lines(lines, phone_field).where("reason IS NULL").drop("reason")
 
 
-def flow_sums() -> list[Column]:
+@cache
+def flow_sums() -> tuple[Column, ...]:
     """The aggregates ``up_flow``, ``down_flow`` and ``sum_flow``, of records or of subtotals."""
     up, down = checked_sum("up_flow"), checked_sum("down_flow")
-    return [up.alias("up_flow"), down.alias("down_flow"), checked_add(up, down).alias("sum_flow")]
+    return up.alias("up_flow"), down.alias("down_flow"), checked_add(up, down).alias("sum_flow")
 
 
 def total_by_phone(records: DataFrame, *also_by: str) -> DataFrame:
@@ -77,3 +61,25 @@ def with_bucket(rows: DataFrame, buckets: PrefixBuckets = PHONE_BUCKETS) -> Data
 def heaviest_first() -> list[Column]:
     """The order of traffic rows: largest total first, with ties broken so that runs agree."""
     return [F.desc("sum_flow"), F.asc("phone"), F.asc("up_flow")]
+
+
+@cache
+def _parsing_steps(phone_field: int) -> tuple[Column, dict[str, Column]]:
+    """Built once, since assembling these expressions takes hundreds of calls to the JVM."""
+    extracted = computed_once(
+        fields="fields",
+        phone=field(phone_field),
+        up_flow=strict_integer(field(UP_FIELD)),
+        down_flow=strict_integer(field(DOWN_FIELD)),
+    )
+    up, down = F.col("up_flow"), F.col("down_flow")
+    is_record = up.isNotNull() & down.isNotNull()
+    reason = (
+        F.when(F.isnull("line"), "null_line")
+        .when(field(UP_FIELD).isNull(), "too_few_fields")
+        .when(up.isNull(), "bad_up")
+        .otherwise("bad_down")
+    )
+    values = zip(FLOW_COLUMNS, [F.col("phone"), up, down, checked_add(up, down)])
+    judged = {name: F.when(is_record, value) for name, value in values}
+    return extracted, {**judged, "reason": F.when(~is_record, reason)}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.paths import folder_of
-from linemill.functions.text import SPACE, fields, split_lines
+from linemill.functions.text import SPACE, fields, line_fields, split_lines
 from linemill.operators.lookup import lookup
 from linemill.operators.ordering import GroupSum, Position, RunningSum, scan_in_order, top_per_group
 from linemill.storage.workspace import pin
@@ -19,7 +19,7 @@ def tokenize(lines: DataFrame, *, keep_empty: bool = True) -> DataFrame:
 
     A leading or doubled space gives an empty word, as does an empty line; trailing spaces don't.
     """
-    words = lines.select("*", F.explode(fields("line", SPACE)).alias("word")).drop("line")
+    words = lines.select("*", F.explode(line_fields(SPACE)).alias("word")).drop("line")
     return words if keep_empty else words.where(F.col("word") != "")
 
 

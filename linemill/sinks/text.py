@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnOrName
+from linemill.functions.columns import ColumnOrName, computed_once
 from linemill.functions.text import BYTE_ORDER_MARK, tab_joined
 from linemill.operators.ordering import index_in_partition, sort_globally
 from linemill.storage import filesystem
@@ -32,11 +32,13 @@ def write_text(
     divisions = [divide_by] if divide_by else []
     if not folder_is_ours:
         filesystem.refuse_existing(rows.sparkSession, output)
+    line = tab_joined(*columns)
     if order_by:
-        rows = sort_globally(rows, *divisions, *order_by)
+        lines = sort_globally(rows, *divisions, *order_by).select(*divisions, line.alias("_line"))
+    else:
+        lines = rows.select(*divisions, computed_once(_line=line))
     (
-        rows.select(*divisions, tab_joined(*columns).alias("_line"))
-        .select(*divisions, _keeping_leading_mark(F.col("_line")).alias("_line"))
+        lines.select(*divisions, _keeping_leading_mark(F.col("_line")).alias("_line"))
         .write.mode("append")
         .options(**filesystem.MARK_SUCCESS)
         .partitionBy(divisions)

@@ -4,6 +4,8 @@ A path may be a file, a folder, which is read at all depths, or a glob. Files an
 name starts with an underscore or a dot are skipped. ``file_path`` is relative to the folder.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,14 +83,14 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("length").alias("byte_count"),
         F.col("content").alias("file_bytes"),
     )
-    return files.where(~is_hidden("file_path"))
+    return files.where(_is_visible())
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
     """Turn the ``file_bytes`` of each file that is not hidden into (line_no, line) rows."""
     lines = F.posexplode(split_lines(decode_file("file_bytes"))).alias("line_no", "line")
     return (
-        files.where(~is_hidden("file_path"))
+        files.where(_is_visible())
         .select("*", lines)
         .drop("file_bytes")
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
@@ -144,12 +146,22 @@ def read_output(
 
 def _lines_of(scan: DataFrame, root: str, raw: bool) -> DataFrame:
     lines = scan.select(
-        _relative(percent_decoded("_metadata.file_path"), root).alias("file_path"),
+        _relative(_scanned_path(), root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         (F.col("value") if raw else F.make_valid_utf8("value")).alias("line"),
     )
     # Spark's listing lets some hidden names through, such as those with an equals sign.
-    return lines.where(~is_hidden("file_path"))
+    return lines.where(_is_visible())
+
+
+@cache
+def _scanned_path() -> Column:
+    return percent_decoded("_metadata.file_path")
+
+
+@cache
+def _is_visible() -> Column:
+    return ~is_hidden("file_path")
 
 
 def _relative(path: Column, root: str) -> Column:

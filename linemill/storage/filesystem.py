@@ -10,7 +10,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def locate(spark: SparkSession, path: str):
     """Return the JVM's file system and fully qualified path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return filesystem, filesystem.makeQualified(location)
 

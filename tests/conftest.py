@@ -2,20 +2,27 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from linemill.session import build_session
+from tests.odd_rows import copy_with_odd_rows
+from tests.support import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # An odd zone shows up any result that wrongly depends on the session's.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
+    session = build_session(
+        "linemill-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=256m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
+            # An odd zone shows up any result that wrongly depends on the session's.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
@@ -23,6 +30,25 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def cluster(spark):
+    """The session, set up so that a few rows take the paths that a huge table would."""
+    with settings(spark, AS_ON_A_CLUSTER):
+        yield spark
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(data_root, tmp_path_factory) -> str:
+    """A folder with the smallest tables and, added to them, many odd rows."""
+    return copy_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture(scope="session")
+def larger_tables(data_root) -> str:
+    """Tables large enough to judge estimates and models on."""
+    return str(data_root / "sf0.01")

@@ -8,9 +8,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# Settings under which a few rows take the paths that a huge table would: many partitions that
-# stay apart, and no broadcast.
+from linemill.sources.tables import DATED_LINE_COLUMNS
+
+# Many partitions that stay apart, and no broadcast.
 AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,6 +34,44 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def frame(spark, rows, columns: str):
+    """A DataFrame of tuples, with columns given as DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def instant(day: int, hour: int = 0, month: int = 4) -> dt.datetime:
+    return dt.datetime(2024, month, day, hour, tzinfo=dt.timezone.utc)
+
+
+def line_rows(lines, file_path="a.txt", first_id=1, day=1, landed=None) -> list[dict]:
+    """The rows of a line table for one file that covers a day of April and lands the next."""
+    return [
+        {
+            "line_id": first_id + offset,
+            "file_path": file_path,
+            "log_date": dt.date(2024, 4, 1) + dt.timedelta(day - 1),
+            "modified_at": landed or instant(1) + dt.timedelta(day),
+            "line": line,
+        }
+        for offset, line in enumerate(lines)
+    ]
+
+
+def line_table(spark, rows: list[dict]):
+    return frame(spark, [row.values() for row in rows], DATED_LINE_COLUMNS)
+
+
+def table_rows(data_dir, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def flow_line(phone: str, up, down, address: str = "10.0.0.1") -> str:
+    """A traffic log line; all phones and addresses in the tests are made up."""
+    return f"1\t{phone}\t{address}\ta.example.com\t{up}\t{down}\t200"
+
+
 def _plain(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -71,6 +114,27 @@ def physical_plan(rows) -> str:
     return text.getvalue()
 
 
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest partition holds."""
+    partitions = rows.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"]
+    return max(Counter(partitions.to_pylist()).values()) / len(partitions)
+
+
+def failing(rows):
+    """The same rows, but any job that reads them fails with ``stopped``."""
+    return rows.repartition(2).where(F.assert_true(F.rand() > 1, "stopped").isNull())
+
+
+def stop_once(monkeypatch, table, method: str):
+    """Make the next call of a table's method fail with ``stopped``."""
+
+    def stop(*_):
+        monkeypatch.undo()
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table, method, stop)
+
+
 def write_files(root: Path, files: dict) -> str:
     """Create files from bytes or from lists of lines; returns the folder."""
     root.mkdir(parents=True, exist_ok=True)
