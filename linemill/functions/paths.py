@@ -25,8 +25,16 @@ def folder_and_ancestors(folder: ColumnOrName) -> Column:
 
 
 def has_stem(path: ColumnOrName, stem: str) -> Column:
-    """Whether the base name, less its last extension, is exactly ``stem``."""
-    return F.regexp_replace(base_name(path), r"\.[^.]*\z", "") == stem
+    """Whether the base name is ``stem``, with one extension or none."""
+    name = base_name(path)
+    extension = F.substring_index(path, ".", -1)
+    return (name == F.concat(F.lit(f"{stem}."), extension)) | (name == stem)
+
+
+def without_prefix(path: ColumnOrName, prefix: str) -> Column:
+    """Cut off a prefix that the path is known to have; by bytes, which needs no scan of it."""
+    rest = F.substr(as_column(path).cast("binary"), F.lit(len(prefix.encode()) + 1))
+    return rest.cast("string")
 
 
 def is_hidden(path: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linemill.functions.paths import is_hidden
 from linemill.operators.lookup import lookup
 from linemill.operators.words import tokenize
-from linemill.sources.text import lines_of_files
+from linemill.sources.small_files import lines_of_files
 from linemill.storage.versioned import VersionedTable
 from linemill.storage.workspace import pin
 

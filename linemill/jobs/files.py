@@ -12,12 +12,12 @@ from linemill.session import shuffle_partitions
 from linemill.sinks.tables import write_table
 from linemill.sinks.text import write_text
 from linemill.sources.inventory import list_files
-from linemill.sources.text import (
+from linemill.sources.small_files import (
     SMALL_FILE_GROUP_BYTES,
-    read_lines,
     read_numbered_lines,
     read_small_files,
 )
+from linemill.sources.text import LISTING_OPTIONS, scanned_path
 from linemill.storage.filesystem import refuse_existing
 
 # A compacted output lists here which input folder each of its subfolders stands for.
@@ -65,9 +65,10 @@ def compact_small_files(
 def summarize_compaction(spark: SparkSession, output: str) -> DataFrame:
     """Per input folder, the files that went in and the lines, bytes and files that came out."""
     written = (
-        read_lines(spark, output, raw=True)
-        .groupBy("file_path")
-        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+        spark.read.options(**LISTING_OPTIONS)
+        .text(output)
+        .groupBy(scanned_path(spark, output), F.col("_metadata.file_size").alias("bytes"))
+        .agg(F.count("*").alias("lines"))
         .groupBy(F.substring_index(folder_of("file_path"), "=", -1).alias("name"))
         .agg(
             F.sum("lines").alias("line_count"),

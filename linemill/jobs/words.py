@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.operators.words import count_words
 from linemill.session import shuffle_partitions
 from linemill.sinks.text import write_text
-from linemill.sources.text import SMALL_FILE_GROUP_BYTES, read_lines, read_small_files
+from linemill.sources.small_files import SMALL_FILE_GROUP_BYTES, read_small_files
+from linemill.sources.text import read_lines
 
 WORD_COUNT_SCHEMA = "word string, cnt bigint"
 

@@ -1,9 +1,12 @@
 """Iterative algorithms on a table of (src, dst) links. Their state lives in the shared folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import ceil_div
+from linemill.operators.local_components import least_in_reach
 from linemill.operators.lookup import LookupTable, lookup
 from linemill.session import shuffle_partitions
 from linemill.storage.workspace import materialize
@@ -17,22 +20,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the nodes it reaches.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each step every node
-    merges into the neighbour, or itself, with the least hash. The graph shrinks by a constant
-    factor per step, so even a long chain takes only a logarithmic number of them.
+    merges into the node with the least hash that it can reach within one task's share of the
+    edges, which includes its neighbours. The graph shrinks by at least a constant factor per step,
+    so even a long chain takes only a logarithmic number of them.
     """
     merges = []
     edges = materialize(_simple(links))
-    while True:
-        merge = LookupTable(_least_neighbours(edges, seed=len(merges)), "node")
-        if merge.row_count == 0:
-            break
+    while not edges.isEmpty():
+        merge = LookupTable(_merge_targets(edges, seed=len(merges)), "node")
         merges.append(merge.table)
         for end in ("src", "dst"):
             edges = merge.join(edges.withColumnRenamed(end, "node"))
             edges = edges.withColumnRenamed("component", end).drop("node")
         edges = materialize(_simple(edges))
 
-    labels = merges.pop() if merges else merge.table
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for step in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         merged = lookup(step, later, "component")
@@ -45,15 +47,14 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    node_type = edges.schema["src"].dataType.simpleString()
     return (
-        edges.withColumn("least", F.least(ranked("src"), ranked("dst")))
-        .select(F.explode(F.array("src", "dst")).alias("node"), "least")
+        edges.withColumns(ranks)
+        .mapInArrow(least_in_reach, f"node {node_type}, rank bigint, least {node_type}")
         .groupBy("node")
-        .agg(F.min("least")["node"].alias("component"))
+        .agg(F.min(F.struct("rank", "least"))["least"].alias("component"))
     )
 
 
@@ -86,13 +87,14 @@ def page_rank(
     join_key = ["page", "salt"] if most_links > links_per_salt else ["page"]
     moves = _moves(links, scores, salts, damping).select(*join_key, "dst", "chance")
     moves = moves.repartition(shuffle_partitions(links.sparkSession), *join_key).persist()
+    step = _walker(moves, join_key, salts)
     total, change = float(page_count), 1.0
     try:
         while change > tolerance:
             jump = (total - damping * linking) / page_count
             scores = scores.withColumn("before", F.col("score"))
             for _ in range(STEPS_PER_CHECK):
-                scores = _walk_one_step(scores, moves, join_key, salts, jump)
+                scores = step(scores, jump)
             scores = materialize(scores)
             total, linking, change = scores.agg(
                 F.sum("score"),
@@ -123,16 +125,23 @@ def _moves(links: DataFrame, pages: DataFrame, salts: Column, damping: float) ->
     return followed.union(pages.select("page", F.lit(0), "page", F.lit(0.0)))
 
 
-def _walk_one_step(
-    scores: DataFrame, moves: DataFrame, join_key: list[str], salts: Column, jump: float
-) -> DataFrame:
+def _walker(
+    moves: DataFrame, join_key: list[str], salts: Column
+) -> Callable[[DataFrame, float], DataFrame]:
+    """A function from scores, and what each page gets by jumps, to the scores one step later."""
     is_idle = F.col("page") == F.col("dst")
-    kept = (F.max(F.when(is_idle, F.col(c))).alias(c) for c in ("in_links", "out_links", "before"))
-    if "salt" in join_key:
-        scores = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return (
-        moves.join(scores.hint("shuffle_hash"), join_key)
-        .groupBy("dst")
-        .agg((F.sum(F.col("score") * F.col("chance")) + jump).alias("score"), *kept)
-        .withColumnRenamed("dst", "page")
-    )
+    kept = [F.max(F.when(is_idle, F.col(c))).alias(c) for c in ("in_links", "out_links", "before")]
+    by_links = F.sum(F.col("score") * F.col("chance"))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+    def step(scores: DataFrame, jump: float) -> DataFrame:
+        if "salt" in join_key:
+            scores = scores.withColumn("salt", each_salt)
+        return (
+            moves.join(scores.hint("shuffle_hash"), join_key)
+            .groupBy("dst")
+            .agg((by_links + jump).alias("score"), *kept)
+            .withColumnRenamed("dst", "page")
+        )
+
+    return step

@@ -6,8 +6,9 @@ from linemill.jobs.files import compact_small_files, load_lines, summarize_compa
 from linemill.operators import listings
 from linemill.plans.rerun import rerun
 from linemill.sinks.restore import restore_files, restore_lines
+from linemill.sources.small_files import SMALL_FILE_GROUP_BYTES, read_files, read_small_files
 from linemill.sources.tables import read_table
-from linemill.sources.text import SMALL_FILE_GROUP_BYTES, read_files, read_lines, read_small_files
+from linemill.sources.text import read_lines
 from linemill.storage.workspace import new_path
 
 

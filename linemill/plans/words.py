@@ -13,8 +13,9 @@ from linemill.plans.rerun import rerun
 from linemill.sinks.restore import restore_files
 from linemill.sinks.tables import write_table
 from linemill.sources.replay import landing_periods
+from linemill.sources.small_files import lines_of_files
 from linemill.sources.tables import read_table
-from linemill.sources.text import lines_of_files, read_output
+from linemill.sources.text import read_output
 from linemill.storage.workspace import new_path
 from linemill.streaming.backfill import backfill
 from linemill.streaming.words import WordCountStream

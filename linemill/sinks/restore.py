@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.session import shuffle_partitions
 from linemill.sinks.text import write_text
 from linemill.storage import filesystem, task_files
 
@@ -33,7 +34,11 @@ def restore_named_lines(lines: DataFrame, folder: str) -> str:
 
 
 def restore_files(files: DataFrame, folder: str) -> str:
-    """Write each row of a file table as a file, with its bytes and time. Returns ``folder``."""
+    """Write each row of a file table as a file, with its bytes and time. Returns ``folder``.
+
+    Creating a file costs far more than moving its bytes, so the rows are first spread evenly.
+    """
+    files = files.repartition(shuffle_partitions(files.sparkSession), "file_path")
     return _write_tree(files, folder, F.col("file_path"), F.col("file_bytes"), as_text=False)
 
 

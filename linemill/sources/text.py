@@ -1,28 +1,21 @@
 """Folders of text files as tables of lines.
 
-A path may be a file, a folder, which is read at all depths, or a glob. Files and folders whose
-name starts with an underscore or a dot are skipped. ``file_path`` is relative to the folder.
+A path may be a file, a folder, which is read at all depths, or a glob. ``file_path`` is relative
+to the folder. Files and folders whose name starts with an underscore or a dot are hidden.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linemill.functions.paths import base_name, folder_of, has_stem, is_hidden, percent_decoded
-from linemill.functions.text import TAB, decode_file, split_lines
-from linemill.operators.ordering import Position, scan_in_order
+from linemill.functions.paths import base_name, folder_of, has_stem, percent_decoded, without_prefix
+from linemill.functions.text import TAB
 from linemill.operators.orders import ORDER_FLAG, PRODUCT_FLAG
-from linemill.session import child_session
 from linemill.sources.tables import NEVER_TOO_OLD
 from linemill.storage import filesystem
 
-# Small files are read together, and rewritten, in groups of up to this size.
-SMALL_FILE_GROUP_BYTES = 20 * 1024 * 1024
-
-# What opening a file is taken to cost. Spark's 4 MiB would fit only five files in a group.
-_OPEN_COST_BYTES = 4096
+# Spark hides most names with a leading underscore by itself; the glob covers the other files.
+LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_]*"}
 
 
 def read_lines(spark: SparkSession, path: str, *, raw: bool = False) -> DataFrame:
@@ -31,25 +24,13 @@ def read_lines(spark: SparkSession, path: str, *, raw: bool = False) -> DataFram
     ``block_start`` is the offset of the part of the file that the line was read from. Invalid
     UTF-8 becomes U+FFFD, unless ``raw`` asks for the bytes as they are.
     """
-    scan = spark.read.option("recursiveFileLookup", True).text(str(path))
-    return _lines_of(scan, filesystem.enclosing_folder(spark, path), raw)
+    return lines_of_scan(spark.read.options(**LISTING_OPTIONS).text(str(path)), path, raw)
 
 
 def watch_lines(spark: SparkSession, folder: str, *, raw: bool = False) -> DataFrame:
     """Like `read_lines`, as a stream of the text files that land in a folder."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **NEVER_TOO_OLD)
-    return _lines_of(reader.text(str(folder)), filesystem.enclosing_folder(spark, folder), raw)
-
-
-def read_small_files(
-    spark: SparkSession, path: str, group_bytes: int = SMALL_FILE_GROUP_BYTES
-) -> DataFrame:
-    """Like `read_lines`, with each task reading a group of files of up to ``group_bytes``."""
-    packing = {
-        "spark.sql.files.maxPartitionBytes": str(group_bytes),
-        "spark.sql.files.openCostInBytes": str(min(_OPEN_COST_BYTES, group_bytes)),
-    }
-    return read_lines(child_session(spark, packing), path)
+    reader = spark.readStream.options(**LISTING_OPTIONS, **NEVER_TOO_OLD)
+    return lines_of_scan(reader.text(str(folder)), folder, raw)
 
 
 def read_tagged_lines(spark: SparkSession, path: str, order_name: str = "order") -> DataFrame:
@@ -71,53 +52,6 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.struct("block_start", counter))
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole, non-empty files as (file_path, modified_at, byte_count, file_bytes).
-
-    A file's content is read only if it is asked for and passes the filters on time and size.
-    """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    files = scan.select(
-        _relative(F.col("path"), filesystem.enclosing_folder(spark, path)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("byte_count"),
-        F.col("content").alias("file_bytes"),
-    )
-    return files.where(_is_visible())
-
-
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Turn the ``file_bytes`` of each file that is not hidden into (line_no, line) rows."""
-    lines = F.posexplode(split_lines(decode_file("file_bytes"))).alias("line_no", "line")
-    return (
-        files.where(_is_visible())
-        .select("*", lines)
-        .drop("file_bytes")
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-    )
-
-
-def read_numbered_lines(
-    spark: SparkSession, path: str, whole_file_bytes: int = SMALL_FILE_GROUP_BYTES
-) -> DataFrame:
-    """Read (file_path, line_no, line) from files of any size.
-
-    Files of up to ``whole_file_bytes`` are numbered as they are read, without a shuffle. Larger
-    ones are read in parts by many tasks and numbered by a distributed sort.
-    """
-    columns = ["file_path", "line_no", "line"]
-    files = read_files(spark, path)
-    is_small = F.col("byte_count") <= whole_file_bytes
-    small = lines_of_files(files.where(is_small)).select(columns)
-    if files.where(~is_small).count() == 0:
-        return small
-    scan = spark.read.option("recursiveFileLookup", True).text(str(path))
-    scan = scan.where(F.col("_metadata.file_size") > whole_file_bytes)
-    large = with_line_order(_lines_of(scan, filesystem.enclosing_folder(spark, path), raw=False))
-    large = scan_in_order(large, ["line_id"], ["file_path"], line_no=Position())
-    return small.unionByName(large.select(columns))
-
-
 def read_output(
     spark: SparkSession,
     path: str,
@@ -136,7 +70,8 @@ def read_output(
     selected = _typed_fields(StructType.fromDDL(columns))
     if divided_by is not None:
         (column,) = StructType.fromDDL(divided_by)
-        value = percent_decoded(F.substring_index(folder_of("file_path"), "=", -1))
+        subfolder = F.substring_index("file_path", "/", 1)
+        value = percent_decoded(without_prefix(subfolder, f"{column.name}="))
         selected.append(value.cast(column.dataType).alias(column.name))
     if numbered:
         lines = _with_place_in_folder(lines)
@@ -144,28 +79,19 @@ def read_output(
     return lines.select(selected)
 
 
-def _lines_of(scan: DataFrame, root: str, raw: bool) -> DataFrame:
-    lines = scan.select(
-        _relative(_scanned_path(), root).alias("file_path"),
+def scanned_path(spark: SparkSession, path: str) -> Column:
+    """The ``file_path`` of each row of a scan of ``path``."""
+    root = filesystem.percent_encoded(spark, filesystem.enclosing_folder(spark, path))
+    return percent_decoded(without_prefix("_metadata.file_path", root)).alias("file_path")
+
+
+def lines_of_scan(scan: DataFrame, path: str, raw: bool = False) -> DataFrame:
+    """The columns of `read_lines` from Spark's text scan of ``path``."""
+    return scan.select(
+        scanned_path(scan.sparkSession, path),
         F.col("_metadata.file_block_start").alias("block_start"),
         (F.col("value") if raw else F.make_valid_utf8("value")).alias("line"),
     )
-    # Spark's listing lets some hidden names through, such as those with an equals sign.
-    return lines.where(_is_visible())
-
-
-@cache
-def _scanned_path() -> Column:
-    return percent_decoded("_metadata.file_path")
-
-
-@cache
-def _is_visible() -> Column:
-    return ~is_hidden("file_path")
-
-
-def _relative(path: Column, root: str) -> Column:
-    return F.substr(path, F.lit(len(root) + 1))
 
 
 def _typed_fields(schema: StructType) -> list[Column]:

@@ -10,7 +10,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def locate(spark: SparkSession, path: str):
     """Return the JVM's file system and fully qualified path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _path(spark, path)
     filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return filesystem, filesystem.makeQualified(location)
 
@@ -51,6 +51,11 @@ def enclosing_folder(spark: SparkSession, path: str) -> str:
     return location.toString().removesuffix("/") + "/"
 
 
+def percent_encoded(spark: SparkSession, folder: str) -> str:
+    """A qualified folder as Spark's file metadata spells it, ending in a slash."""
+    return _path(spark, folder).toUri().toString().removesuffix("/") + "/"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, location = locate(spark, path)
@@ -69,3 +74,7 @@ def refuse_existing(spark: SparkSession, output: str) -> None:
     """Fail if an output folder exists, so that no job mixes its rows with earlier ones."""
     if exists(spark, output):
         raise FileExistsError(f"the output folder already exists: {output}")
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from linemill.session import no_rows
 from linemill.storage import filesystem
 
 _VERSION = "version"
@@ -99,8 +100,7 @@ class VersionedTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_VERSION, StringType())])
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(schema.names)
 

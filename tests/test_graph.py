@@ -11,12 +11,12 @@ from tests.support import frame, table_rows
 LINKS = "src string, dst string"
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(cluster):
     chain = [f"c{n}" for n in range(150)]
     random.Random(3).shuffle(chain)
     star = [f"s{n}" for n in range(80)]
     links = [*zip(chain, chain[1:]), *((leaf, "s0") for leaf in star), ("", "é"), ("é", "")]
-    labels = connected_components(frame(spark, links, LINKS)).collect()
+    labels = connected_components(frame(cluster, links, LINKS)).collect()
     groups = brute_force.grouped((row.component, row.node) for row in labels)
     assert sorted(map(sorted, groups.values())) == [["", "é"], sorted(chain), sorted(star)]
     assert all(component in nodes for component, nodes in groups.items())

@@ -6,8 +6,8 @@ from linemill.incremental.catalog import ProductCatalog
 from linemill.incremental.loads import FlowRecordTable, RequestTable
 from linemill.incremental.traffic import DailyTotals, PhoneTotals
 from linemill.incremental.words import WordCounts
+from linemill.sources.small_files import read_files
 from linemill.sources.tables import TABLE_COLUMNS
-from linemill.sources.text import read_files
 from tests.odd_rows import ACCESS_LINES
 from tests.support import (
     assert_same_rows,

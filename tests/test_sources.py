@@ -3,15 +3,22 @@ import os
 
 import pytest
 
-from linemill.session import child_session
 from linemill.sinks.restore import restore_files, restore_lines, restore_named_lines
-from linemill.sources import text
+from linemill.sources import small_files, text
 from linemill.sources.inventory import list_files
 from linemill.sources.replay import landing_batches
 from linemill.sources.tables import TABLE_COLUMNS
 from tests import brute_force
 from tests.odd_rows import SMALL_FILES
-from tests.support import assert_same_rows, frame, instant, line_rows, line_table, write_files
+from tests.support import (
+    assert_same_rows,
+    frame,
+    instant,
+    line_rows,
+    line_table,
+    settings,
+    write_files,
+)
 
 
 def numbered_lines(files: dict[str, bytes]) -> list[tuple]:
@@ -41,18 +48,22 @@ def test_a_file_a_glob_and_a_compressed_file(spark, tmp_path):
 
 def test_small_files_are_read_in_groups(spark, tmp_path):
     folder = write_files(tmp_path, {f"{n}.txt": ["a b c"] * 100 for n in range(200)})
-    together = text.read_small_files(spark, folder)
+    together = small_files.read_small_files(spark, folder)
     assert together.count() == 20_000
     assert together.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
-    assert text.read_small_files(spark, folder, group_bytes=1000).rdd.getNumPartitions() == 200
+    assert together.sparkSession is spark
+    apart = small_files.read_small_files(spark, folder, group_bytes=1000)
+    assert apart.rdd.getNumPartitions() == 200
 
 
 def test_large_and_small_files_are_numbered_alike(cluster, tmp_path):
     files = {**SMALL_FILES, "long": b"".join(b"%d\r\n" % (n * 7 % 50) for n in range(500))}
-    folder = write_files(tmp_path, files)
-    in_parts = child_session(cluster, {"spark.sql.files.maxPartitionBytes": "150"})
-    lines = text.read_numbered_lines(in_parts, folder, whole_file_bytes=20)
-    assert_same_rows(lines, numbered_lines(files))
+    folder = write_files(tmp_path, {**files, "a.gz": gzip.compress(b"x\ny"), "_a=b/c": b"-" * 99})
+    expected = numbered_lines({**files, "a.gz": b"x\ny"})
+    with settings(cluster, {"spark.sql.files.maxPartitionBytes": "150"}):
+        assert_same_rows(small_files.read_numbered_lines(cluster, folder, 25), expected)
+        lines = small_files.read_small_files(cluster, folder, 25).drop("block_start")
+        assert_same_rows(lines, [row[::2] for row in expected])
 
 
 def test_the_name_of_the_order_file_is_a_parameter(spark, tmp_path):
