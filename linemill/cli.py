@@ -14,7 +14,11 @@ from linemill.jobs.runner import JOBS, JobRequest, Outcome, check_requests, run_
 from linemill.plans import files, logs, orders, traffic, words
 from linemill.session import build_session
 from linemill.sinks.tables import write_table
+from linemill.sources.text import watch_lines
 from linemill.storage.filesystem import refuse_existing
+from linemill.streaming.logs import HourlyAccessStream, LogCleaningStream, LogRoutingStream
+from linemill.streaming.traffic import FlowDeduplicationStream, FlowTotalsStream
+from linemill.streaming.words import WordCountStream
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +29,16 @@ REPORTS = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The streams that need nothing but a folder of text files.
+STREAMS = {
+    "word_count_stream": WordCountStream,
+    "flow_totals_stream": FlowTotalsStream,
+    "flow_deduplication_stream": FlowDeduplicationStream,
+    "log_cleaning_stream": LogCleaningStream,
+    "log_routing_stream": LogRoutingStream,
+    "access_hourly_stream": HourlyAccessStream,
+}
+
 
 def _rule(text: str) -> tuple[str, str]:
     substring, route = text.rsplit("=", 1)
@@ -38,7 +52,7 @@ def _buckets(text: str) -> PrefixBuckets:
 
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 
-# How each keyword argument of a job is given on the command line.
+# How each keyword-only argument of a job or stream is given on the command line.
 _OPTIONS = {
     "combine": {**_SWITCH, "help": "count words in the task that reads them"},
     "group_bytes": {"type": int, "help": "how many bytes of small files one task reads"},
@@ -46,17 +60,18 @@ _OPTIONS = {
     "buckets": {
         "type": _buckets,
         "metavar": "PREFIX=N,...",
-        "help": "bucket of each prefix; other phones go to the next number",
+        "help": "the bucket of each prefix; other phones go to the next number",
     },
     "from_totals": {**_SWITCH, "help": "the input is the output of flow_totals_job"},
     "strict": {**_SWITCH, "help": "fail on a malformed line instead of quarantining it"},
     "min_fields": {"type": int, "help": "how many fields a line needs to be kept"},
     "substring": {"help": "literal text that sends a line to the target output"},
-    "rules": {"type": _rule, "nargs": "+", "metavar": "SUBSTRING=ROUTE", "help": "first match wins"},
+    "rules": {"type": _rule, "nargs": "+", "metavar": "TEXT=ROUTE", "help": "first match wins"},
     "lookup": {**_SWITCH, "help": "take the products from --product-file"},
     "product_file": {"help": "the product file of a lookup join"},
-    "order_name": {"help": "name, without extension, of the files that hold orders"},
-    "target_bytes": {"type": int, "help": "size of the files to write"},
+    "order_name": {"help": "the name, without extension, of the files that hold orders"},
+    "target_bytes": {"type": int, "help": "the size of the files to write"},
+    "dated": {**_SWITCH, "help": "add a log_date, taken from each file's path"},
 }
 
 
@@ -77,26 +92,45 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1
 
 
-def _run_one(spark: SparkSession, job: str, source: str, output: str, **options) -> bool:
+def _run_job(spark: SparkSession, job: str, source: str, output: str, **options) -> bool:
     check_requests(spark, [JobRequest(job, source, output, options)])
     JOBS[job](spark, source, output, **options)
     return True
 
 
-def _run_list(spark: SparkSession, job_list: str) -> bool:
-    requests = []
-    for line in Path(job_list).read_text(encoding="utf-8").splitlines():
-        if words_of_line := shlex.split(line, comments=True):
-            requests.append(_request(words_of_line))
-    outcomes = run_jobs(spark, requests)
+def _run_list(spark: SparkSession, job_list: str, parallel: int) -> bool:
+    lines = Path(job_list).read_text(encoding="utf-8").splitlines()
+    command_lines = (shlex.split(line, comments=True) for line in lines)
+    requests = [_request(command_line) for command_line in command_lines if command_line]
+    outcomes = run_jobs(spark, requests, parallel)
     for request, outcome in zip(requests, outcomes):
         print(f"{request.job}\t{request.output}\t{outcome.value}")
     return Outcome.FAILED not in outcomes
 
 
+def _run_stream(
+    spark: SparkSession, stream: str, inbox: str, store: str, every: str | None, **options
+) -> bool:
+    job = STREAMS[stream](spark, store, **options)
+    session = job.source_session()
+    lines = watch_lines(session, inbox)
+    if every is None:
+        job.catch_up(lines)
+    else:
+        job.start(lines, processingTime=every)
+        session.streams.awaitAnyTermination()
+    return True
+
+
+def _run_report(spark: SparkSession, name: str, data_dir: str, output: str) -> bool:
+    refuse_existing(spark, output)
+    write_table(REPORTS[name](spark, data_dir), output)
+    return True
+
+
 def _request(command_line: list[str]) -> JobRequest:
     parser = argparse.ArgumentParser(prog="job list", add_help=False)
-    _add_jobs(parser.add_subparsers(required=True))
+    _add_jobs(parser.add_subparsers(required=True, metavar="JOB"))
     try:
         options = vars(parser.parse_args(command_line))
     except SystemExit:
@@ -105,19 +139,15 @@ def _request(command_line: list[str]) -> JobRequest:
     return JobRequest(options.pop("job"), options.pop("source"), options.pop("output"), options)
 
 
-def _report(spark: SparkSession, name: str, data_dir: str, output: str) -> bool:
-    refuse_existing(spark, output)
-    write_table(REPORTS[name](spark, data_dir), output)
-    return True
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_jobs(commands)
+    _add_streams(commands)
 
     run = commands.add_parser("run", help="Run a list of jobs, or finish it after a stop.")
     run.add_argument("job_list", help="a text file with one job per line, as on this command line")
+    run.add_argument("--parallel", type=int, default=1, help="how many jobs may run at a time")
     run.set_defaults(command=_run_list)
 
     report = commands.add_parser(
@@ -129,26 +159,40 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the names below")
     report.add_argument("data_dir", help="the folder that holds the tables")
     report.add_argument("output", help="a folder that does not exist yet")
-    report.set_defaults(command=_report)
+    report.set_defaults(command=_run_report)
     return parser
 
 
 def _add_jobs(commands) -> None:
     for name, job in JOBS.items():
-        function = getattr(job, "func", job)
-        command = commands.add_parser(name, help=_summary(function), description=function.__doc__)
+        command = _add_command(commands, name, job)
         command.add_argument("source", help="an input file, folder or glob")
         command.add_argument("output", help="a folder that does not exist yet")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    required=option.default is option.empty,
-                    default=argparse.SUPPRESS,
-                    **_OPTIONS[option.name],
-                )
-        command.set_defaults(command=_run_one, job=name)
-
-
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+        command.set_defaults(command=_run_job, job=name)
+
+
+def _add_streams(commands) -> None:
+    for name, stream in STREAMS.items():
+        command = _add_command(commands, name, stream)
+        command.add_argument("inbox", help="the folder in which text files land")
+        command.add_argument("store", help="the folder for results and checkpoints")
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        command.set_defaults(command=_run_stream, stream=name)
+
+
+def _add_command(commands, name: str, target: Callable) -> argparse.ArgumentParser:
+    documented = getattr(target, "func", target)
+    command = commands.add_parser(name, help=_summary(documented), description=documented.__doc__)
+    for option in inspect.signature(target).parameters.values():
+        if option.kind is option.KEYWORD_ONLY:
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                required=option.default is option.empty,
+                default=argparse.SUPPRESS,
+                **_OPTIONS[option.name],
+            )
+    return command
+
+
+def _summary(documented: Callable) -> str:
+    return documented.__doc__.splitlines()[0].replace("`", "")

@@ -19,6 +19,11 @@ class PrefixBuckets:
     prefixes: Mapping[str, int]
     default: int
 
+    @property
+    def numbers(self) -> list[int]:
+        """All the buckets."""
+        return sorted({*self.prefixes.values(), self.default})
+
     def of(self, key: ColumnOrName) -> Column:
         """The bucket of ``key``; the default if no prefix matches."""
         key = as_column(key)

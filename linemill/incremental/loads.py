@@ -4,7 +4,7 @@ A load writes its records and its quarantined lines in one pass and one commit,
 ``kind=record`` and ``kind=quarantine`` folders, so the two always account for the same input.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import utc_date
@@ -14,7 +14,6 @@ from linemill.storage.versioned import PartitionedTable, VersionedTable
 
 RECORD, QUARANTINE = "record", "quarantine"
 REJECT_SCHEMA = "file_path string, reason string, line string, kind string"
-REJECT_COLUMNS = ["line_id", "file_path", "reason", "line"]
 
 REQUEST_TYPES = {
     "line_id": "bigint",
@@ -41,9 +40,15 @@ def with_kind(parsed: DataFrame) -> DataFrame:
     )
 
 
-def is_kind(kind: str) -> Column:
-    """Select the records or the quarantine of a load; only that kind's files are read."""
-    return F.col("kind") == kind
+def records_of(table: VersionedTable) -> DataFrame:
+    """The records in a table divided by ``kind``; the quarantine's files are not read."""
+    return table.read().where(F.col("kind") == RECORD)
+
+
+def quarantine_of(table: VersionedTable, *columns: str) -> DataFrame:
+    """The quarantined lines in a table divided by ``kind``, with their file and the reason."""
+    rejects = table.read().where(F.col("kind") == QUARANTINE)
+    return rejects.select(*columns, "line_id", "file_path", "reason", "line")
 
 
 class FlowRecordTable:
@@ -59,11 +64,11 @@ class FlowRecordTable:
 
     def records(self) -> DataFrame:
         """The stored records."""
-        return self.table.read().where(is_kind(RECORD)).select("line_id", "log_date", *FLOW_COLUMNS)
+        return records_of(self.table).select("line_id", "log_date", *FLOW_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The lines that were no records, with the reason."""
-        return self.table.read().where(is_kind(QUARANTINE)).select("log_date", *REJECT_COLUMNS)
+        return quarantine_of(self.table, "log_date")
 
 
 class RequestTable:
@@ -86,8 +91,8 @@ class RequestTable:
 
     def requests(self) -> DataFrame:
         """The stored requests, with their ``request_date`` to filter on."""
-        return self.table.read().where(is_kind(RECORD)).select(*REQUEST_TYPES, "request_date")
+        return records_of(self.table).select(*REQUEST_TYPES, "request_date")
 
     def quarantine(self) -> DataFrame:
         """The lines that passed cleaning but have no valid time."""
-        return self.table.read().where(is_kind(QUARANTINE)).select(REJECT_COLUMNS)
+        return quarantine_of(self.table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linemill.functions.numbers import ceil_div
 from linemill.functions.paths import folder_of, is_hidden
 from linemill.operators.lookup import LookupTable
+from linemill.operators.ordering import with_position
 from linemill.session import shuffle_partitions
 from linemill.sinks.tables import write_table
 from linemill.sinks.text import write_text
@@ -17,7 +18,7 @@ from linemill.sources.small_files import (
     read_numbered_lines,
     read_small_files,
 )
-from linemill.sources.text import LISTING_OPTIONS, scanned_path
+from linemill.sources.text import LISTING_OPTIONS, read_lines, scanned_path, with_line_order
 from linemill.storage.filesystem import refuse_existing
 
 # A compacted output lists here which input folder each of its subfolders stands for.
@@ -38,6 +39,22 @@ def load_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     return write_table(read_numbered_lines(spark, source), output)
 
 
+def archive_lines(
+    spark: SparkSession, source: str, output: str, *, dated: bool = False
+) -> DataFrame:
+    """Archive text files as a line table, the form that the reports and backfills read.
+
+    With ``dated``, a ``log_date`` is added: the first YYYY-MM-DD in each file's path.
+    """
+    refuse_existing(spark, output)
+    lines = with_position(with_line_order(read_lines(spark, source)), ["file_path", "line_id"])
+    date = F.regexp_extract("file_path", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+    no_date = F.raise_error(F.concat(F.lit("no date in the path "), "file_path"))
+    log_date = [F.coalesce(date, no_date).alias("log_date")] if dated else []
+    columns = [F.col("pos").alias("line_id"), "file_path", *log_date, "modified_at", "line"]
+    return write_table(lines.select(columns), output)
+
+
 def compact_small_files(
     spark: SparkSession, source: str, output: str, *, target_bytes: int = SMALL_FILE_GROUP_BYTES
 ) -> None:

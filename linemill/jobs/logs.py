@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from linemill.functions.routing import OTHER_ROUTE, TARGET_ROUTE
 from linemill.operators import logs
 from linemill.sinks.text import write_text
 from linemill.sources.text import read_lines
@@ -19,7 +20,7 @@ def clean_log(
 def route_log(spark: SparkSession, source: str, output: str, *, substring: str) -> None:
     """Split a log by a substring into the sorted outputs ``route=target`` and ``route=other``."""
     routed = logs.route(read_lines(spark, source, raw=True), substring)
-    write_text(routed, output, ["line"], order_by=["line"], divide_by="route")
+    _write_sorted_routes(routed, output, [TARGET_ROUTE, OTHER_ROUTE])
 
 
 def route_log_by_rules(
@@ -40,4 +41,8 @@ def clean_and_route_log(
 ) -> None:
     """Split a log into sorted ``target``, ``other`` and ``dropped`` outputs, committed together."""
     routed = logs.clean_and_route(read_lines(spark, source, raw=True), substring, min_fields)
-    write_text(routed, output, ["line"], order_by=["line"], divide_by="route")
+    _write_sorted_routes(routed, output, [TARGET_ROUTE, OTHER_ROUTE, logs.DROPPED_ROUTE])
+
+
+def _write_sorted_routes(routed: DataFrame, output: str, routes: list[str]) -> None:
+    write_text(routed, output, ["line"], order_by=["line"], divide_by="route", divisions=routes)

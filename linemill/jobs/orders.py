@@ -31,8 +31,7 @@ def join_orders(
     Returns the rows written. In them a missing name is null, whereas the text cannot tell it from
     a product called ``null``.
     """
-    if lookup != (product_file is not None):
-        raise ValueError("the lookup switch and a product file go together")
+    check_join_mode(lookup, product_file)
     refuse_existing(spark, output)
     if lookup:
         order_lines, product_lines = read_lines(spark, source), read_lines(spark, product_file)
@@ -52,6 +51,12 @@ def join_orders(
     return named.select(NAMED_ORDER_COLUMNS)
 
 
+def check_join_mode(lookup: bool, product_file: str | None) -> None:
+    """Reject a lookup join without a product file, and a folder join with one."""
+    if lookup != (product_file is not None):
+        raise ValueError("the lookup switch and a product file go together")
+
+
 def read_order_folder(spark: SparkSession, source: str, order_name: str = "order") -> DataFrame:
     """Read a folder of order and product files as one table, with each record's file and flag."""
     order_lines, product_lines = _read_mixed_folder(spark, source, order_name)

@@ -4,11 +4,14 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from linemill.jobs import files, logs, orders, traffic, words
@@ -31,6 +34,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "order_join_lookup_job": partial(orders.join_orders, lookup=True),
     "file_inventory_job": files.take_inventory,
     "load_lines_job": files.load_lines,
+    "archive_job": files.archive_lines,
     "compaction_job": files.compact_small_files,
 }
 
@@ -52,58 +56,70 @@ class JobRequest:
     output: str
     options: Mapping[str, Any] = field(default_factory=dict)
 
-    @property
-    def inputs(self) -> list[str]:
-        """Every path that the job reads."""
-        product_file = self.options.get("product_file")
-        return [self.source, product_file] if product_file else [self.source]
+    def paths(self, spark: SparkSession) -> tuple[list[str], str]:
+        """The absolute paths that the job reads, and the one that it writes."""
+        given = filter(None, [self.source, self.options.get("product_file")])
+        inputs = [filesystem.qualified(spark, path) for path in given]
+        return inputs, filesystem.qualified(spark, self.output)
 
 
-def run_jobs(spark: SparkSession, requests: Sequence[JobRequest]) -> list[Outcome]:
-    """Run the jobs in order, skipping those whose output is already committed.
+def run_jobs(
+    spark: SparkSession, requests: Sequence[JobRequest], parallel: int = 1
+) -> list[Outcome]:
+    """Run the jobs, up to ``parallel`` at a time, skipping those whose output is committed.
 
-    The whole list is checked before anything is written. A job may read an earlier job's output.
-    A failure stops only the jobs that depend on it. An output without a success marker is left
-    over from a stop: it is kept for inspection under a hidden name, and the job starts afresh.
+    The whole list is checked before anything is written. A job that reads an earlier job's output
+    waits for it, and a failure stops only such dependent jobs. An output without a success marker
+    is left over from a stop: it is kept for inspection under a hidden name, and the job starts
+    afresh.
     """
     check_requests(spark, requests)
-    outcomes, failed_outputs = [], []
-    for request in requests:
+
+    @inheritable_thread_target(spark)
+    def run(request: JobRequest, suppliers: list[Future]) -> Outcome:
         if filesystem.is_committed(spark, request.output):
-            outcome = Outcome.ALREADY_COMMITTED
-        elif any(_overlaps_any(spark, path, failed_outputs) for path in request.inputs):
+            return Outcome.ALREADY_COMMITTED
+        if any(supplier.result() is Outcome.FAILED for supplier in suppliers):
             logger.error("%s was not run: the job that makes its input failed", request.job)
-            outcome = Outcome.FAILED
-        else:
-            outcome = _run_afresh(spark, request)
-        if outcome is Outcome.FAILED:
-            failed_outputs.append(request.output)
-        outcomes.append(outcome)
-    return outcomes
+            return Outcome.FAILED
+        return _run_afresh(spark, request)
+
+    started: dict[str, Future] = {}
+    with ThreadPoolExecutor(parallel) as pool:
+        for request in requests:
+            inputs, output = request.paths(spark)
+            suppliers = [job for made, job in started.items() if _overlaps_any(made, inputs)]
+            started[output] = pool.submit(run, request, suppliers)
+    return [job.result() for job in started.values()]
 
 
 def check_requests(spark: SparkSession, requests: Sequence[JobRequest]) -> None:
     """Reject unknown jobs and options, missing inputs and outputs that overlap."""
-    for number, request in enumerate(requests):
-        if request.job not in JOBS:
-            raise ValueError(f"unknown job {request.job!r}; choose from {', '.join(JOBS)}")
-        try:
-            signature = inspect.signature(JOBS[request.job])
-            arguments = signature.bind(spark, request.source, request.output, **request.options)
-        except TypeError as error:
-            raise ValueError(f"{request.job}: {error}") from error
-        arguments.apply_defaults()
-        if arguments.kwargs.get("lookup") and not arguments.kwargs["product_file"]:
-            raise ValueError(f"{request.job}: the lookup join needs a product file")
-        made_earlier = [earlier.output for earlier in requests[:number]]
-        for path in request.inputs:
-            if _overlaps_any(spark, path, [request.output]):
+    made_earlier = []
+    for request in requests:
+        _check_options(request)
+        inputs, output = request.paths(spark)
+        for path in inputs:
+            if _overlaps_any(path, [output]):
                 raise ValueError(f"{request.job}: the output overlaps the input {path}")
-            is_pending = _overlaps_any(spark, path, made_earlier)
-            if not (is_pending or filesystem.matches_anything(spark, path)):
+            if not (_overlaps_any(path, made_earlier) or filesystem.matches_anything(spark, path)):
                 raise FileNotFoundError(f"{request.job}: no such input: {path}")
-        if _overlaps_any(spark, request.output, made_earlier):
+        if _overlaps_any(output, made_earlier):
             raise ValueError(f"{request.job}: another job also writes to {request.output}")
+        made_earlier.append(output)
+
+
+def _check_options(request: JobRequest) -> None:
+    if request.job not in JOBS:
+        raise ValueError(f"unknown job {request.job!r}; choose from {', '.join(JOBS)}")
+    signature = inspect.signature(JOBS[request.job])
+    try:
+        arguments = signature.bind(None, request.source, request.output, **request.options)
+    except TypeError as error:
+        raise ValueError(f"{request.job}: {error}") from error
+    arguments.apply_defaults()
+    if "lookup" in arguments.kwargs:
+        orders.check_join_mode(arguments.kwargs["lookup"], arguments.kwargs["product_file"])
 
 
 def _run_afresh(spark: SparkSession, request: JobRequest) -> Outcome:
@@ -120,8 +136,7 @@ def _run_afresh(spark: SparkSession, request: JobRequest) -> Outcome:
     return Outcome.COMMITTED
 
 
-def _overlaps_any(spark: SparkSession, path: str, others: Sequence[str]) -> bool:
+def _overlaps_any(path: str, others: Sequence[str]) -> bool:
     """Whether ``path`` is, holds or lies in one of ``others``."""
-    own = filesystem.qualified(spark, path) + "/"
-    theirs = (filesystem.qualified(spark, other) + "/" for other in others)
-    return any(own.startswith(other) or other.startswith(own) for other in theirs)
+    own = PurePosixPath(path)
+    return any(own.is_relative_to(o) or PurePosixPath(o).is_relative_to(own) for o in others)

@@ -70,11 +70,8 @@ def _read_marked(spark: SparkSession, source: str, phone_field: int) -> DataFram
 def _write_flows(
     rows: DataFrame, output: str, order_by: list[Column | str], buckets: PrefixBuckets | None
 ) -> None:
-    write_text(
-        traffic.with_bucket(rows, buckets) if buckets else rows,
-        output,
-        FLOW_COLUMNS,
-        order_by=order_by,
-        divide_by="bucket" if buckets else None,
-        folder_is_ours=True,
-    )
+    layout = {}
+    if buckets is not None:
+        rows = traffic.with_bucket(rows, buckets)
+        layout = {"divide_by": "bucket", "divisions": buckets.numbers}
+    write_text(rows, output, FLOW_COLUMNS, order_by=order_by, folder_is_ours=True, **layout)

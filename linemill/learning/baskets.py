@@ -106,8 +106,8 @@ class _BulkBaskets:
         self.count = ids.row_count
         self.others = ids.join(items, "left_anti") if self.count else items
         if self.count:
-            held = ids.join(items, "left_semi").groupBy("pid").agg(F.collect_list("id").alias("ids"))
-            self._holders = LookupTable(held, "pid")
+            by_product = ids.join(items, "left_semi").groupBy("pid")
+            self._holders = LookupTable(by_product.agg(F.collect_list("id").alias("ids")), "pid")
 
     def add_to(self, candidates: DataFrame, size: int) -> DataFrame:
         """Add to each set's ``basket_count`` the bulk baskets that hold all its members."""
@@ -141,8 +141,8 @@ def suggest_products(items: DataFrame, count: int = 5, prior_baskets: float = 15
     evidence once it occurs twice, and twice as often as bulk orders alone could explain.
     """
     items = pin(items)
-    sizes = items.groupBy("id").count()
-    basket_total, bulk = sizes.agg(F.count("*"), F.count_if(sizes["count"] > BULK_BASKET_SIZE)).first()
+    sizes = items.groupBy("id").agg((F.count("*") > BULK_BASKET_SIZE).alias("is_bulk"))
+    basket_total, bulk = sizes.agg(F.count("*"), F.count_if("is_bulk")).first()
     pairs = count_frequent_sets(items, 2 * min(max(bulk, 1), MAX_BULK_BASKETS), max_size=2)
     sales = LookupTable(
         items.groupBy(F.col("pid").alias("suggested_pid")).agg(F.count("*").alias("sold")),
@@ -173,6 +173,5 @@ def count_hits(suggestions: DataFrame, items: DataFrame) -> int:
     """How often a product and one suggested with it are in the same basket of ``items``."""
     lists = suggestions.groupBy("pid").agg(F.collect_list("suggested_pid").alias("suggested"))
     offered = lookup(items, lists, "pid", "inner").select("id", F.explode("suggested").alias("pid"))
-    return offered.groupBy("id", "pid").count().join(items, ["id", "pid"]).agg(
-        F.coalesce(F.sum("count"), F.lit(0))
-    ).first()[0]
+    hits = offered.groupBy("id", "pid").count().join(items, ["id", "pid"])
+    return hits.agg(F.sum("count")).first()[0] or 0

@@ -23,7 +23,7 @@ def usage_levels(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class UsageSegments:
-    """The centre of each segment, ordered by upload level so that numbers mean the same each run."""
+    """The centre of each segment, by upload level so that a number means the same in every run."""
 
     centres: list[list[float]]
 
@@ -53,8 +53,8 @@ class UsageSegments:
 
     def assign(self, levels: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest centre, to known or new phones."""
-        distances = F.array(
-            *(F.hypot(F.col("up_level") - up, F.col("down_level") - down) for up, down in self.centres)
-        ).cast("array<double>")
+        up, down = map(F.col, LEVELS)
+        to_centres = (F.hypot(up - centre[0], down - centre[1]) for centre in self.centres)
+        distances = F.array(*to_centres).cast("array<double>")
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return levels.withColumn("segment", nearest.cast("int"))

@@ -66,7 +66,7 @@ def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     request = F.struct("requested_at", "line_id", "request_target")
     slots = requests.groupBy(
         "client_ip", period_number("requested_at", gap_seconds).alias("slot")
-    ).agg(F.min(request).alias("first"), F.max(request).alias("last"), F.count("*").alias("size"))
+    ).agg(F.min(request).alias("first"), F.max(request).alias("last"), F.count("*").alias("n"))
     in_time = Window.partitionBy("client_ip").orderBy("slot")
     before = F.lag("last.requested_at").over(in_time)
     pause = F.unix_seconds("first.requested_at") - F.unix_seconds(before)
@@ -74,12 +74,12 @@ def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
         slots.withColumn("is_break", pause > gap_seconds)
         .withColumn("session", F.count_if("is_break").over(in_time))
         .groupBy("client_ip", "session")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("size"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
         .select(
             "client_ip",
             F.col("first.requested_at").alias("started_at"),
             F.col("last.requested_at").alias("ended_at"),
-            F.col("size").alias("request_count"),
+            F.col("n").alias("request_count"),
             F.col("first.request_target").alias("entry_target"),
             F.col("last.request_target").alias("exit_target"),
         )

@@ -58,7 +58,7 @@ def small_file_savings(files: DataFrame, target_bytes: int) -> DataFrame:
 def changes_between_listings(listings: DataFrame) -> DataFrame:
     """The files ``added``, ``removed`` or ``changed`` from each listing to the next.
 
-    One shuffle by path lines up a file's sightings, of which there is at most one per listing.
+    A window by path lines up a file's sightings, of which there is at most one per listing.
     """
     calendar = scan_in_order(
         listings.select("listed_at").distinct(),

@@ -31,8 +31,7 @@ DEFAULT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def estimate_vocabulary(lines: DataFrame) -> DataFrame:
-    """The exact number of non-empty words and an estimate of the distinct ones, per folder and
-    for ``all``, in one pass."""
+    """Count the non-empty words and estimate the distinct ones, per folder and for ``all``."""
     words = tokenize(
         _in_lanes(lines).select("lane", folder_of("file_path").alias("folder"), "line"),
         keep_empty=False,
@@ -69,11 +68,12 @@ def estimate_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame
             F.count("*").alias("words"),
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
         )
+        # Without a key, Spark would also try to merge no sketches at all, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("words").alias("word_total"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
-        .where(F.col("word_total") > 0)
         .select("word_total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") >= F.col("word_total") * (0.75 * share))
         .select(F.col("item").alias("word"), F.col("count").alias("cnt_estimate"), "word_total")

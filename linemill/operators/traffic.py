@@ -31,9 +31,9 @@ def parse_flow_lines(lines: DataFrame, phone_field: int = LOG_PHONE_FIELD) -> Da
     A record has a null ``reason``. Any other line has null flow columns, and the reason
     ``null_line``, ``too_few_fields``, ``bad_up`` or ``bad_down``.
     """
-    extracted, judged = _parsing_steps(phone_field)
+    extracted, checked = _parsing_steps(phone_field)
     split = lines.withColumn("fields", line_fields(TAB))
-    return split.select(*lines.columns, extracted).withColumns(judged)
+    return split.select(*lines.columns, extracted).withColumns(checked)
 
 
 def flow_records(lines: DataFrame, phone_field: int = LOG_PHONE_FIELD) -> DataFrame:
@@ -81,5 +81,5 @@ def _parsing_steps(phone_field: int) -> tuple[Column, dict[str, Column]]:
         .otherwise("bad_down")
     )
     values = zip(FLOW_COLUMNS, [F.col("phone"), up, down, checked_add(up, down)])
-    judged = {name: F.when(is_record, value) for name, value in values}
-    return extracted, {**judged, "reason": F.when(~is_record, reason)}
+    checked = {name: F.when(is_record, value) for name, value in values}
+    return extracted, {**checked, "reason": F.when(~is_record, reason)}

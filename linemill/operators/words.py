@@ -66,7 +66,7 @@ def top_folder_words(lines: DataFrame, count: int = 20) -> DataFrame:
     counts = pin(count_words(in_folders, "folder", keep_empty=False))
     top = top_per_group(counts, ["folder"], [F.desc("cnt"), "word"], count)
     overall = counts.groupBy("word").agg(F.sum("cnt").alias("overall_cnt"))
-    return lookup(top, overall, "word").select("folder", "pos", "word", "cnt", "overall_cnt")
+    return top.join(overall, "word").select("folder", "pos", "word", "cnt", "overall_cnt")
 
 
 def index_words(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.jobs.files import compact_small_files, load_lines, summarize_compaction, take_inventory
+from linemill.jobs.files import (
+    compact_small_files,
+    load_lines,
+    summarize_compaction,
+    take_inventory,
+)
 from linemill.operators import listings
 from linemill.plans.rerun import rerun
 from linemill.sinks.restore import restore_files, restore_lines

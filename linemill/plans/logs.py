@@ -48,7 +48,8 @@ def sink_routed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_path(spark, "routes")
     routed = route_by_substring(spark, data_dir)
     write_text(routed, output, ["line"], order_by=["line"], divide_by="route")
-    return read_output(spark, output, "line string", divided_by="route string").select(routed.columns)
+    written = read_output(spark, output, "line string", divided_by="route string")
+    return written.select("route", "line")
 
 
 def log_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def log_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_multi_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route of each URL line by the list of site rules; one text output is written per route."""
+    """The route of each URL line by the site rules; one text output is written per route."""
     routed = logs.route_many(_url_log(spark, data_dir), SITE_ROUTES)
     write_text(routed, new_path(spark, "routes"), ["line"], divide_by="route")
     return routed.select("line_id", "route", "line")
@@ -70,7 +71,7 @@ def routed_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of a stream that routes the URL log's files as they land."""
-    job = LogRoutingStream(spark, new_path(spark, "routes"), TARGET_SITE)
+    job = LogRoutingStream(spark, new_path(spark, "routes"), substring=TARGET_SITE)
     return backfill_as_text(job, _url_log(spark, data_dir))
 
 

@@ -172,6 +172,6 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five suggestions per product, learned without the last ten days so those can judge them."""
+    """Five suggestions per product, learned without the last ten days, which can test them."""
     earlier, _ = baskets.split_off_recent(read_table(spark, data_dir, "order_lines"))
     return baskets.suggest_products(earlier)

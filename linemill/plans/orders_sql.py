@@ -83,13 +83,16 @@ CATALOG_CHANGES = f"""{_WITH_RECORDS}
 SELECT pid, final.pname, file_path,
        CASE WHEN file_names.pname IS NULL THEN 'inserted'
             WHEN file_names.pname <> final.pname THEN 'updated' ELSE 'unchanged' END AS change_kind
-FROM (SELECT pid, {_LAST_NAME} AS pname, max(file_path) AS file_path FROM products GROUP BY pid) final
+FROM (
+    SELECT pid, {_LAST_NAME} AS pname, max(file_path) AS file_path FROM products GROUP BY pid
+) final
 LEFT JOIN file_names USING (pid)
 """
 
 PRODUCT_RANKING = f"""{_WITH_RECORDS}
 SELECT pid, pname, count(*) AS line_count, count(DISTINCT id) AS order_count,
-       sum(amount)::BIGINT AS total_amount, row_number() OVER (ORDER BY sum(amount) DESC, pid) AS pos
+       sum(amount)::BIGINT AS total_amount,
+       row_number() OVER (ORDER BY sum(amount) DESC, pid) AS pos
 FROM orders LEFT JOIN all_names USING (pid) GROUP BY pid, pname
 """
 
@@ -123,7 +126,8 @@ NAME_HISTORY = f"""{_WITH_RECORDS}, marked AS (
               lag(pname) OVER (PARTITION BY pid ORDER BY file_path, line_id) AS is_new
     FROM products
 ), numbered AS (
-    SELECT *, (count_if(is_new) OVER (PARTITION BY pid ORDER BY file_path, line_id))::INT AS version_no
+    SELECT *,
+           (count_if(is_new) OVER (PARTITION BY pid ORDER BY file_path, line_id))::INT AS version_no
     FROM marked
 )
 SELECT pid, version_no, pname, count(*) AS line_count, min(file_path) AS from_file,

@@ -113,7 +113,8 @@ GROUP BY grain, group_name
 
 TOP_PHONES_PER_DAY = f"""{WITH_RECORDS}, {_DAYS}
 SELECT log_date, bucket,
-       (row_number() OVER (PARTITION BY log_date, bucket ORDER BY day_flow DESC, phone))::INT AS pos,
+       (row_number() OVER (PARTITION BY log_date, bucket
+            ORDER BY day_flow DESC, phone))::INT AS pos,
        phone, day_flow AS sum_flow
 FROM days QUALIFY pos <= 10
 """
@@ -183,5 +184,6 @@ ADDRESS_GROUPS = f"""{WITH_RECORDS}, seen AS MATERIALIZED (
 )
 SELECT phone, group_phone, count(*) OVER (PARTITION BY group_phone) AS group_size,
        (sum(flow) OVER (PARTITION BY group_phone))::BIGINT AS group_flow
-FROM least_reached JOIN (SELECT phone, sum(sum_flow) AS flow FROM records GROUP BY phone) USING (phone)
+FROM least_reached
+JOIN (SELECT phone, sum(sum_flow) AS flow FROM records GROUP BY phone) USING (phone)
 """

@@ -1,6 +1,6 @@
 """Tab-separated text outputs, without header or quoting."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +18,35 @@ def write_text(
     *,
     order_by: Sequence[ColumnOrName] = (),
     divide_by: str | None = None,
+    divisions: Iterable[int | str] = (),
     folder_is_ours: bool = False,
 ) -> None:
     """Write one line per row, then the success marker.
 
     With ``order_by``, the files are in that order when read by name. With ``divide_by``, each
     value of that column gets a subfolder such as ``bucket=3``, ordered in itself; all of them are
-    committed together, and a large one is written by many tasks.
+    committed together, and a large one is written by many tasks. The values in ``divisions`` get
+    their subfolder even without rows, so that a reader can tell empty from missing.
 
     An existing folder is refused, unless the job has checked that itself and has since put side
     outputs there (``folder_is_ours``).
     """
-    divisions = [divide_by] if divide_by else []
+    spark = rows.sparkSession
     if not folder_is_ours:
-        filesystem.refuse_existing(rows.sparkSession, output)
+        filesystem.refuse_existing(spark, output)
+    for value in divisions:
+        filesystem.make_folder(spark, f"{output}/{divide_by}={value}")
+    partition = [divide_by] if divide_by else []
     line = tab_joined(*columns)
     if order_by:
-        lines = sort_globally(rows, *divisions, *order_by).select(*divisions, line.alias("_line"))
+        lines = sort_globally(rows, *partition, *order_by).select(*partition, line.alias("_line"))
     else:
-        lines = rows.select(*divisions, computed_once(_line=line))
+        lines = rows.select(*partition, computed_once(_line=line))
     (
-        lines.select(*divisions, _keeping_leading_mark(F.col("_line")).alias("_line"))
+        lines.withColumn("_line", _keeping_leading_mark(F.col("_line")))
         .write.mode("append")
         .options(**filesystem.MARK_SUCCESS)
-        .partitionBy(divisions)
+        .partitionBy(partition)
         .text(str(output))
     )
 

@@ -47,7 +47,8 @@ def read_small_files(
 ) -> DataFrame:
     """Like `read_lines`, with each task reading a group of files of up to ``group_bytes``."""
     small, large = _read_by_size(spark, path, group_bytes)
-    small = small.select("file_path", F.lit(0).cast("bigint").alias("block_start"), "line")
+    whole_file = F.lit(0).cast("bigint").alias("block_start")
+    small = small.select("file_path", "modified_at", whole_file, "line")
     return small if large is None else small.unionByName(large)
 
 
@@ -60,6 +61,7 @@ def read_numbered_lines(
     many tasks and numbered by a distributed sort.
     """
     small, large = _read_by_size(spark, path, group_bytes)
+    small = small.select("file_path", "line_no", "line")
     if large is None:
         return small
     large = scan_in_order(with_line_order(large), ["line_id"], ["file_path"], line_no=Position())
@@ -78,7 +80,6 @@ def _read_by_size(
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
     is_large = (F.col("_metadata.file_size") > group_bytes) | is_compressed
     small = lines_of_files(_files_of_scan(files.where(~is_large), path))
-    small = small.select("file_path", "line_no", "line")
     # The union belongs to the caller's session, while the scan keeps the child's packing.
     small = no_rows(spark, small.schema).union(small)
     if files.where(is_large).isEmpty():

@@ -19,7 +19,7 @@ LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_]*"}
 
 
 def read_lines(spark: SparkSession, path: str, *, raw: bool = False) -> DataFrame:
-    """Read (file_path, block_start, line). LF, CR and CRLF end lines; empty lines stay.
+    """Read (file_path, modified_at, block_start, line). LF, CR and CRLF end a line.
 
     ``block_start`` is the offset of the part of the file that the line was read from. Invalid
     UTF-8 becomes U+FFFD, unless ``raw`` asks for the bytes as they are.
@@ -89,6 +89,7 @@ def lines_of_scan(scan: DataFrame, path: str, raw: bool = False) -> DataFrame:
     """The columns of `read_lines` from Spark's text scan of ``path``."""
     return scan.select(
         scanned_path(scan.sparkSession, path),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         (F.col("value") if raw else F.make_valid_utf8("value")).alias("line"),
     )

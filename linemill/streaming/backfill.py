@@ -8,7 +8,7 @@ from linemill.sources.tables import watch_table
 from linemill.sources.text import watch_lines
 from linemill.storage.filesystem import make_folder
 from linemill.storage.workspace import temporary_folder
-from linemill.streaming.base import StreamJob, streaming_session
+from linemill.streaming.base import StreamJob
 
 
 def backfill(job: StreamJob, *tables: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -16,7 +16,7 @@ def backfill(job: StreamJob, *tables: DataFrame, batches: int = DEFAULT_BATCHES)
 
     Each batch lands in a watched folder, and the job is started from its checkpoint to catch up.
     """
-    spark = streaming_session(job.spark)
+    spark = job.source_session()
     with temporary_folder(spark) as folder:
         inboxes = {f"{folder}/input-{number}": table for number, table in enumerate(tables)}
         for inbox in inboxes:
@@ -31,7 +31,7 @@ def backfill(job: StreamJob, *tables: DataFrame, batches: int = DEFAULT_BATCHES)
 
 def backfill_as_text(job: StreamJob, table: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Like `backfill`, with the lines landing as plain text files."""
-    spark = streaming_session(job.spark)
+    spark = job.source_session()
     with temporary_folder(spark) as inbox:
         source = watch_lines(spark, inbox, raw=True)
         for number, period in enumerate(landing_periods([table], batches)):

@@ -7,25 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linemill.session import child_session
+from linemill.storage.filesystem import qualified
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
+# No line is ever too late to count here, so state is never dropped and must not fill the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep their state in RocksDB, unless a provider was chosen.
-
-    No line is ever too late to count here, so state is never dropped and must not fill the heap.
-    """
-    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
-        return spark
-    return child_session(
-        spark,
-        {
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        },
+# On a mounted file system a plain rename is atomic, while the default way of committing a
+# checkpoint file starts several shell processes for each.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
+}
 
 
 class StreamJob(ABC):
@@ -38,6 +36,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.store = str(store)
 
+    def source_session(self) -> SparkSession:
+        """A session to open the input streams in. It adds defaults and overrides no setting."""
+        is_mounted = qualified(self.spark, self.store).startswith("file:")
+        defaults = {**_STATE_ON_DISK, **(_PLAIN_RENAMES if is_mounted else {})}
+        unset = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+        return child_session(self.spark, unset)
+
     @abstractmethod
     def writers(self, *sources: DataFrame) -> Mapping[str, DataStreamWriter]:
         """The job's queries over its input streams, by the name of their checkpoint."""
@@ -71,7 +76,22 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def commit_updates(aggregate: DataFrame, commit: Callable[[DataFrame, str], bool]):
+def process_batches(rows: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """A writer that passes each batch and its label to ``process``, which may read it often."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, batch_label(batch_id))
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.foreachBatch(write)
+
+
+def commit_updates(
+    aggregate: DataFrame, commit: Callable[[DataFrame, str], bool]
+) -> DataStreamWriter:
     """A writer that passes the rows each batch changed to ``commit``, with the batch's label."""
 
     def write(changed: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from linemill.streaming.base import StreamJob, commit_updates
 class LogCleaningStream(StreamJob):
     """Appends the complete lines of a stream of (file_path, line) to a Parquet table."""
 
-    def __init__(self, spark: SparkSession, store: str, min_fields: int = logs.MIN_FIELDS):
+    def __init__(self, spark: SparkSession, store: str, *, min_fields: int = logs.MIN_FIELDS):
         super().__init__(spark, store)
         self.min_fields = min_fields
         self.output = f"{store}/lines"
@@ -32,7 +32,7 @@ class LogRoutingStream(StreamJob):
     can neither lose nor repeat a line.
     """
 
-    def __init__(self, spark: SparkSession, store: str, substring: str):
+    def __init__(self, spark: SparkSession, store: str, *, substring: str):
         super().__init__(spark, store)
         self.substring = substring
         self.output = f"{store}/routes"
@@ -43,8 +43,10 @@ class LogRoutingStream(StreamJob):
         return {"routes": writer.option("path", self.output)}
 
     def read(self) -> DataFrame:
-        routed = self.spark.read.schema("value string, route string").text(self.output)
-        return routed.select("route", F.col("value").alias("line"))
+        routed = self.spark.read.text(self.output)
+        # The route comes from the folder names, of which there are none before the first line.
+        route = F.col("route") if "route" in routed.columns else F.lit(None).cast("string")
+        return routed.select(route.alias("route"), F.col("value").alias("line"))
 
 
 class HourlyAccessStream(StreamJob):

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.incremental.loads import QUARANTINE, RECORD, REJECT_COLUMNS, REJECT_SCHEMA
-from linemill.incremental.loads import is_kind, with_kind
+from linemill.incremental import loads
+from linemill.incremental.catalog import CATALOG_SCHEMA
 from linemill.operators import orders as layouts
 from linemill.operators.lookup import LookupTable, lookup
 from linemill.storage.versioned import KeyedTable, VersionedTable
 from linemill.storage.workspace import pin
-from linemill.streaming.base import StreamJob, batch_label
+from linemill.streaming.base import StreamJob, batch_label, process_batches
 
 
 class OrderLookupStream(StreamJob):
@@ -19,22 +19,21 @@ class OrderLookupStream(StreamJob):
         super().__init__(spark, store)
         names = layouts.current_names(layouts.product_records(product_lines))
         self.names = LookupTable(names, "pid")
-        columns = f"line_id bigint, id string, pname string, amount int, {REJECT_SCHEMA}"
+        columns = f"line_id bigint, id string, pname string, amount int, {loads.REJECT_SCHEMA}"
         self.orders = VersionedTable(spark, f"{store}/orders", columns, ["kind"])
 
     def writers(self, lines: DataFrame):
         return {"orders": layouts.parse_order_lines(lines).writeStream.foreachBatch(self._process)}
 
     def read(self) -> DataFrame:
-        named = self.orders.read().where(is_kind(RECORD))
-        return named.select("line_id", *layouts.NAMED_ORDER_COLUMNS)
+        return loads.records_of(self.orders).select("line_id", *layouts.NAMED_ORDER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The order lines that were skipped, with the reason."""
-        return self.orders.read().where(is_kind(QUARANTINE)).select(REJECT_COLUMNS)
+        return loads.quarantine_of(self.orders)
 
     def _process(self, parsed: DataFrame, batch_id: int) -> None:
-        self.orders.append(self.names.join(with_kind(parsed)), batch_label(batch_id))
+        self.orders.append(self.names.join(loads.with_kind(parsed)), batch_label(batch_id))
 
 
 class AwaitProductsStream(StreamJob):
@@ -54,7 +53,7 @@ class AwaitProductsStream(StreamJob):
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         order = "line_id bigint, id string, pid string, amount int"
-        product = "pid string, modified_at timestamp, file_path string, line_id bigint, pname string"
+        product = f"{CATALOG_SCHEMA}, modified_at timestamp"
         self.held = VersionedTable(spark, f"{store}/held", f"{order}, modified_at timestamp")
         self.released = VersionedTable(
             spark, f"{store}/released", f"{order}, pname string, released_at timestamp"
@@ -69,7 +68,7 @@ class AwaitProductsStream(StreamJob):
             "line_id",
             "modified_at",
         )
-        return {"orders": records.writeStream.foreachBatch(self._process)}
+        return {"orders": process_batches(records, self._process)}
 
     def waiting(self) -> DataFrame:
         """The orders whose product has not arrived yet."""
@@ -80,8 +79,7 @@ class AwaitProductsStream(StreamJob):
         waiting = self.waiting().drop("modified_at")
         return self.released.read().unionByName(waiting, allowMissingColumns=True)
 
-    def _process(self, records: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
+    def _process(self, records: DataFrame, label: str) -> None:
         if label in self.catalog.labels():
             return
         is_order = F.col("flag") == layouts.ORDER_FLAG

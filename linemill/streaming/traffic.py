@@ -10,7 +10,7 @@ from linemill.operators.lookup import lookup
 from linemill.operators.ordering import RunningSum, scan_in_order
 from linemill.storage.versioned import KeyedTable, VersionedTable
 from linemill.storage.workspace import pin
-from linemill.streaming.base import StreamJob, batch_label, commit_updates
+from linemill.streaming.base import StreamJob, commit_updates, process_batches
 
 DEFAULT_QUOTA_BYTES = 50 * 1024 * 1024
 
@@ -87,39 +87,43 @@ class QuotaAlertStream(StreamJob):
         key = "phone string, month_start date"
         alert = "line_id bigint, alerted_at timestamp, running_flow bigint"
         self.alerts = VersionedTable(spark, f"{store}/alerts", f"{key}, {alert}")
-        self.usage = KeyedTable(spark, f"{store}/usage", f"{key}, used bigint", self._KEY)
+        self.usage = KeyedTable(
+            spark, f"{store}/usage", f"{key}, used bigint", self._KEY, ["month_start"]
+        )
 
     def writers(self, lines: DataFrame):
-        records = traffic.flow_records(lines).withColumn("month_start", F.trunc("log_date", "month"))
-        records = records.select(*self._KEY, "modified_at", "line_id", "sum_flow")
-        return {"alerts": records.writeStream.foreachBatch(self._process)}
+        month = F.trunc("log_date", "month").alias("month_start")
+        records = traffic.flow_records(lines)
+        records = records.select("phone", month, "modified_at", "line_id", "sum_flow")
+        return {"alerts": process_batches(records, self._process)}
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _process(self, records: DataFrame, batch_id: int) -> None:
+    def _process(self, records: DataFrame, label: str) -> None:
         """Alerts are committed before usage, so a replay still sees the usage it started from."""
-        label = batch_label(batch_id)
         if label in self.usage.labels():
             return
+        (first_month,) = records.agg(F.min("month_start")).first()
+        is_open = F.col("month_start") >= F.lit(first_month)
         usage = pin(
             records.groupBy(self._KEY)
             .agg(
                 checked_sum("sum_flow").alias("added"),
                 checked_sum(F.greatest("sum_flow", F.lit(0))).alias("most_added"),
             )
-            .join(self.usage.read(), self._KEY, "left")
+            .join(self.usage.read().where(is_open), self._KEY, "left")
             .fillna(0, ["used"])
         )
-        self.alerts.append(self._new_alerts(records, usage), label)
-        self.usage.upsert(usage.withColumn("used", checked_add("used", "added")), label)
-
-    def _new_alerts(self, records: DataFrame, usage: DataFrame) -> DataFrame:
         at_risk = (
             usage.where(checked_add("used", "most_added") >= self.quota)
-            .join(self.alerts.read(), self._KEY, "left_anti")
+            .join(self.alerts.read().where(is_open), self._KEY, "left_anti")
             .select(*self._KEY, "used")
         )
+        self.alerts.append(self._first_crossings(records, at_risk), label)
+        self.usage.upsert(usage.withColumn("used", checked_add("used", "added")), label)
+
+    def _first_crossings(self, records: DataFrame, at_risk: DataFrame) -> DataFrame:
         running = scan_in_order(
             lookup(records, at_risk, self._KEY, "inner"),
             ["modified_at", "line_id"],

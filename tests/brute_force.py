@@ -1,6 +1,7 @@
 """Plain Python statements of the parsing rules, against which the Spark versions are tested."""
 
 import re
+from codecs import BOM_UTF8
 from collections import defaultdict
 
 
@@ -18,7 +19,7 @@ def integer(text: str, bits: int = 64) -> int | None:
 
 
 def file_lines(content: bytes) -> list[str]:
-    return [line.decode(errors="replace") for line in content.removeprefix(b"\xef\xbb\xbf").splitlines()]
+    return [line.decode(errors="replace") for line in content.removeprefix(BOM_UTF8).splitlines()]
 
 
 def visible(files: list[dict]) -> list[dict]:

@@ -50,5 +50,5 @@ def tables(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def larger_tables(data_root) -> str:
-    """Tables large enough to judge estimates and models on."""
+    """Tables large enough to test estimates and models on."""
     return str(data_root / "sf0.01")

@@ -36,7 +36,10 @@ def test_loading_a_day_again_replaces_it_and_no_other(spark, tmp_path):
     assert_same_rows(table.records(), [(1, april(1), "a", 1, 2, 3)])
     assert_same_rows(
         table.quarantine(),
-        [(april(1), 2, "a.txt", "null_line", None), (april(2), 4, "a.txt", "too_few_fields", "cut")],
+        [
+            (april(1), 2, "a.txt", "null_line", None),
+            (april(2), 4, "a.txt", "too_few_fields", "cut"),
+        ],
     )
 
 
@@ -74,8 +77,9 @@ def test_a_correction_rewrites_only_its_days(spark, tmp_path):
     assert totals.add(late, "late")
     assert not totals.add(late, "late")
     assert [path.name for path in tmp_path.glob("*.late/log_date=*")] == ["log_date=2024-04-02"]
-    assert_same_rows(totals.changes("late"), [(april(2), "a", 1, 1, 1), (april(2), "c", 1, None, 4)])
-    unchanged = [(april(day), phone, flow) for day in (1, 2) for phone, flow in [("a", 1), ("b", 2)]]
+    changes = [(april(2), "a", 1, 1, 1), (april(2), "c", 1, None, 4)]
+    assert_same_rows(totals.changes("late"), changes)
+    unchanged = [(april(day), *total) for day in (1, 2) for total in [("a", 1), ("b", 2)]]
     assert_same_rows(totals.read(), [*unchanged, (april(2), "c", 4)])
 
 

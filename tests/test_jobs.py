@@ -1,5 +1,6 @@
 """The file jobs through the command line, with their outputs read back without Spark."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -210,6 +211,16 @@ def test_bad_command_lines_exit_with_one(spark, tmp_path, output):
     assert not output.exists()
 
 
+def test_archived_files_feed_the_reports(spark, tmp_path, output):
+    files = {"2024-04-02/b.log": [FLOWS[0], "", FLOWS[1]], "2024-04-01/a.log": ["cut"]}
+    source = write_files(tmp_path / "input", files)
+    assert main(["archive_job", source, f"{tmp_path}/flow_log.parquet", "--dated"]) == 0
+    assert main(["report", "flow_records_load", str(tmp_path), str(output)]) == 0
+    day = dt.date(2024, 4, 2)
+    expected = [(2, day, "13600000001", 100, 900, 1000), (4, day, "13600000001", 50, 50, 100)]
+    assert_same_rows(spark.read.parquet(str(output)), expected)
+
+
 def test_a_report_is_written_as_parquet(spark, tables, output):
     assert main(["report", "folder_usage", tables, str(output)]) == 0
     assert spark.read.parquet(str(output)).where("folder = '/odd'").first().file_count == 3

@@ -2,7 +2,7 @@ import datetime as dt
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -63,7 +63,7 @@ def test_suggestions_beat_best_sellers_on_later_orders(spark, larger_tables):
 
     suggestions = orders.product_recommendations(spark, larger_tables)
     found = sorted(suggestions.collect())
-    assert [row[:2] for row in found] == [(pid, pos) for pid in sorted(sales) for pos in range(1, 6)]
+    assert [row[:2] for row in found] == list(product(sorted(sales), range(1, 6)))
     lists = brute_force.grouped((row.pid, row.suggested_pid) for row in found)
     assert all(len((sales.keys() & others) - {pid}) == 5 for pid, others in lists.items())
 
@@ -76,7 +76,7 @@ def test_suggestions_beat_best_sellers_on_later_orders(spark, larger_tables):
 
 
 def spread(points, segments):
-    return sum(((points[segments == s] - points[segments == s].mean(0)) ** 2).sum() for s in {*segments})
+    return sum(points[segments == s].var(0).sum() * (segments == s).sum() for s in {*segments})
 
 
 def nearest_mean(points, segments):

@@ -17,7 +17,8 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, tmp_path):
     write_files(tmp_path / "ranked", {"part-99999": ["left by a stop"]})
     before = snapshot(tmp_path / "totals")
 
-    assert run_jobs(spark, [totals, ranked]) == [Outcome.ALREADY_COMMITTED, Outcome.COMMITTED]
+    outcomes = run_jobs(spark, [totals, ranked])
+    assert outcomes == [Outcome.ALREADY_COMMITTED, Outcome.COMMITTED]
     assert snapshot(tmp_path / "totals") == before
     assert written_lines(ranked.output) == ["137\t3\t4\t7\t1\t7", "136\t1\t2\t3\t2\t10"]
     (kept,) = tmp_path.glob("_ranked.unfinished-*")
@@ -40,7 +41,8 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, tmp_path):
 def test_a_bad_list_is_rejected_before_anything_is_written(
     spark, tmp_path, job, source, output, options, message
 ):
-    good = JobRequest("word_count_job", write_files(tmp_path / "in", {"a": "x"}), f"{tmp_path}/first")
+    write_files(tmp_path, {"in/a": ["x"]})
+    good = JobRequest("word_count_job", f"{tmp_path}/in", f"{tmp_path}/first")
     bad = JobRequest(job, f"{tmp_path}/{source}", f"{tmp_path}/{output}", options)
     with pytest.raises((ValueError, FileNotFoundError), match=message):
         run_jobs(spark, [good, bad])
@@ -63,5 +65,5 @@ def test_a_failure_stops_only_the_jobs_that_depend_on_it(spark, tmp_path, capsys
     assert main(["run", f"{tmp_path}/jobs.txt"]) == 1
     assert outcomes() == ["failed", "failed", "committed"]
     write_files(tmp_path / "in", {"a": [flow_line("136", 1, 2)]})
-    assert main(["run", f"{tmp_path}/jobs.txt"]) == 0
+    assert main(["run", f"{tmp_path}/jobs.txt", "--parallel", "3"]) == 0
     assert outcomes() == ["committed", "committed", "already committed"]

@@ -43,7 +43,8 @@ def test_a_file_a_glob_and_a_compressed_file(spark, tmp_path):
         ("*/x.txt", [("a/x.txt", "1"), ("b/x.txt", "2")]),
         ("b/y.gz", [("y.gz", "3")]),
     ]:
-        assert_same_rows(text.read_lines(spark, tmp_path / path).drop("block_start"), expected)
+        lines = text.read_lines(spark, tmp_path / path)
+        assert_same_rows(lines.select("file_path", "line"), expected)
 
 
 def test_small_files_are_read_in_groups(spark, tmp_path):
@@ -62,7 +63,7 @@ def test_large_and_small_files_are_numbered_alike(cluster, tmp_path):
     expected = numbered_lines({**files, "a.gz": b"x\ny"})
     with settings(cluster, {"spark.sql.files.maxPartitionBytes": "150"}):
         assert_same_rows(small_files.read_numbered_lines(cluster, folder, 25), expected)
-        lines = small_files.read_small_files(cluster, folder, 25).drop("block_start")
+        lines = small_files.read_small_files(cluster, folder, 25).select("file_path", "line")
         assert_same_rows(lines, [row[::2] for row in expected])
 
 

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from linemill.cli import main
 from linemill.sources.tables import DATED_LINE_COLUMNS, watch_table
 from linemill.sources.text import watch_lines
-from linemill.streaming.base import streaming_session
 from linemill.streaming.logs import HourlyAccessStream, LogRoutingStream
 from linemill.streaming.orders import AwaitProductsStream, OrderLookupStream
 from linemill.streaming.traffic import FlowDeduplicationStream, FlowTotalsStream, QuotaAlertStream
+from linemill.streaming.words import WordCountStream
 from tests.odd_rows import ACCESS_LINES
 from tests.support import (
     assert_same_rows,
@@ -34,7 +35,6 @@ class Inbox:
     def __init__(self, spark, folder):
         folder.mkdir()
         self.spark, self.folder, self.next_id = spark, str(folder), 1
-        self.stream = watch_table(streaming_session(spark), self.folder, DATED_LINE_COLUMNS)
 
     def land(self, lines, day, file_path="a.txt"):
         rows = line_table(self.spark, line_rows(lines, file_path, self.next_id, day))
@@ -47,6 +47,11 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
 
 
+def catch_up(job, *inboxes):
+    session = job.source_session()
+    job.catch_up(*(watch_table(session, inbox.folder, DATED_LINE_COLUMNS) for inbox in inboxes))
+
+
 def forget_that_batch_finished(job, batch_id):
     """What a stop leaves if it comes after the output is written but before Spark notes that."""
     for commit in list(Path(job.store).glob(f"checkpoints/*/commits/*{batch_id}*")):
@@ -56,11 +61,11 @@ def forget_that_batch_finished(job, batch_id):
 def test_totals_are_current_after_each_batch_and_a_replay_adds_nothing(spark, tmp_path, inbox):
     job = FlowTotalsStream(spark, tmp_path / "store")
     inbox.land([flow_line("136", 1, 2), "bad"], day=1)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     assert_same_rows(job.read(), [("136", 1, 2, 3, 0)])
     forget_that_batch_finished(job, 0)
     inbox.land([flow_line("136", 10, 0), flow_line("150", 5, 5)], day=2)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     assert_same_rows(job.read().where("bucket = 0"), [("136", 11, 2, 13, 0)])
     assert_same_rows(job.quarantine(), [("a.txt", "too_few_fields", "bad")])
 
@@ -71,9 +76,9 @@ def test_lines_are_recognised_after_a_restart(spark, tmp_path, inbox, monkeypatc
     inbox.land([a, a], day=1)
     stop_once(monkeypatch, job.records, "append")
     with pytest.raises(Exception, match="stopped"):
-        job.catch_up(inbox.stream)
+        catch_up(job, inbox)
     inbox.land([b, a, a + "\t", b], day=25)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     assert_same_rows(job.records.read_commit("batch-0"), [(a, "a", 1, 2)])
     assert_same_rows(job.read().select("line"), [(a,), (a + "\t",), (b,)])
 
@@ -82,7 +87,7 @@ def test_a_very_late_line_corrects_its_hour(spark, tmp_path, inbox):
     job = HourlyAccessStream(spark, tmp_path / "store")
     for day, lines in [(1, [ACCESS_LINES[4], ACCESS_LINES[0]]), (20, [ACCESS_LINES[4]])]:
         inbox.land(lines, day)
-        job.catch_up(inbox.stream)
+        catch_up(job, inbox)
     assert_same_rows(
         job.read(), [(dt.datetime(1969, 12, 31, 23), 2, 0, 10), (instant(30, 23), 1, 0, 5)]
     )
@@ -91,21 +96,21 @@ def test_a_very_late_line_corrects_its_hour(spark, tmp_path, inbox):
 def test_an_alert_is_raised_once_in_its_own_batch(spark, tmp_path, inbox, monkeypatch):
     job = QuotaAlertStream(spark, tmp_path / "store", quota=10)
     inbox.land([flow_line("a", 6, 0), flow_line("b", 9, 0)], day=1)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     flows = [("a", 4), ("a", -8), ("b", -5), ("b", 5)]
     inbox.land([flow_line(phone, up, 0) for phone, up in flows], day=2)
     stop_once(monkeypatch, job.usage, "upsert")
     with pytest.raises(Exception, match="stopped"):
-        job.catch_up(inbox.stream)
+        catch_up(job, inbox)
     inbox.land([flow_line("a", 50, 0), flow_line("b", 1, 0)], day=3)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     first = ("a", dt.date(2024, 4, 1), 3, instant(3), 10)
     assert_same_rows(job.alerts.read_commit("batch-1"), [first])
     assert_same_rows(job.read(), [first, ("b", dt.date(2024, 4, 1), 8, instant(4), 10)])
 
 
 def test_a_stop_between_the_routes_loses_and_repeats_nothing(spark, tmp_path):
-    job = LogRoutingStream(spark, tmp_path / "store", "x")
+    job = LogRoutingStream(spark, tmp_path / "store", substring="x")
     lines = watch_lines(spark, write_files(tmp_path / "inbox", {"1": ["x", ""]}))
     job.catch_up(lines)
     forget_that_batch_finished(job, 0)
@@ -119,9 +124,9 @@ def test_bad_orders_do_not_stop_the_lookup(spark, tmp_path, inbox):
     products = line_table(spark, line_rows(["1\tpen", "1\tquill"]))
     job = OrderLookupStream(spark, tmp_path / "store", products)
     inbox.land(["A\t1\t007", "B\t1\tx", "C\t01\t1"], day=1)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     forget_that_batch_finished(job, 0)
-    job.catch_up(inbox.stream)
+    catch_up(job, inbox)
     assert_same_rows(job.read(), [(1, "A", "quill", 7), (3, "C", None, 1)])
     assert_same_rows(job.quarantine(), [(2, "a.txt", "bad_amount", "B\t1\tx")])
 
@@ -131,7 +136,7 @@ def test_orders_wait_for_their_product_across_a_stop(spark, tmp_path, inbox, mon
     job = AwaitProductsStream(spark, tmp_path / "store")
     products.land(["1\tpen"], day=1, file_path="pd_5")
     inbox.land(["A\t1\t1", "B\t2\t1", "C\t3\t1"], day=1)
-    job.catch_up(inbox.stream, products.stream)
+    catch_up(job, inbox, products)
     assert_same_rows(job.waiting().select("id"), [("B",), ("C",)])
 
     products.land(["1\tolder", "2\tink"], day=2, file_path="pd_4")
@@ -139,8 +144,8 @@ def test_orders_wait_for_their_product_across_a_stop(spark, tmp_path, inbox, mon
     inbox.land(["D\t1\t1", "E\t2\t1"], day=3)
     stop_once(monkeypatch, job.catalog, "upsert")
     with pytest.raises(Exception, match="stopped"):
-        job.catch_up(inbox.stream, products.stream)
-    job.catch_up(inbox.stream, products.stream)
+        catch_up(job, inbox, products)
+    catch_up(job, inbox, products)
     assert_same_rows(
         job.read().select("id", "pname", "released_at"),
         [
@@ -151,3 +156,11 @@ def test_orders_wait_for_their_product_across_a_stop(spark, tmp_path, inbox, mon
             ("E", "renamed", instant(4)),
         ],
     )
+
+
+def test_the_command_line_catches_up_with_a_folder(spark, tmp_path):
+    for files in [{"a": ["x y"]}, {"b": ["x"]}]:
+        inbox = write_files(tmp_path / "inbox", files)
+        assert main(["word_count_stream", inbox, f"{tmp_path}/store"]) == 0
+    counts = WordCountStream(spark, tmp_path / "store").read()
+    assert_same_rows(counts.select("word", "cnt"), [("x", 2), ("y", 1)])
