@@ -20,7 +20,7 @@ def clean_log(
 def route_log(spark: SparkSession, source: str, output: str, *, substring: str) -> None:
     """Split a log by a substring into the sorted outputs ``route=target`` and ``route=other``."""
     routed = logs.route(read_lines(spark, source, raw=True), substring)
-    _write_sorted_routes(routed, output, [TARGET_ROUTE, OTHER_ROUTE])
+    write_sorted_routes(routed, output)
 
 
 def route_log_by_rules(
@@ -41,8 +41,12 @@ def clean_and_route_log(
 ) -> None:
     """Split a log into sorted ``target``, ``other`` and ``dropped`` outputs, committed together."""
     routed = logs.clean_and_route(read_lines(spark, source, raw=True), substring, min_fields)
-    _write_sorted_routes(routed, output, [TARGET_ROUTE, OTHER_ROUTE, logs.DROPPED_ROUTE])
+    write_sorted_routes(routed, output, [TARGET_ROUTE, OTHER_ROUTE, logs.DROPPED_ROUTE])
 
 
-def _write_sorted_routes(routed: DataFrame, output: str, routes: list[str]) -> None:
-    write_text(routed, output, ["line"], order_by=["line"], divide_by="route", divisions=routes)
+def write_sorted_routes(
+    routed: DataFrame, output: str, routes: Sequence[str] = (TARGET_ROUTE, OTHER_ROUTE)
+) -> None:
+    """Write (route, line) rows as one sorted text output per route, in a single pass."""
+    layout = {"divide_by": "route", "divisions": routes}
+    write_text(routed, output, ["line"], order_by=["line"], many_ties=True, **layout)

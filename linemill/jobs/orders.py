@@ -46,8 +46,8 @@ def join_orders(
         screened(marked_products, output, "products", strict) as products,
     ):
         named = layouts.name_orders(orders, products)
-        order_by = [] if lookup else ["pid"]
-        write_text(named, output, NAMED_ORDER_COLUMNS, order_by=order_by, folder_is_ours=True)
+        order = {} if lookup else {"order_by": ["pid"], "many_ties": True}
+        write_text(named, output, NAMED_ORDER_COLUMNS, folder_is_ours=True, **order)
     return named.select(NAMED_ORDER_COLUMNS)
 
 

@@ -1,6 +1,6 @@
 """Traffic logs to ``phone<TAB>up<TAB>down<TAB>sum`` lines, totalled or sorted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.functions.routing import PHONE_BUCKETS, PrefixBuckets
 from linemill.operators import traffic
@@ -30,7 +30,7 @@ def total_traffic(
     refuse_existing(spark, output)
     marked = _read_marked(spark, source, traffic.LOG_PHONE_FIELD)
     with screened(traffic.total_by_phone(marked, REJECTED), output, "traffic", strict) as totals:
-        _write_flows(totals, output, ["phone"], buckets if bucketed else None)
+        _write_flows(totals, output, buckets if bucketed else None, order_by=["phone"])
 
 
 def sort_traffic(
@@ -50,7 +50,8 @@ def sort_traffic(
     refuse_existing(spark, output)
     phone_field = traffic.OUTPUT_PHONE_FIELD if from_totals else traffic.LOG_PHONE_FIELD
     with screened(_read_marked(spark, source, phone_field), output, "traffic", strict) as records:
-        _write_flows(records, output, traffic.heaviest_first(), buckets if bucketed else None)
+        order = {"order_by": traffic.heaviest_first(), "many_ties": True}
+        _write_flows(records, output, buckets if bucketed else None, **order)
 
 
 def rank_traffic(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> None:
@@ -67,11 +68,8 @@ def _read_marked(spark: SparkSession, source: str, phone_field: int) -> DataFram
     return mark_rejects(parsed, *FLOW_COLUMNS)
 
 
-def _write_flows(
-    rows: DataFrame, output: str, order_by: list[Column | str], buckets: PrefixBuckets | None
-) -> None:
-    layout = {}
+def _write_flows(rows: DataFrame, output: str, buckets: PrefixBuckets | None, **layout) -> None:
     if buckets is not None:
         rows = traffic.with_bucket(rows, buckets)
-        layout = {"divide_by": "bucket", "divisions": buckets.numbers}
-    write_text(rows, output, FLOW_COLUMNS, order_by=order_by, folder_is_ours=True, **layout)
+        layout.update(divide_by="bucket", divisions=buckets.numbers)
+    write_text(rows, output, FLOW_COLUMNS, folder_is_ours=True, **layout)

@@ -1,10 +1,10 @@
 """Usage segments: k-means on each phone's typical upload and download size."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import checked_sum, log_level
@@ -12,6 +12,14 @@ from linemill.sinks.tables import write_table
 
 LEVELS = ["up_level", "down_level"]
 
+GRID_STEPS = 64
+MAX_PASSES = 50
+
+# Learning ends when moving the centres would cut the squared distances by less than this share.
+MIN_GAIN = 1e-4
+
+_SAME_POINT = 1e-9
+
 
 def usage_levels(records: DataFrame) -> DataFrame:
     """Each phone's mean upload and download per record, on a logarithmic scale."""
@@ -28,18 +36,28 @@ class UsageSegments:
     centres: list[list[float]]
 
     @classmethod
-    def learn(cls, levels: DataFrame, count: int = 4, starts: int = 4) -> "UsageSegments":
-        """Fit from several seeds and keep the tightest, since one can end in a poor optimum."""
-        points = levels.select(array_to_vector(F.array(*LEVELS)).alias("features")).persist()
-        try:
-            if points.count() == 0:
-                return cls([])
-            kmeans = KMeans(k=count, initSteps=3, maxIter=100, tol=1e-3)
-            models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
-        finally:
-            points.unpersist()
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return cls(sorted(centre.tolist() for centre in best.clusterCenters()))
+    def learn(cls, levels: DataFrame, count: int = 4, starts: int = 64) -> "UsageSegments":
+        """Run k-means on all phones, from the best of many starts. Each pass reads ``levels``.
+
+        A few outliers, such as damaged lines cause, send about every second start to a poor
+        optimum. Starts are therefore tried on a small grid summary, where dozens cost less than
+        one more pass over the phones.
+        """
+        cells = _grid_summary(levels)
+        if not len(cells):
+            return cls([])
+        centres = _best_start(cells[:, :2], cells[:, 2], count, starts)
+        for _ in range(MAX_PASSES):
+            model = cls(sorted(centres))
+            segments = model._describe_segments(levels)
+            centres = [segment.mean for segment in segments]
+            distance, *farthest = max(segment.farthest for segment in segments)
+            gain = sum(s.size * math.dist(s.mean, model.centres[s.segment]) ** 2 for s in segments)
+            if len(centres) < count and distance > _SAME_POINT:
+                centres.append(farthest)
+            elif distance <= _SAME_POINT or gain <= MIN_GAIN * sum(s.spread for s in segments):
+                break
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UsageSegments":
@@ -53,8 +71,58 @@ class UsageSegments:
 
     def assign(self, levels: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest centre, to known or new phones."""
-        up, down = map(F.col, LEVELS)
-        to_centres = (F.hypot(up - centre[0], down - centre[1]) for centre in self.centres)
-        distances = F.array(*to_centres).cast("array<double>")
+        distances = self._distances()
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return levels.withColumn("segment", nearest.cast("int"))
+
+    def _distances(self) -> Column:
+        up, down = map(F.col, LEVELS)
+        to_centres = (F.hypot(up - centre[0], down - centre[1]) for centre in self.centres)
+        return F.array(*to_centres).cast("array<double>")
+
+    def _describe_segments(self, levels: DataFrame) -> list[Row]:
+        return (
+            self.assign(levels)
+            .withColumn("distance", F.array_min(self._distances()))
+            .groupBy("segment")
+            .agg(
+                F.count("*").alias("size"),
+                F.array(*map(F.avg, LEVELS)).alias("mean"),
+                F.sum(F.pow("distance", 2)).alias("spread"),
+                F.max(F.struct("distance", *LEVELS)).alias("farthest"),
+            )
+            .collect()
+        )
+
+
+def _grid_summary(levels: DataFrame) -> np.ndarray:
+    """The mean levels and number of phones in each cell of a grid: a few thousand rows at most."""
+    (extent,) = levels.agg(F.greatest(*(F.max(level) - F.min(level) for level in LEVELS))).first()
+    step = max(extent or 0, _SAME_POINT) / GRID_STEPS
+    cells = levels.groupBy([F.floor(F.col(level) / step) for level in LEVELS]).agg(
+        F.array(*map(F.avg, LEVELS), F.count("*")).alias("cell")
+    )
+    return np.array(sorted(row.cell for row in cells.collect()))
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, count: int, starts: int) -> list:
+    """The tightest centres that weighted k-means++ finds in ``starts`` attempts."""
+    random = np.random.default_rng(0)
+
+    def squared_distances(centres):
+        return ((points - np.array(centres)[:, None]) ** 2).sum(axis=2)
+
+    def attempt():
+        centres, odds = [], weights
+        while len(centres) < count and odds.any():
+            centres.append(random.choice(points, p=odds / odds.sum()))
+            odds = weights * squared_distances(centres).min(axis=0)
+        for _ in range(MAX_PASSES):
+            nearest = squared_distances(centres).argmin(axis=0)
+            members = (nearest == np.unique(nearest)[:, None]) * weights
+            before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+            if np.array_equal(before, centres):
+                break
+        return weights @ squared_distances(centres).min(axis=0), centres.tolist()
+
+    return min(attempt() for _ in range(starts))[1]

@@ -12,6 +12,9 @@ from linemill.storage.workspace import pin
 NUMBER = "<n>"
 WILDCARD = "<*>"
 
+# Digits, with their sign if it opens a field.
+_NUMBER_PATTERN = "(?:(?<![^ ])[+-])?[0-9]+"
+
 
 def learn_templates(lines: DataFrame, min_lines: int = 3, fixed_share: float = 2 / 3) -> DataFrame:
     """Sort every line into one template, and show what cleaning does with each template.
@@ -25,7 +28,7 @@ def learn_templates(lines: DataFrame, min_lines: int = 3, fixed_share: float = 2
         raise ValueError("fixed_share must be a majority, so that a place has one fixed text")
     shapes = pin(
         lines.where(F.col("line").isNotNull())
-        .groupBy(F.regexp_replace("line", "[0-9]+", NUMBER).alias("masked"))
+        .groupBy(F.regexp_replace("line", _NUMBER_PATTERN, NUMBER).alias("masked"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(is_request()).alias("request_count"),

@@ -24,20 +24,23 @@ def index_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
 
 
-def sort_globally(rows: DataFrame, *order_by: ColumnOrName) -> DataFrame:
-    """Sort rows across all partitions, spreading even a long run of equal keys over many tasks.
+def sort_globally(rows: DataFrame, *order_by: ColumnOrName, many_ties: bool = False) -> DataFrame:
+    """Sort rows across all partitions.
 
-    A plain ``orderBy`` sends equal keys to one task. Here the partition that a row came from
-    breaks the tie; unlike a random salt, it is the same when a lost task is run again.
+    A plain sort sends equal keys to one task. With ``many_ties``, the partition that a row came
+    from breaks the tie; unlike a random salt, it is the same when a lost task is run again. The
+    number of partitions is then fixed too, since equal rows compress so well that Spark would
+    take their partitions for small ones and merge them again.
     """
-    too_many = shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES
-    partitions = [MAX_SORTED_FILES] if too_many else []
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*partitions, *order_by, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order_by)
-    )
+    configured = shuffle_partitions(rows.sparkSession)
+    is_fixed = many_ties or configured > MAX_SORTED_FILES
+    partitions = [min(configured, MAX_SORTED_FILES)] if is_fixed else []
+    if many_ties:
+        rows = rows.withColumn("_origin", F.spark_partition_id())
+        ranges = rows.repartitionByRange(*partitions, *order_by, "_origin").drop("_origin")
+    else:
+        ranges = rows.repartitionByRange(*partitions, *order_by)
+    return ranges.sortWithinPartitions(*order_by)
 
 
 def top_per_group(
@@ -148,6 +151,8 @@ def scan_in_order(
     rows: DataFrame,
     order_by: Sequence[ColumnOrName],
     group_by: Sequence[str] = (),
+    *,
+    many_ties: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add window columns, such as ``pos=Position()``, over groups of any size or the whole table.
@@ -158,7 +163,7 @@ def scan_in_order(
     broadcast holds at most two rows per slice.
     """
     sliced = pin(
-        sort_globally(rows, *group_by, *order_by).withColumns(
+        sort_globally(rows, *group_by, *order_by, many_ties=many_ties).withColumns(
             {
                 "_group": F.struct(*group_by) if group_by else F.lit(0),
                 "_slice": F.spark_partition_id(),
@@ -187,10 +192,14 @@ def scan_in_order(
 
 
 def with_position(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    group_by: Sequence[str] = (),
+    *,
+    many_ties: bool = False,
 ) -> DataFrame:
     """Add ``pos``, each row's place from 1 in its group, or in the whole table."""
-    return scan_in_order(rows, order_by, group_by, pos=Position())
+    return scan_in_order(rows, order_by, group_by, many_ties=many_ties, pos=Position())
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

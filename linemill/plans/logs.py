@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.incremental.loads import RequestTable
-from linemill.jobs.logs import clean_and_route_log, clean_log, route_log
+from linemill.jobs.logs import clean_and_route_log, clean_log, route_log, write_sorted_routes
 from linemill.learning.templates import learn_templates
 from linemill.operators import access, logs
 from linemill.operators.graph import page_rank
@@ -40,14 +40,13 @@ def route_by_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL line's place in byte order; repeated lines stay."""
     lines = _url_log(spark, data_dir).select("line").where(F.col("line").isNotNull())
-    return with_position(lines, ["line"])
+    return with_position(lines, ["line"], many_ties=True)
 
 
 def sink_routed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL lines, exported from the table as two sorted text outputs in one pass."""
     output = new_path(spark, "routes")
-    routed = route_by_substring(spark, data_dir)
-    write_text(routed, output, ["line"], order_by=["line"], divide_by="route")
+    write_sorted_routes(route_by_substring(spark, data_dir), output)
     written = read_output(spark, output, "line string", divided_by="route string")
     return written.select("route", "line")
 

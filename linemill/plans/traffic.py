@@ -46,7 +46,8 @@ def bucket_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_flow_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's place by total traffic, largest first."""
-    return with_position(_records(spark, data_dir).select(FLOW_COLUMNS), traffic.heaviest_first())
+    records = _records(spark, data_dir).select(FLOW_COLUMNS)
+    return with_position(records, traffic.heaviest_first(), many_ties=True)
 
 
 def sort_within_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Spark sessions for the command line, and child sessions for readers with their own settings."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "linemill", settings: Mapping[str, str] | None = None
@@ -31,20 +34,35 @@ def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     Spark reads some settings only when a lazy plan finally runs, so setting and restoring them
     around a call has no effect, and leaving them set would change the caller's other queries.
     """
-    child = spark.newSession()
-    inherited = child.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            child.conf.set(key, value)
+    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        child.conf.set(key, value)
     return child
 
 
+def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Make a child session's rows a DataFrame of ``spark``; its scans keep the child's settings."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that it costs no task."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle before coalescing."""
+    """How many partitions to give a shuffle whose number Spark may not adapt.
+
+    This is the session's setting. If a local session has none, it is one per core rather than
+    Spark's 200.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = initial or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if configured is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(configured or spark.conf.get(SHUFFLE_PARTITIONS))

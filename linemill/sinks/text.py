@@ -17,16 +17,19 @@ def write_text(
     columns: Sequence[str],
     *,
     order_by: Sequence[ColumnOrName] = (),
+    many_ties: bool = False,
     divide_by: str | None = None,
     divisions: Iterable[int | str] = (),
     folder_is_ours: bool = False,
 ) -> None:
     """Write one line per row, then the success marker.
 
-    With ``order_by``, the files are in that order when read by name. With ``divide_by``, each
-    value of that column gets a subfolder such as ``bucket=3``, ordered in itself; all of them are
-    committed together, and a large one is written by many tasks. The values in ``divisions`` get
-    their subfolder even without rows, so that a reader can tell empty from missing.
+    With ``order_by``, the files are in that order when read by name; set ``many_ties`` unless the
+    sort keys are unique.
+
+    With ``divide_by``, each value of that column gets a subfolder such as ``bucket=3``, ordered in
+    itself. All are committed together, and a large one is written by many tasks. The values in
+    ``divisions`` get theirs even without rows, so that a reader can tell empty from missing.
 
     An existing folder is refused, unless the job has checked that itself and has since put side
     outputs there (``folder_is_ours``).
@@ -39,7 +42,8 @@ def write_text(
     partition = [divide_by] if divide_by else []
     line = tab_joined(*columns)
     if order_by:
-        lines = sort_globally(rows, *partition, *order_by).select(*partition, line.alias("_line"))
+        rows = sort_globally(rows, *partition, *order_by, many_ties=many_ties)
+        lines = rows.select(*partition, line.alias("_line"))
     else:
         lines = rows.select(*partition, computed_once(_line=line))
     (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linemill.functions.paths import is_hidden
 from linemill.functions.text import decode_file, split_lines
 from linemill.operators.ordering import Position, scan_in_order
-from linemill.session import child_session, no_rows
+from linemill.session import adopt, child_session
 from linemill.sources.text import LISTING_OPTIONS, lines_of_scan, scanned_path, with_line_order
 
 # Small files are read together, and rewritten, in groups of up to this size.
@@ -79,9 +79,7 @@ def _read_by_size(
     files = _scan(child_session(spark, packing), path, "binaryFile")
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
     is_large = (F.col("_metadata.file_size") > group_bytes) | is_compressed
-    small = lines_of_files(_files_of_scan(files.where(~is_large), path))
-    # The union belongs to the caller's session, while the scan keeps the child's packing.
-    small = no_rows(spark, small.schema).union(small)
+    small = adopt(spark, lines_of_files(_files_of_scan(files.where(~is_large), path)))
     if files.where(is_large).isEmpty():
         return small, None
     return small, _visible(lines_of_scan(_scan(spark, path, "text").where(is_large), path))

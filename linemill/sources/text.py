@@ -10,13 +10,21 @@ from pyspark.sql.types import StructType
 
 from linemill.functions.paths import base_name, folder_of, has_stem, percent_decoded, without_prefix
 from linemill.functions.text import TAB
+from linemill.operators.ordering import index_in_partition
 from linemill.operators.orders import ORDER_FLAG, PRODUCT_FLAG
+from linemill.session import adopt, child_session
 from linemill.sources.tables import NEVER_TOO_OLD
 from linemill.storage import filesystem
 
 # Spark hides most names with a leading underscore by itself; the glob covers the other files.
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_]*"}
 
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 def read_lines(spark: SparkSession, path: str, *, raw: bool = False) -> DataFrame:
     """Read (file_path, modified_at, block_start, line). LF, CR and CRLF end a line.
@@ -63,10 +71,9 @@ def read_output(
     """Read a job's tab-separated output back as typed ``columns``, given as DDL.
 
     Surplus tabs belong to the first column, since words and lines may hold them. ``divided_by``
-    is the DDL of the column that names the subfolders. With ``numbered``, ``pos`` is the line's
-    place, from 1, when the files of its folder are read in name order.
+    is the DDL of the column that names the subfolders. For a sorted output, ``numbered`` adds
+    ``pos``: the line's place, from 1, when the files of its folder are read in name order.
     """
-    lines = read_lines(spark, path, raw=True)
     selected = _typed_fields(StructType.fromDDL(columns))
     if divided_by is not None:
         (column,) = StructType.fromDDL(divided_by)
@@ -74,9 +81,8 @@ def read_output(
         value = percent_decoded(without_prefix(subfolder, f"{column.name}="))
         selected.append(value.cast(column.dataType).alias(column.name))
     if numbered:
-        lines = _with_place_in_folder(lines)
-        selected.append(F.col("pos"))
-    return lines.select(selected)
+        return _read_with_place_in_folder(spark, path).select(*selected, "pos")
+    return read_lines(spark, path, raw=True).select(selected)
 
 
 def scanned_path(spark: SparkSession, path: str) -> Column:
@@ -103,18 +109,21 @@ def _typed_fields(schema: StructType) -> list[Column]:
     return [text.cast(c.dataType).alias(c.name) for text, c in zip(texts, [first, *rest])]
 
 
-def _with_place_in_folder(lines: DataFrame) -> DataFrame:
-    """Number the lines of part files. One task wrote each file, so one task can number it."""
+def _read_with_place_in_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Number the lines of a sorted output without shuffling them.
+
+    One task wrote each part file, so one task can read and number it. The broadcast has a row per
+    part file, of which a sort writes at most `MAX_SORTED_FILES`, and one more per subfolder.
+    """
+    lines = adopt(spark, read_lines(child_session(spark, _ONE_FILE_PER_TASK), path, raw=True))
     files = Window.partitionBy(folder_of("file_path")).orderBy("file_path")
     offsets = (
         lines.groupBy("file_path")
         .count()
         .select("file_path", (F.sum("count").over(files) - F.col("count")).alias("offset"))
     )
-    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("line_id"))
     return (
-        with_line_order(lines)
-        .withColumn("line_no", line_no)
-        .join(offsets, "file_path")
-        .withColumn("pos", F.col("offset") + F.col("line_no"))
+        lines.withColumn("index", index_in_partition())
+        .join(F.broadcast(offsets), "file_path")
+        .withColumn("pos", F.col("offset") + F.col("index") + 1)
     )

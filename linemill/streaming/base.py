@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linemill.session import child_session
+from linemill.session import SHUFFLE_PARTITIONS, child_session, shuffle_partitions
 from linemill.storage.filesystem import qualified
 
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -39,7 +39,11 @@ class StreamJob(ABC):
     def source_session(self) -> SparkSession:
         """A session to open the input streams in. It adds defaults and overrides no setting."""
         is_mounted = qualified(self.spark, self.store).startswith("file:")
-        defaults = {**_STATE_ON_DISK, **(_PLAIN_RENAMES if is_mounted else {})}
+        defaults = {
+            SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark)),
+            **_STATE_ON_DISK,
+            **(_PLAIN_RENAMES if is_mounted else {}),
+        }
         unset = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
         return child_session(self.spark, unset)
 

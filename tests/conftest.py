@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "linemill-tests",
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, so that tests can lose the first.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
             "-XX:ReservedCodeCacheSize=256m",

@@ -84,11 +84,13 @@ def nearest_mean(points, segments):
     return ((points[:, None] - means) ** 2).sum(2).argmin(1)
 
 
-def test_segments_are_stable_and_nearly_the_tightest(spark, larger_tables):
-    records = brute_force.flow_records(table_rows(larger_tables, "flow_log"))
+@pytest.mark.parametrize("folder", ["tables", "larger_tables"])
+def test_segments_are_stable_and_nearly_the_tightest(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    records = brute_force.flow_records(table_rows(data_dir, "flow_log"))
     flows = brute_force.grouped((r["phone"], (r["up"], r["down"])) for r in records)
     points = np.log1p([np.maximum(np.mean(flows[phone], 0), 0) for phone in sorted(flows)])
-    rows = sorted(traffic.phone_usage_clusters(spark, larger_tables).collect())
+    rows = sorted(traffic.phone_usage_clusters(spark, data_dir).collect())
     assert [row.phone for row in rows] == sorted(flows)
     assert np.array([row[1:3] for row in rows]) == pytest.approx(points)
     segments = np.array([row.segment for row in rows])

@@ -49,16 +49,17 @@ def test_scan_matches_a_plain_window(cluster, group_by):
 
 def test_equal_rows_take_consecutive_places(cluster):
     rows = cluster.range(0, 300, 1, 6).select(F.lit("same").alias("line"))
-    assert_same_rows(with_position(rows, ["line"]), [("same", pos) for pos in range(1, 301)])
+    numbered = with_position(rows, ["line"], many_ties=True)
+    assert_same_rows(numbered, [("same", pos) for pos in range(1, 301)])
 
 
 def test_scan_of_nothing(spark):
     assert with_position(spark.range(0), ["id"]).collect() == []
 
 
-def test_sort_spreads_a_run_of_equal_keys(cluster):
+def test_sort_spreads_a_run_of_equal_keys(spark):
     key = F.when(F.col("id") % 2 == 0, 5000).otherwise(F.col("id")).alias("key")
-    ordered = sort_globally(cluster.range(0, 10_000, 1, 16).select(key), "key")
+    ordered = sort_globally(spark.range(0, 10_000, 1, 16).select(key), "key", many_ties=True)
     keys = ordered.toArrow()["key"].to_pylist()
     assert len(keys) == 10_000 and keys == sorted(keys)
     assert largest_share(ordered) < 0.2
