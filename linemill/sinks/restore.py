@@ -28,7 +28,8 @@ def restore_named_lines(lines: DataFrame, folder: str) -> str:
     """
     order = ["file_path", "line_id"]
     sliced = lines.where(F.col("line").isNotNull()).repartitionByRange(*order)
-    path = F.format_string("slice-%07d/%s", F.spark_partition_id(), "file_path")
+    number = F.lpad(F.spark_partition_id().cast("string"), 7, "0")
+    path = F.concat(F.lit("slice-"), number, F.lit("/"), "file_path")
     content = F.concat("line", F.lit("\n")).cast("binary")
     return _write_tree(sliced.sortWithinPartitions(order), folder, path, content, as_text=True)
 

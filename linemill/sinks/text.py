@@ -43,11 +43,14 @@ def write_text(
     line = tab_joined(*columns)
     if order_by:
         rows = sort_globally(rows, *partition, *order_by, many_ties=many_ties)
-        lines = rows.select(*partition, line.alias("_line"))
+    elif divide_by:
+        rows = rows.sortWithinPartitions(divide_by)
     else:
-        lines = rows.select(*partition, computed_once(_line=line))
+        # The generator keeps Spark from numbering in-memory rows before it partitions them.
+        line = computed_once(_line=line)
     (
-        lines.withColumn("_line", _keeping_leading_mark(F.col("_line")))
+        rows.select(*partition, line.alias("_line"))
+        .withColumn("_line", _keeping_leading_mark(F.col("_line")))
         .write.mode("append")
         .options(**filesystem.MARK_SUCCESS)
         .partitionBy(partition)

@@ -16,8 +16,14 @@ from linemill.session import adopt, child_session
 from linemill.sources.tables import NEVER_TOO_OLD
 from linemill.storage import filesystem
 
-# Spark hides most names with a leading underscore by itself; the glob covers the other files.
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_]*"}
+LISTING_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Spark hides most names with a leading underscore by itself; this covers the other files.
+    "pathGlobFilter": "[!_]*",
+    # On a mounted file system, looking for a checksum file fails if the name holds a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",

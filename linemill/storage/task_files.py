@@ -16,6 +16,7 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -86,9 +87,8 @@ def write_files(
     system, base = _open(root)
     system.create_dir(f"{base}.partial")
     partial = f"{base}.partial/{uuid.uuid4().hex}"
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     written = 0
-    for (path, micros), pieces in groupby(rows, key=lambda row: row[:2]):
+    for (path, micros), pieces in groupby(_joined_runs(batches), key=lambda piece: piece[:2]):
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"not a plain relative path: {path!r}")
         with system.open_output_stream(partial, buffer_size=_WRITE_BUFFER_BYTES) as stream:
@@ -102,3 +102,14 @@ def write_files(
         system.move(partial, f"{base}/{path}")
         written += 1
     yield pa.RecordBatch.from_pydict({"file_count": [written]})
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """Join the rows of each path within a batch, so that Python handles files and not lines."""
+    for batch in batches:
+        paths, times, contents = batch.columns
+        cuts = pa.array([0, *pc.run_end_encode(paths).run_ends.to_pylist()], pa.int32())
+        nothing = pa.scalar(b"", contents.type)
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, contents), nothing)
+        columns = paths.take(cuts[:-1]), times.take(cuts[:-1]), joined
+        yield from zip(*(column.to_pylist() for column in columns))

@@ -86,7 +86,7 @@ SMALL_FILES = {
     "top.txt": b"\xef\xbb\xbfone\r\ntwo\rthree\n\nbad\xff \xe4\xb8\nlast",
     "odd/only mark": b"\xef\xbb\xbf",
     "odd/mark and end": b"\xef\xbb\xbf\r\n",
-    "odd/a+b%20c=d é[1].txt": b"x\x0b\x0c\xc2\x85y\r\r\n",
+    "odd/a+b%20c=d é[1] 10:30.txt": b"x\x0b\x0c\xc2\x85y\r\r\n",
     "odd/_a=b": b"hidden",
     "odd/_metadata": b"hidden",
     "odd/.hidden/deep/file": b"hidden",
