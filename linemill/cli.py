@@ -7,6 +7,7 @@ import shlex
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from linemill.functions.routing import PrefixBuckets
@@ -40,13 +41,15 @@ STREAMS = {
 }
 
 
-def _rule(text: str) -> tuple[str, str]:
+def rule(text: str) -> tuple[str, str]:
+    """Parse ``TEXT=ROUTE``; the text may itself hold equals signs."""
     substring, route = text.rsplit("=", 1)
     return substring, route
 
 
-def _buckets(text: str) -> PrefixBuckets:
-    prefixes = {prefix: int(bucket) for prefix, bucket in map(_rule, text.split(","))}
+def prefix_buckets(text: str) -> PrefixBuckets:
+    """Parse ``PREFIX=N,...``."""
+    prefixes = {prefix: int(bucket) for prefix, bucket in map(rule, text.split(","))}
     return PrefixBuckets(prefixes, default=max(prefixes.values()) + 1)
 
 
@@ -58,7 +61,7 @@ _OPTIONS = {
     "group_bytes": {"type": int, "help": "how many bytes of small files one task reads"},
     "bucketed": {**_SWITCH, "help": "write one output per phone prefix bucket"},
     "buckets": {
-        "type": _buckets,
+        "type": prefix_buckets,
         "metavar": "PREFIX=N,...",
         "help": "the bucket of each prefix; other phones go to the next number",
     },
@@ -66,7 +69,7 @@ _OPTIONS = {
     "strict": {**_SWITCH, "help": "fail on a malformed line instead of quarantining it"},
     "min_fields": {"type": int, "help": "how many fields a line needs to be kept"},
     "substring": {"help": "literal text that sends a line to the target output"},
-    "rules": {"type": _rule, "nargs": "+", "metavar": "TEXT=ROUTE", "help": "first match wins"},
+    "rules": {"type": rule, "nargs": "+", "metavar": "TEXT=ROUTE", "help": "first match wins"},
     "lookup": {**_SWITCH, "help": "take the products from --product-file"},
     "product_file": {"help": "the product file of a lookup join"},
     "order_name": {"help": "the name, without extension, of the files that hold orders"},
@@ -85,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     try:
         return 0 if command(build_session(), **arguments) else 1
-    except (OSError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         logger.error("%s", error)
     except Exception:
         logger.exception("the job failed")
@@ -113,7 +116,7 @@ def _run_stream(
 ) -> bool:
     job = STREAMS[stream](spark, store, **options)
     session = job.source_session()
-    lines = watch_lines(session, inbox)
+    lines = watch_lines(session, inbox, raw=job.takes_raw_lines)
     if every is None:
         job.catch_up(lines)
     else:

@@ -39,20 +39,13 @@ def line_fields(separator: str) -> Column:
     return fields("line", separator)
 
 
-def field_count(line: ColumnOrName, separator: str) -> Column:
-    """The size of `fields`, found by counting separators instead of building the array."""
-    line = as_column(line)
-    trimmed = F.rtrim(line, F.lit(separator))
-
-    def count(text: Column) -> Column:
-        removed = F.octet_length(text) - F.octet_length(without(text, separator))
-        return (removed / len(separator.encode())).cast("int") + 1
-
-    return (
-        F.when(~line.endswith(separator), count(line))
-        .when(trimmed == "", 0)
-        .otherwise(count(trimmed))
-    )
+def has_fields(line: ColumnOrName, separator: str, count: int) -> Column:
+    """Whether `fields` would give at least ``count``, found without splitting the line."""
+    if count < 2:
+        return F.array_size(fields(line, separator)) >= count
+    trimmed = F.rtrim(line) if separator == SPACE else F.rtrim(line, F.lit(separator))
+    leading = F.substring_index(trimmed, separator, count - 1)
+    return F.octet_length(leading) < F.octet_length(trimmed)
 
 
 def field(number: int, of: ColumnOrName = "fields") -> Column:

@@ -1,11 +1,9 @@
 """Jobs on whole file trees: taking an inventory, loading lines and compacting small files."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import ceil_div
+from linemill.functions.numbers import ceil_div, floor_div
 from linemill.functions.paths import folder_of, is_hidden
 from linemill.operators.lookup import LookupTable
 from linemill.operators.ordering import with_position
@@ -24,6 +22,7 @@ from linemill.storage.filesystem import refuse_existing
 # A compacted output lists here which input folder each of its subfolders stands for.
 FOLDER_MANIFEST = "_folders"
 
+# A file may open with a mark that is not written, so its first bytes do not count as text.
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -60,22 +59,23 @@ def compact_small_files(
 ) -> None:
     """Rewrite each folder's text files as a few of about ``target_bytes``, in UTF-8 with LF.
 
-    The listing alone decides how many files a folder gets. Each of them is written by a different
-    task, so a folder that holds most of the data is no slower than the rest.
+    The listing alone decides how many pieces a folder is cut into, and its pieces go to different
+    tasks, so a folder that holds most of the data is no slower than the rest. The output of a
+    folder is ``name=NAME``; with more pieces than tasks it continues in ``name=NAME.1`` and so on.
     """
     refuse_existing(spark, output)
     folders = LookupTable(_plan_folders(list_files(spark, source), target_bytes), "folder")
-    most_pieces, text_bytes = folders.table.agg(F.max("pieces"), F.sum("text_bytes")).first()
-    tasks = max(
-        shuffle_partitions(spark), most_pieces or 0, math.ceil((text_bytes or 0) / target_bytes)
-    )
     write_table(folders.table.select("name", "folder", "files_in"), f"{output}/{FOLDER_MANIFEST}")
 
-    lines = read_small_files(spark, source, target_bytes)
+    tasks = shuffle_partitions(spark)
+    lines = read_small_files(spark, source).withColumn("folder", folder_of("file_path"))
     piece = F.pmod(F.xxhash64("file_path", "block_start", "line"), "pieces")
-    task = F.pmod(F.hash("folder") + piece, F.lit(tasks)).cast("int")
-    placed = folders.join(lines.withColumn("folder", folder_of("file_path")), "inner")
-    placed = placed.select("name", "line", task.alias("task")).repartitionById(tasks, "task")
+    placed = folders.join(lines, "inner").select(
+        F.concat_ws(".", "name", F.nullifzero(floor_div(piece, tasks))).alias("name"),
+        F.pmod(F.hash("folder") + piece, F.lit(tasks)).cast("int").alias("task"),
+        "line",
+    )
+    placed = placed.repartitionById(tasks, "task")
     write_text(placed, output, ["line"], divide_by="name", folder_is_ours=True)
 
 
@@ -86,7 +86,7 @@ def summarize_compaction(spark: SparkSession, output: str) -> DataFrame:
         .text(output)
         .groupBy(scanned_path(spark, output), F.col("_metadata.file_size").alias("bytes"))
         .agg(F.count("*").alias("lines"))
-        .groupBy(F.substring_index(folder_of("file_path"), "=", -1).alias("name"))
+        .groupBy(F.regexp_extract("file_path", "name=([^./]*)", 1).alias("name"))
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum("bytes").alias("byte_count"),

@@ -20,17 +20,18 @@ def total_traffic(
     output: str,
     *,
     bucketed: bool = False,
-    buckets: PrefixBuckets = PHONE_BUCKETS,
+    buckets: PrefixBuckets | None = None,
     strict: bool = False,
 ) -> None:
     """Total each phone's traffic and write it in phone order, as one output or one per bucket.
 
-    Lines that do not parse are quarantined, or fail the job in ``strict`` mode.
+    ``bucketed`` chooses the usual phone buckets, and ``buckets`` any others. Lines that do not
+    parse are quarantined, or fail the job in ``strict`` mode.
     """
     refuse_existing(spark, output)
     marked = _read_marked(spark, source, traffic.LOG_PHONE_FIELD)
     with screened(traffic.total_by_phone(marked, REJECTED), output, "traffic", strict) as totals:
-        _write_flows(totals, output, buckets if bucketed else None, order_by=["phone"])
+        _write_flows(totals, output, bucketed, buckets, order_by=["phone"])
 
 
 def sort_traffic(
@@ -40,7 +41,7 @@ def sort_traffic(
     *,
     from_totals: bool = False,
     bucketed: bool = False,
-    buckets: PrefixBuckets = PHONE_BUCKETS,
+    buckets: PrefixBuckets | None = None,
     strict: bool = False,
 ) -> None:
     """Sort traffic records by their total, largest first, as one output or one per bucket.
@@ -51,7 +52,7 @@ def sort_traffic(
     phone_field = traffic.OUTPUT_PHONE_FIELD if from_totals else traffic.LOG_PHONE_FIELD
     with screened(_read_marked(spark, source, phone_field), output, "traffic", strict) as records:
         order = {"order_by": traffic.heaviest_first(), "many_ties": True}
-        _write_flows(records, output, buckets if bucketed else None, **order)
+        _write_flows(records, output, bucketed, buckets, **order)
 
 
 def rank_traffic(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> None:
@@ -68,8 +69,11 @@ def _read_marked(spark: SparkSession, source: str, phone_field: int) -> DataFram
     return mark_rejects(parsed, *FLOW_COLUMNS)
 
 
-def _write_flows(rows: DataFrame, output: str, buckets: PrefixBuckets | None, **layout) -> None:
-    if buckets is not None:
+def _write_flows(
+    rows: DataFrame, output: str, bucketed: bool, buckets: PrefixBuckets | None, **layout
+) -> None:
+    if bucketed or buckets:
+        buckets = buckets or PHONE_BUCKETS
         rows = traffic.with_bucket(rows, buckets)
         layout.update(divide_by="bucket", divisions=buckets.numbers)
     write_text(rows, output, FLOW_COLUMNS, folder_is_ours=True, **layout)

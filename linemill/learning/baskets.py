@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import TAB
@@ -21,7 +21,11 @@ MAX_BULK_BASKETS = 1000
 
 def basket_items(orders: DataFrame) -> DataFrame:
     """The distinct (id, pid) of the order lines that have both."""
-    return orders.where((F.col("id") != "") & (F.col("pid") != "")).select("id", "pid").distinct()
+    return orders.where(_has_both_ids()).select("id", "pid").distinct()
+
+
+def _has_both_ids() -> Column:
+    return (F.col("id") != "") & (F.col("pid") != "")
 
 
 def frequent_product_sets(
@@ -125,12 +129,15 @@ def split_off_recent(order_lines: DataFrame, days: int = 10) -> tuple[DataFrame,
     """Basket items to learn from, and those of the orders with a line in the last ``days``."""
     (newest,) = order_lines.agg(F.unix_micros(F.max("modified_at"))).first()
     start = F.timestamp_micros(F.lit((newest or 0) - days * DAY_SECONDS * 10**6))
-    orders = pin(
-        order_records(order_lines).select("id", "pid", (F.col("modified_at") >= start).alias("new"))
+    items = pin(
+        order_records(order_lines)
+        .groupBy("id", "pid")
+        .agg(F.bool_or(F.col("modified_at") >= start).alias("is_recent"))
     )
-    recent = LookupTable(orders.where("new").select("id").distinct(), "id")
-    items = basket_items(orders)
-    return recent.join(items, "left_anti"), recent.join(items, "left_semi")
+    recent_ids = items.where("is_recent").select("id", "is_recent").distinct()
+    flagged = lookup(items.where(_has_both_ids()).drop("is_recent"), recent_ids, "id")
+    earlier, recent = flagged.where("is_recent IS NULL"), flagged.where("is_recent")
+    return earlier.drop("is_recent"), recent.drop("is_recent")
 
 
 def suggest_products(items: DataFrame, count: int = 5, prior_baskets: float = 15.0) -> DataFrame:

@@ -36,7 +36,7 @@ def access_requests(lines: DataFrame) -> DataFrame:
 
 def is_request() -> Column:
     """Whether `access_requests` would keep ``line``."""
-    return is_complete() & _request_time("line").isNotNull()
+    return _request_time(line_fields(SPACE)).isNotNull() & is_complete()
 
 
 def count_by_hour(requests: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def followed_links(lines: DataFrame, site: str) -> DataFrame:
 @cache
 def _parsing_steps() -> tuple[Column, dict[str, Column]]:
     agent = F.array_join(F.slice("fields", AGENT, F.size("fields")), SPACE)
-    return computed_once(fields="fields", requested_at=_request_time("line")), {
+    return computed_once(fields="fields", requested_at=_request_time("fields")), {
         "client_ip": field(CLIENT),
         "http_method": _unquoted(field(METHOD)),
         "request_target": field(TARGET),
@@ -110,9 +110,8 @@ def _parsing_steps() -> tuple[Column, dict[str, Column]]:
     }
 
 
-def _request_time(line: str) -> Column:
-    through_zone = F.substring_index(line, SPACE, ZONE)
-    return web_log_instant(F.substring_index(through_zone, SPACE, TIME - ZONE - 1))
+def _request_time(fields: ColumnOrName) -> Column:
+    return web_log_instant(F.concat(field(TIME, fields), F.lit(SPACE), field(ZONE, fields)))
 
 
 def _page(target: ColumnOrName) -> Column:

@@ -4,23 +4,21 @@ Cleaning and routing look at one line at a time, so they need no shuffle and wor
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.routing import OTHER_ROUTE, route_by_rules, route_by_substring
-from linemill.functions.text import SPACE, ascii_lower, field_count
+from linemill.functions.text import SPACE, ascii_lower, has_fields, line_fields
 
 # A complete web log line has more than eleven space-separated fields.
 MIN_FIELDS = 12
 DROPPED_ROUTE = "dropped"
 
 
-@cache
 def is_complete(min_fields: int = MIN_FIELDS) -> Column:
     """Whether ``line`` has at least ``min_fields`` fields, whatever they hold."""
-    return field_count("line", SPACE) >= min_fields
+    return has_fields("line", SPACE, min_fields)
 
 
 def clean(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
@@ -32,7 +30,7 @@ def audit_cleaning(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     """Lines and bytes per file and field count, showing what `clean` keeps and silently drops."""
     return (
         _present(lines)
-        .groupBy("file_path", field_count("line", SPACE).alias("field_count"))
+        .groupBy("file_path", F.size(line_fields(SPACE)).alias("field_count"))
         .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count"))
         .withColumn("kept", F.col("field_count") >= min_fields)
     )

@@ -22,6 +22,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(app_name)

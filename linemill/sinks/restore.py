@@ -47,7 +47,7 @@ def _write_tree(rows: DataFrame, folder: str, path: Column, content: Column, as_
     spark = rows.sparkSession
     filesystem.refuse_existing(spark, folder)
     filesystem.make_folder(spark, folder)
-    write = partial(task_files.write_files, filesystem.qualified(spark, folder), as_text)
+    write = partial(task_files.write_files, filesystem.resolved(spark, folder), as_text)
     pieces = rows.select(
         path.alias("path"), F.unix_micros("modified_at").alias("micros"), content.alias("content")
     )

@@ -20,7 +20,7 @@ def list_files(spark: SparkSession, root: str, folders_per_task: int = 100) -> D
     """
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"no such folder: {root}")
-    walk = partial(task_files.walk_folders, filesystem.qualified(spark, root), folders_per_task)
+    walk = partial(task_files.walk_folders, filesystem.resolved(spark, root), folders_per_task)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     found = []
     while True:

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really is, past any mount table, for readers outside the JVM."""
+    filesystem, location = locate(spark, path)
+    return filesystem.resolvePath(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = locate(spark, path)

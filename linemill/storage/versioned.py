@@ -75,6 +75,12 @@ class VersionedTable:
         folders = [version.folder for version in self.history() if version.label == label]
         return self._scan(folders).drop(_VERSION)
 
+    def read_in_step_with(self, other: "VersionedTable") -> DataFrame:
+        """The appended rows, less the newest batch if ``other`` has not committed that yet."""
+        done = other.labels()
+        ahead = [version.folder for version in self.history()[-1:] if version.label not in done]
+        return self._scan([f for f in self.live_folders() if f not in ahead]).drop(_VERSION)
+
     def live_folders(self) -> list[str]:
         """The folders that `read` needs. A retention job may expire Parquet files elsewhere."""
         history = self.history()

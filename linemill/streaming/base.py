@@ -32,6 +32,9 @@ class StreamJob(ABC):
     Started again on the same store, it carries on without losing or repeating input.
     """
 
+    # Whether the job passes lines on, and so should get them without invalid UTF-8 mended.
+    takes_raw_lines = False
+
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = str(store)

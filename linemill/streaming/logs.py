@@ -12,6 +12,8 @@ from linemill.streaming.base import StreamJob, commit_updates
 class LogCleaningStream(StreamJob):
     """Appends the complete lines of a stream of (file_path, line) to a Parquet table."""
 
+    takes_raw_lines = True
+
     def __init__(self, spark: SparkSession, store: str, *, min_fields: int = logs.MIN_FIELDS):
         super().__init__(spark, store)
         self.min_fields = min_fields
@@ -32,6 +34,8 @@ class LogRoutingStream(StreamJob):
     can neither lose nor repeat a line.
     """
 
+    takes_raw_lines = True
+
     def __init__(self, spark: SparkSession, store: str, *, substring: str):
         super().__init__(spark, store)
         self.substring = substring

@@ -72,12 +72,13 @@ class AwaitProductsStream(StreamJob):
 
     def waiting(self) -> DataFrame:
         """The orders whose product has not arrived yet."""
-        return lookup(self.held.read(), self.catalog.read().select("pid"), "pid", "left_anti")
+        held = self.held.read_in_step_with(self.catalog)
+        return lookup(held, self.catalog.read().select("pid"), "pid", "left_anti")
 
     def read(self) -> DataFrame:
         """All orders; those still waiting have a null name and release time."""
-        waiting = self.waiting().drop("modified_at")
-        return self.released.read().unionByName(waiting, allowMissingColumns=True)
+        released = self.released.read_in_step_with(self.catalog)
+        return released.unionByName(self.waiting().drop("modified_at"), allowMissingColumns=True)
 
     def _process(self, records: DataFrame, label: str) -> None:
         if label in self.catalog.labels():
@@ -89,8 +90,7 @@ class AwaitProductsStream(StreamJob):
         woken = lookup(self.held.read(), new_pids, "pid", "left_semi").select(self._ORDER)
         orders = pin(records.where(is_order).select(self._ORDER).union(woken))
 
-        products = known.union(arrived)
-        named = lookup(orders, _releases(orders, products), ["pid", "modified_at"])
+        named = lookup(orders, _releases(orders, known.union(arrived)), ["pid", "modified_at"])
         self.released.append(named.where(F.col("released_at").isNotNull()), label)
         self.held.append(named.where(F.col("released_at").isNull()), label)
 

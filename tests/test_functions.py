@@ -28,8 +28,9 @@ def test_fields_drop_only_trailing_empties(spark, separator):
     lines = all_strings([separator, "a", "é"], 5)
     expected = [brute_force.fields(line, separator) for line in lines]
     assert evaluate(spark, [*lines, None], text.fields("value", separator)) == [*expected, None]
-    counts = evaluate(spark, [*lines, None], text.field_count("value", separator))
-    assert counts == [*map(len, expected), None]
+    enough = F.array(*(text.has_fields("value", separator, count) for count in range(5)))
+    answers = [[len(found) >= count for count in range(5)] for found in expected]
+    assert evaluate(spark, [*lines, None], enough) == [*answers, [None] * 5]
 
 
 def test_an_empty_line_has_one_field_and_a_blank_line_none(spark):

@@ -80,10 +80,12 @@ def test_bucketed_totals(run, output):
     run("flow_totals_job", {"a.log": FLOWS}, "--bucketed", "--strict")
     buckets = [written_lines(output / f"bucket={number}") for number in range(5)]
     assert buckets == [TOTALS[:1], TOTALS[1:2], [], TOTALS[2:3], TOTALS[3:]]
+    assert (output / "bucket=2").is_dir()
 
 
-def test_the_prefix_mapping_is_a_parameter(run, output):
-    run("flow_totals_bucketed_job", {"a.log": FLOWS}, "--buckets", "15=0,139=0")
+@pytest.mark.parametrize("job", ["flow_totals_job", "flow_totals_bucketed_job"])
+def test_the_prefix_mapping_is_a_parameter(run, output, job):
+    run(job, {"a.log": FLOWS}, "--buckets", "15=0,139=0")
     assert [written_lines(output / f"bucket={n}") for n in range(2)] == [TOTALS[2:], TOTALS[:2]]
 
 
@@ -183,9 +185,9 @@ def test_compaction_keeps_every_line_in_its_folder(spark, run, output):
     expected = []
     for folder, members in by_folder.items():
         lines = [line for path in members for line in brute_force.file_lines(files[path])]
-        written = output / f"name={names[folder]}"
-        assert sorted(written_lines(written)) == sorted(lines)
-        size, parts = len(written_bytes(written)), len(list(written.glob("part-*")))
+        written = [part.read_bytes() for part in output.glob(f"name={names[folder]}*/part-*")]
+        assert sorted(b"".join(written).decode().split("\n")[:-1]) == sorted(lines)
+        size, parts = sum(map(len, written)), len(written)
         assert size / 400 <= parts <= 1 + size / 100
         expected.append((folder, len(members), len(lines), size, parts))
     assert_same_rows(summarize_compaction(spark, str(output)), expected)

@@ -22,6 +22,7 @@ from tests.support import (
     settings,
     stop_once,
     write_files,
+    written_bytes,
 )
 
 
@@ -145,6 +146,7 @@ def test_orders_wait_for_their_product_across_a_stop(spark, tmp_path, inbox, mon
     stop_once(monkeypatch, job.catalog, "upsert")
     with pytest.raises(Exception, match="stopped"):
         catch_up(job, inbox, products)
+    assert_same_rows(job.read().select("id", "pname"), [("A", "pen"), ("B", None), ("C", None)])
     catch_up(job, inbox, products)
     assert_same_rows(
         job.read().select("id", "pname", "released_at"),
@@ -164,3 +166,10 @@ def test_the_command_line_catches_up_with_a_folder(spark, tmp_path):
         assert main(["word_count_stream", inbox, f"{tmp_path}/store"]) == 0
     counts = WordCountStream(spark, tmp_path / "store").read()
     assert_same_rows(counts.select("word", "cnt"), [("x", 2), ("y", 1)])
+
+
+def test_the_routing_stream_keeps_lines_byte_for_byte(spark, tmp_path):
+    # The invalid byte is put in on purpose.
+    inbox = write_files(tmp_path / "inbox", {"a": b"x\xff\n"})
+    assert main(["log_routing_stream", inbox, f"{tmp_path}/store", "--substring", "x"]) == 0
+    assert written_bytes(tmp_path / "store/routes/route=target") == b"x\xff\n"
