@@ -1,5 +1,9 @@
 """Helpers for passing and adding columns."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,20 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def cached_expression(build: Callable) -> Callable:
+    """Reuse what a function of plain values builds, for as long as the Spark context lives.
+
+    Assembling a parser's expressions takes hundreds of calls to the JVM.
+    """
+    for_context = lru_cache(lambda _context, *values: build(*values))
+
+    @wraps(build)
+    def cached(*values):
+        return for_context(SparkContext._active_spark_context, *values)
+
+    return cached
+
+
 def computed_once(**columns: ColumnOrName) -> Column:
     """Select these columns so that later filters reuse their values instead of recomputing them.
 

@@ -2,12 +2,11 @@
 
 import re
 import string
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnOrName, as_column
+from linemill.functions.columns import ColumnOrName, as_column, cached_expression
 
 TAB = "\t"
 SPACE = " "
@@ -33,7 +32,7 @@ def fields(line: ColumnOrName, separator: str) -> Column:
     )
 
 
-@cache
+@cached_expression
 def line_fields(separator: str) -> Column:
     """The `fields` of the column ``line``, which nearly every job starts from."""
     return fields("line", separator)

@@ -4,12 +4,10 @@ A complete line is space-separated: client, two unused fields, time, zone, metho
 protocol, status, bytes, referrer, and an agent that may itself hold spaces.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnOrName, computed_once
+from linemill.functions.columns import ColumnOrName, cached_expression, computed_once
 from linemill.functions.numbers import checked_sum, integer_matching
 from linemill.functions.text import SPACE, field, line_fields, without
 from linemill.functions.times import period_number, utc_date, utc_hour, web_log_instant
@@ -96,7 +94,7 @@ def followed_links(lines: DataFrame, site: str) -> DataFrame:
     )
 
 
-@cache
+@cached_expression
 def _parsing_steps() -> tuple[Column, dict[str, Column]]:
     agent = F.array_join(F.slice("fields", AGENT, F.size("fields")), SPACE)
     return computed_once(fields="fields", requested_at=_request_time("fields")), {

@@ -6,12 +6,10 @@ multiplies or loses an order line: the last product line of a pid names it, and
 a product gets a null name.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import computed_once
+from linemill.functions.columns import cached_expression, computed_once
 from linemill.functions.numbers import strict_integer
 from linemill.functions.text import TAB, field, line_fields
 from linemill.operators.lookup import lookup, salted_join
@@ -123,13 +121,13 @@ def _parse(lines: DataFrame, layout: Column) -> DataFrame:
     return lines.withColumn("fields", line_fields(TAB)).select(*lines.columns, layout)
 
 
-@cache
+@cached_expression
 def _order_layout(check_amount: bool) -> Column:
     amount = strict_integer(field(3), "int") if check_amount else field(3)
     return computed_once(id=field(1), pid=field(2), amount=amount, reason=_shape_problem(3))
 
 
-@cache
+@cached_expression
 def _product_layout() -> Column:
     return computed_once(pid=field(1), pname=field(2), reason=_shape_problem(2))
 

@@ -4,12 +4,10 @@ A line is tab-separated: record id, phone, address, domain, bytes up, bytes down
 middle is ragged, so the two numbers are found by counting from the end. Phones are exact text.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import computed_once
+from linemill.functions.columns import cached_expression, computed_once
 from linemill.functions.numbers import checked_add, checked_sum, strict_integer
 from linemill.functions.routing import PHONE_BUCKETS, PrefixBuckets
 from linemill.functions.text import TAB, field, line_fields
@@ -41,7 +39,7 @@ def flow_records(lines: DataFrame, phone_field: int = LOG_PHONE_FIELD) -> DataFr
     return parse_flow_lines(lines, phone_field).where("reason IS NULL").drop("reason")
 
 
-@cache
+@cached_expression
 def flow_sums() -> tuple[Column, ...]:
     """The aggregates ``up_flow``, ``down_flow`` and ``sum_flow``, of records or of subtotals."""
     up, down = checked_sum("up_flow"), checked_sum("down_flow")
@@ -63,9 +61,8 @@ def heaviest_first() -> list[Column]:
     return [F.desc("sum_flow"), F.asc("phone"), F.asc("up_flow")]
 
 
-@cache
+@cached_expression
 def _parsing_steps(phone_field: int) -> tuple[Column, dict[str, Column]]:
-    """Built once, since assembling these expressions takes hundreds of calls to the JVM."""
     extracted = computed_once(
         fields="fields",
         phone=field(phone_field),
