@@ -11,26 +11,26 @@ from linemill.storage import filesystem, task_files
 from linemill.storage.workspace import pin
 
 
-def list_files(spark: SparkSession, root: str, folders_per_task: int = 100) -> DataFrame:
+def list_files(spark: SparkSession, root: str, paths_per_task: int = 2000) -> DataFrame:
     """List (file_path, file_name, byte_count, modified_at) for every file under ``root``.
 
     Hidden and empty files are included, times are cut to whole seconds and no file is opened.
-    A task descends into at most ``folders_per_task`` folders beyond those it was given and hands
-    back the rest, which are shared out again; so one huge subtree is still listed by many tasks.
+    A task examines at most ``paths_per_task`` paths beyond those it was given and hands back the
+    rest, which are shared out again; so even one huge subtree or folder occupies many tasks.
     """
-    if not filesystem.exists(spark, root):
-        raise FileNotFoundError(f"no such folder: {root}")
-    walk = partial(task_files.walk_folders, filesystem.resolved(spark, root), folders_per_task)
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    if not filesystem.is_folder(spark, root):
+        raise NotADirectoryError(f"not a folder: {root}")
+    walk = partial(task_files.walk, filesystem.resolved(spark, root), paths_per_task)
+    paths = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     found = []
     while True:
-        entries = pin(folders.mapInArrow(walk, task_files.ENTRY_COLUMNS))
-        found.append(entries.where(~F.col("is_folder")))
-        folders = entries.where("is_folder").select("file_path")
-        remaining = folders.count()
+        entries = pin(paths.mapInArrow(walk, task_files.ENTRY_COLUMNS))
+        found.append(entries.where("NOT is_pending"))
+        paths = entries.where("is_pending").select("file_path")
+        remaining = paths.count()
         if remaining == 0:
             break
-        folders = folders.repartition(min(remaining, shuffle_partitions(spark)), "file_path")
+        paths = paths.repartition(min(remaining, shuffle_partitions(spark)), "file_path")
     return reduce(DataFrame.unionByName, found).select(
         "file_path",
         base_name("file_path").alias("file_name"),

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of that name exists."""
+    filesystem, location = locate(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds the marker of a complete write."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

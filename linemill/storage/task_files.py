@@ -12,7 +12,7 @@ import uuid
 from codecs import BOM_UTF8
 from collections import deque
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,15 +22,16 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_COLUMNS = "file_path string, is_folder boolean, byte_count bigint, modified_seconds bigint"
-_ENTRY_SCHEMA = pa.schema(
+ENTRY_COLUMNS = "file_path string, is_pending boolean, byte_count bigint, modified_seconds bigint"
+_ENTRY_TYPE = pa.struct(
     {
         "file_path": pa.string(),
-        "is_folder": pa.bool_(),
+        "is_pending": pa.bool_(),
         "byte_count": pa.int64(),
         "modified_seconds": pa.int64(),
     }
 )
+_ENTRIES_PER_BATCH = 10_000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 20
 
@@ -42,36 +43,48 @@ def _open(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
-def _entry_batch(entries: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY_SCHEMA)))
+def walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Examine the given paths under ``root``, and at most ``budget`` of the paths below them.
 
-
-def walk_folders(
-    root: str, extra_folders: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """List the given folders under ``root`` and at most ``extra_folders`` of their subfolders.
-
-    Yields the files found, and the subfolders not visited so that other tasks can share them.
-    A checksum file ``.NAME.crc`` beside a file ``NAME`` belongs to the file system, not the data.
+    Yields the files found, and as pending the paths not examined, for other tasks to share.
     """
     system, base = _open(root)
-    for batch in batches:
-        waiting = deque(batch["file_path"].to_pylist())
-        visits = len(waiting) + extra_folders
-        while waiting and visits:
-            visits -= 1
-            folder = waiting.popleft()
-            found = system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-            checksums = {f".{info.base_name}.crc" for info in found if info.is_file}
-            files = []
-            for info in found:
-                path = posixpath.join(folder, info.base_name)
-                if info.type == fs.FileType.Directory:
-                    waiting.append(path)
-                elif info.is_file and info.base_name not in checksums:
-                    files.append((path, False, info.size, info.mtime_ns // 10**9))
-            yield _entry_batch(files)
-        yield _entry_batch([(folder, True, None, None) for folder in waiting])
+
+    def examine(path: str, info: fs.FileInfo | None = None) -> Iterator[tuple]:
+        nonlocal budget
+        info = info or system.get_file_info(posixpath.join(base, path))
+        if info.is_file and not _is_checksum(system, info.path):
+            yield path, False, info.size, info.mtime_ns // 10**9
+        elif info.type == fs.FileType.Directory:
+            for name, child in _children(system, info.path):
+                budget -= 1
+                if budget >= 0 or (child and child.is_file):
+                    yield from examine(posixpath.join(path, name), child)
+                else:
+                    yield posixpath.join(path, name), True, None, None
+
+    paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+    entries = (entry for path in paths for entry in examine(path))
+    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY_TYPE))
+
+
+def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+    """The names in a folder, with their details where the listing brings those for free."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, None) for entry in entries)
+    else:
+        for info in system.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, info
+
+
+def _is_checksum(system: fs.FileSystem, path: str) -> bool:
+    """A file ``.NAME.crc`` beside a file ``NAME`` belongs to the file system, not to the data."""
+    folder, name = posixpath.split(path)
+    if not (name.startswith(".") and name.endswith(".crc")):
+        return False
+    return system.get_file_info(posixpath.join(folder, name[1 : -len(".crc")])).is_file
 
 
 def write_files(

@@ -80,7 +80,7 @@ def test_inventory_lists_every_file_but_no_checksums(spark, tmp_path):
     for path in files:
         os.utime(tmp_path / path, (0, instant(3).timestamp() + 0.9))
     expected = [(p, p.rpartition("/")[2], len(data), instant(3)) for p, data in files.items()]
-    assert_same_rows(list_files(spark, folder, folders_per_task=1), expected)
+    assert_same_rows(list_files(spark, folder, paths_per_task=3), expected)
 
 
 def test_restored_files_keep_bytes_and_times(spark, tmp_path):
