@@ -20,7 +20,7 @@ from linemill.sources.text import LISTING_OPTIONS, read_lines, scanned_path, wit
 from linemill.storage.filesystem import refuse_existing
 
 # A compacted output lists here which input folder each of its subfolders stands for.
-FOLDER_MANIFEST = "_folders"
+FOLDER_MANIFEST = "_manifest/folders"
 
 # A file may open with a mark that is not written, so its first bytes do not count as text.
 _BYTE_ORDER_MARK_BYTES = 3

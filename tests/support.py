@@ -102,8 +102,8 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result, sql: str, data_dir):
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir):
+    expected = run_sql(sql, data_dir)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert_same_rows(actual, expected.select(actual.column_names))
 

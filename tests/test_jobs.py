@@ -181,7 +181,8 @@ def test_compaction_keeps_every_line_in_its_folder(spark, run, output):
     readable = brute_force.visible([{"file_path": path} for path in files])
     paths = [file["file_path"] for file in readable]
     by_folder = brute_force.grouped((path.rpartition("/")[0], path) for path in paths)
-    names = dict(spark.read.parquet(f"{output}/_folders").select("folder", "name").collect())
+    manifest = spark.read.parquet(f"{output}/_manifest/folders")
+    names = dict(manifest.select("folder", "name").collect())
     expected = []
     for folder, members in by_folder.items():
         lines = [line for path in members for line in brute_force.file_lines(files[path])]

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linemill.plans import (
@@ -100,6 +102,16 @@ PLANS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables, request):
+    """Run the selected plans a few at a time; on tables this small they mostly wait."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    plans = [test.callspec.params["plan"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(lambda run: run(spark, tables).toArrow(), plan) for plan in plans}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("plan", "sql"), PLANS, ids=[plan.__name__ for plan, _ in PLANS])
-def test_plan_matches_sql(spark, tables, plan, sql):
-    assert_matches_sql(plan(spark, tables), sql, tables)
+def test_plan_matches_sql(results, tables, plan, sql):
+    assert_matches_sql(results[plan].result(), sql, tables)
