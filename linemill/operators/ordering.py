@@ -185,6 +185,9 @@ def scan_in_order(
     )
     within = Window.partitionBy("_group", "_slice").orderBy("_index")
     place = F.row_number().over(within) if group_by else F.col("_index") + 1
+    if group_by or not all(isinstance(measure, Position) for measure in measures.values()):
+        # Left to itself, the window would hash several slices into the same task.
+        sliced = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     return sliced.join(F.broadcast(carries), ["_group", "_slice"], "left").select(
         *rows.columns,
         *(m.value(F.col(f"_carry_{n}"), place, within).alias(n) for n, m in measures.items()),

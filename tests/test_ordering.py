@@ -45,6 +45,7 @@ def test_scan_matches_a_plain_window(cluster, group_by):
             expected.append((*row, pos, so_far, sum(values), before, after))
     assert_same_rows(scanned, expected)
     assert "SinglePartition" not in physical_plan(scanned)
+    assert largest_share(scanned) < 0.15
 
 
 def test_equal_rows_take_consecutive_places(cluster):
