@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -38,6 +39,9 @@ JOBS: dict[str, Callable[..., Any]] = {
     "compaction_job": files.compact_small_files,
 }
 
+# How the names in a job's output start: part files, side folders and the divisions.
+_OUTPUT_ENTRY = re.compile(r"part-|[_.]|(bucket|route|name)=")
+
 
 class Outcome(Enum):
     """How one job of a run ended."""
@@ -75,7 +79,6 @@ def run_jobs(
     """
     check_requests(spark, requests)
 
-    @inheritable_thread_target(spark)
     def run(request: JobRequest, suppliers: list[Future]) -> Outcome:
         if filesystem.is_committed(spark, request.output):
             return Outcome.ALREADY_COMMITTED
@@ -85,28 +88,33 @@ def run_jobs(
         return _run_afresh(spark, request)
 
     started: dict[str, Future] = {}
-    with ThreadPoolExecutor(parallel) as pool:
+    pool = ThreadPoolExecutor(parallel)
+    try:
         for request in requests:
             inputs, output = request.paths(spark)
             suppliers = [job for made, job in started.items() if _overlaps_any(made, inputs)]
-            started[output] = pool.submit(run, request, suppliers)
-    return [job.result() for job in started.values()]
+            with_own_properties = inheritable_thread_target(spark)(run)
+            started[output] = pool.submit(with_own_properties, request, suppliers)
+        return [job.result() for job in started.values()]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def check_requests(spark: SparkSession, requests: Sequence[JobRequest]) -> None:
-    """Reject unknown jobs and options, missing inputs and outputs that overlap."""
-    made_earlier = []
+    """Reject unknown jobs and options, missing inputs and outputs that overlap other paths."""
+    read_so_far, made_so_far = [], []
     for request in requests:
         _check_options(request)
         inputs, output = request.paths(spark)
         for path in inputs:
-            if _overlaps_any(path, [output]):
-                raise ValueError(f"{request.job}: the output overlaps the input {path}")
-            if not (_overlaps_any(path, made_earlier) or filesystem.matches_anything(spark, path)):
+            if not (_overlaps_any(path, made_so_far) or filesystem.matches_anything(spark, path)):
                 raise FileNotFoundError(f"{request.job}: no such input: {path}")
-        if _overlaps_any(output, made_earlier):
+        read_so_far += inputs
+        if _overlaps_any(output, read_so_far):
+            raise ValueError(f"{request.job}: {request.output} overlaps the input of a job")
+        if _overlaps_any(output, made_so_far):
             raise ValueError(f"{request.job}: another job also writes to {request.output}")
-        made_earlier.append(output)
+        made_so_far.append(output)
 
 
 def _check_options(request: JobRequest) -> None:
@@ -124,7 +132,7 @@ def _check_options(request: JobRequest) -> None:
 
 def _run_afresh(spark: SparkSession, request: JobRequest) -> Outcome:
     try:
-        if filesystem.exists(spark, request.output):
+        if _is_left_by_a_job(spark, request.output):
             parent, _, name = filesystem.qualified(spark, request.output).rpartition("/")
             kept_as = f"{parent}/_{name}.unfinished-{uuid.uuid4().hex[:8]}"
             logger.warning("%s is unfinished; keeping it as %s", request.output, kept_as)
@@ -136,6 +144,12 @@ def _run_afresh(spark: SparkSession, request: JobRequest) -> Outcome:
     return Outcome.COMMITTED
 
 
+def _is_left_by_a_job(spark: SparkSession, output: str) -> bool:
+    """Anything else at an output's path is someone's data, which the job will refuse to touch."""
+    names = (path.rpartition("/")[2] for path in filesystem.matching(spark, f"{output}/*"))
+    return filesystem.is_folder(spark, output) and all(map(_OUTPUT_ENTRY.match, names))
+
+
 def _overlaps_any(path: str, others: Sequence[str]) -> bool:
     """Whether ``path`` is, holds or lies in one of ``others``."""
     own = PurePosixPath(path)

@@ -1,5 +1,6 @@
 """Iterative algorithms on a table of (src, dst) links. Their state lives in the shared folder."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +17,20 @@ from linemill.storage.workspace import materialize
 STEPS_PER_CHECK = 4
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the nodes it reaches.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each step every node
     merges into the node with the least hash that it can reach within one task's share of the
     edges, which includes its neighbours. The graph shrinks by at least a constant factor per step,
-    so even a long chain takes only a logarithmic number of them.
+    so even a long chain takes only a logarithmic number of them. As it shrinks, fewer tasks take
+    part, each with about ``edges_per_task`` edges or more, which saves the last steps.
     """
     merges = []
     edges = materialize(_simple(links))
-    while not edges.isEmpty():
-        merge = LookupTable(_merge_targets(edges, seed=len(merges)), "node")
+    while edge_count := edges.count():
+        shares = edges.coalesce(math.ceil(edge_count / edges_per_task))
+        merge = LookupTable(_merge_targets(shares, seed=len(merges)), "node")
         merges.append(merge.table)
         for end in ("src", "dst"):
             edges = merge.join(edges.withColumnRenamed(end, "node"))

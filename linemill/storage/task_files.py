@@ -10,7 +10,6 @@ import posixpath
 import sys
 import uuid
 from codecs import BOM_UTF8
-from collections import deque
 from collections.abc import Iterator
 from itertools import groupby, islice
 from urllib.parse import quote

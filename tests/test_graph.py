@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linemill.operators.graph import connected_components, page_rank
+from linemill.operators.local_components import least_in_reach
 from linemill.plans.logs import page_link_rank
 from tests import brute_force
-from tests.support import frame, table_rows
+from tests.support import assert_same_rows, frame, table_rows
 
 LINKS = "src string, dst string"
 
@@ -16,7 +18,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(cluster):
     random.Random(3).shuffle(chain)
     star = [f"s{n}" for n in range(80)]
     links = [*zip(chain, chain[1:]), *((leaf, "s0") for leaf in star), ("", "é"), ("é", "")]
-    labels = connected_components(frame(cluster, links, LINKS)).collect()
+    labels = connected_components(frame(cluster, links, LINKS), edges_per_task=20).collect()
     groups = brute_force.grouped((row.component, row.node) for row in labels)
     assert sorted(map(sorted, groups.values())) == [["", "é"], sorted(chain), sorted(star)]
     assert all(component in nodes for component, nodes in groups.items())
@@ -56,3 +58,19 @@ def test_scores_of_the_followed_links(spark, tables):
             source = referrer.removeprefix("https://shop.example.com")
             links.append((source.partition("?")[0], parts[6].partition("?")[0]))
     assert_solves_the_walk(page_link_rank(spark, tables), links)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_task_finds_the_least_ranked_node_in_reach(seed):
+    pick = random.Random(seed)
+    ranks = {f"n{n}": rank for n, rank in enumerate(pick.sample(range(-500, 500), 300))}
+    edges = [pick.sample(list(ranks), 2) for _ in range(200)]
+    reach = {node: {node} for edge in edges for node in edge}
+    for src, dst in edges:
+        joined = reach[src] | reach[dst]
+        reach.update(dict.fromkeys(joined, joined))
+    rows = [{"src": a, "dst": b, "src_rank": ranks[a], "dst_rank": ranks[b]} for a, b in edges]
+    (found,) = least_in_reach(iter(pa.Table.from_pylist(rows).to_batches(max_chunksize=64)))
+    least = {node: min(nodes, key=ranks.get) for node, nodes in reach.items()}
+    expected = [(node, ranks[other], other) for node, other in least.items()]
+    assert_same_rows(pa.Table.from_batches([found]), expected)

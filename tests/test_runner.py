@@ -25,6 +25,14 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, tmp_path):
     assert written_lines(kept) == ["left by a stop"]
 
 
+def test_a_folder_of_other_data_is_not_taken_for_an_unfinished_output(spark, tmp_path):
+    write_files(tmp_path, {"in/a": ["x"], "out/notes.txt": ["keep"]})
+    before = snapshot(tmp_path)
+    request = JobRequest("word_count_job", f"{tmp_path}/in", f"{tmp_path}/out")
+    assert run_jobs(spark, [request]) == [Outcome.FAILED]
+    assert snapshot(tmp_path) == before
+
+
 @pytest.mark.parametrize(
     ("job", "source", "output", "options", "message"),
     [
@@ -36,6 +44,7 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, tmp_path):
         ("order_join_lookup_job", "in", "second", {"product_file": "/missing"}, "no such input"),
         ("word_count_job", "in", "first/inner", {}, "also writes"),
         ("word_count_job", "in/a", "in", {}, "overlaps the input"),
+        ("word_count_job", "first", "in", {}, "overlaps the input"),
     ],
 )
 def test_a_bad_list_is_rejected_before_anything_is_written(

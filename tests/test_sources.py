@@ -1,13 +1,16 @@
 import gzip
 import os
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from linemill.sinks.restore import restore_files, restore_lines, restore_named_lines
 from linemill.sources import small_files, text
 from linemill.sources.inventory import list_files
 from linemill.sources.replay import landing_batches
 from linemill.sources.tables import TABLE_COLUMNS
+from linemill.storage import task_files
 from tests import brute_force
 from tests.odd_rows import SMALL_FILES
 from tests.support import (
@@ -117,3 +120,16 @@ def test_batches_follow_landing_times_however_uneven(spark):
     rows = line_rows("a" * 50, day=1) + line_rows("b", day=2) + line_rows("c", day=9)
     batches = landing_batches(line_table(spark, rows)).values()
     assert ["".join(row.line for row in batch.collect()) for batch in batches] == ["a" * 50, *"bc"]
+
+
+def test_a_walk_on_a_file_system_that_is_not_mounted(tmp_path, monkeypatch):
+    write_files(tmp_path, {"root/a": b"1", "root/.a.crc": b"22", "root/sub/b": b"333"})
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(task_files, "_open", lambda _: (remote, "root"))
+
+    def walked(path):
+        batches = task_files.walk("remote:/root", 0, iter([pa.record_batch({"file_path": [path]})]))
+        return pa.Table.from_batches(batches).drop_columns("modified_seconds")
+
+    assert_same_rows(walked(""), [("a", False, 1), ("sub", True, None)])
+    assert_same_rows(walked("sub"), [("sub/b", False, 3)])
