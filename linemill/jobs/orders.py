@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import orders as layouts
-from linemill.operators.orders import NAMED_ORDER_COLUMNS, ORDER_FLAG
+from linemill.operators.orders import (
+    NAMED_ORDER_COLUMNS,
+    ORDER_FLAG,
+    name_orders,
+    order_records,
+    parse_order_lines,
+    parse_product_lines,
+    product_records,
+    union_records,
+)
 from linemill.sinks.quarantine import mark_rejects, screened
 from linemill.sinks.text import write_text
 from linemill.sources.text import read_lines, read_tagged_lines, with_line_order
@@ -37,15 +45,15 @@ def join_orders(
         order_lines, product_lines = read_lines(spark, source), read_lines(spark, product_file)
     else:
         order_lines, product_lines = _read_mixed_folder(spark, source, order_name)
-    parsed_orders = layouts.parse_order_lines(order_lines, check_amount=not lookup)
-    parsed_products = layouts.parse_product_lines(with_line_order(product_lines))
+    parsed_orders = parse_order_lines(order_lines, check_amount=not lookup)
+    parsed_products = parse_product_lines(with_line_order(product_lines))
     marked_orders = mark_rejects(parsed_orders, "id", "pid", "amount")
     marked_products = mark_rejects(parsed_products, "file_path", "line_id", "pid", "pname")
     with (
         screened(marked_orders, output, "orders", strict) as orders,
         screened(marked_products, output, "products", strict) as products,
     ):
-        named = layouts.name_orders(orders, products)
+        named = name_orders(orders, products)
         order = {} if lookup else {"order_by": ["pid"], "many_ties": True}
         write_text(named, output, NAMED_ORDER_COLUMNS, folder_is_ours=True, **order)
     return named.select(NAMED_ORDER_COLUMNS)
@@ -60,9 +68,7 @@ def check_join_mode(lookup: bool, product_file: str | None) -> None:
 def read_order_folder(spark: SparkSession, source: str, order_name: str = "order") -> DataFrame:
     """Read a folder of order and product files as one table, with each record's file and flag."""
     order_lines, product_lines = _read_mixed_folder(spark, source, order_name)
-    return layouts.union_records(
-        layouts.order_records(order_lines), layouts.product_records(product_lines), "file_name"
-    )
+    return union_records(order_records(order_lines), product_records(product_lines), "file_name")
 
 
 def _read_mixed_folder(

@@ -1,7 +1,8 @@
 """Folders of text files as tables of lines.
 
 A path may be a file, a folder, which is read at all depths, or a glob. ``file_path`` is relative
-to the folder. Files and folders whose name starts with an underscore or a dot are hidden.
+to the folder. Files and folders whose name starts with an underscore or a dot are hidden, except
+for folders that Spark takes for its own, such as ``_key=value``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

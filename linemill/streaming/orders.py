@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from linemill.incremental import loads
 from linemill.incremental.catalog import CATALOG_SCHEMA
-from linemill.operators import orders as layouts
 from linemill.operators.lookup import LookupTable, lookup
+from linemill.operators.orders import (
+    NAMED_ORDER_COLUMNS,
+    ORDER_FLAG,
+    current_names,
+    names_as_of,
+    order_records,
+    parse_order_lines,
+    product_line,
+    product_records,
+    union_records,
+)
 from linemill.storage.versioned import KeyedTable, VersionedTable
 from linemill.storage.workspace import pin
 from linemill.streaming.base import StreamJob, batch_label, process_batches
@@ -17,16 +27,16 @@ class OrderLookupStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, product_lines: DataFrame):
         super().__init__(spark, store)
-        names = layouts.current_names(layouts.product_records(product_lines))
+        names = current_names(product_records(product_lines))
         self.names = LookupTable(names, "pid")
         columns = f"line_id bigint, id string, pname string, amount int, {loads.REJECT_SCHEMA}"
         self.orders = VersionedTable(spark, f"{store}/orders", columns, ["kind"])
 
     def writers(self, lines: DataFrame):
-        return {"orders": layouts.parse_order_lines(lines).writeStream.foreachBatch(self._process)}
+        return {"orders": parse_order_lines(lines).writeStream.foreachBatch(self._process)}
 
     def read(self) -> DataFrame:
-        return loads.records_of(self.orders).select("line_id", *layouts.NAMED_ORDER_COLUMNS)
+        return loads.records_of(self.orders).select("line_id", *NAMED_ORDER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The order lines that were skipped, with the reason."""
@@ -61,9 +71,9 @@ class AwaitProductsStream(StreamJob):
         self.catalog = KeyedTable(spark, f"{store}/catalog", product, ["pid"])
 
     def writers(self, order_lines: DataFrame, product_lines: DataFrame):
-        records = layouts.union_records(
-            layouts.order_records(order_lines),
-            layouts.product_records(product_lines),
+        records = union_records(
+            order_records(order_lines),
+            product_records(product_lines),
             "file_path",
             "line_id",
             "modified_at",
@@ -83,7 +93,7 @@ class AwaitProductsStream(StreamJob):
     def _process(self, records: DataFrame, label: str) -> None:
         if label in self.catalog.labels():
             return
-        is_order = F.col("flag") == layouts.ORDER_FLAG
+        is_order = F.col("flag") == ORDER_FLAG
         arrived = records.where(~is_order).select(self._PRODUCT)
         known = self.catalog.read().select(self._PRODUCT)
         new_pids = arrived.select("pid").distinct().join(known, "pid", "left_anti")
@@ -96,14 +106,14 @@ class AwaitProductsStream(StreamJob):
 
         touched = known.join(arrived.select("pid").distinct(), "pid", "left_semi").union(arrived)
         winners = touched.groupBy("pid").agg(
-            F.min("modified_at").alias("modified_at"), F.max(layouts.product_line()).alias("last")
+            F.min("modified_at").alias("modified_at"), F.max(product_line()).alias("last")
         )
         self.catalog.upsert(winners.select("pid", "modified_at", "last.*"), label)
 
 
 def _releases(orders: DataFrame, products: DataFrame) -> DataFrame:
     """When, and with which name, the orders of each pid and landing time are released."""
-    names = layouts.names_as_of(orders, products)
+    names = names_as_of(orders, products)
     return names.where(F.col("first_landed_at").isNotNull()).select(
         "pid",
         "modified_at",
