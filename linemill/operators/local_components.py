@@ -31,14 +31,17 @@ def least_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ranks[codes] = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
         by_rank = np.argsort(ranks)
         nodes = encoded.dictionary.take(by_rank)
-        roots = _roots(*np.split(np.argsort(by_rank)[codes], 2), len(nodes))
+        roots = least_linked(*np.split(np.argsort(by_rank)[codes], 2), len(nodes))
         yield pa.record_batch(
             {"node": nodes, "rank": ranks[by_rank][roots], "least": nodes.take(roots)}
         )
 
 
-def _roots(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
-    """Vectorised union-find: hang each root under its least neighbour, then shorten the paths."""
+def least_linked(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least node that the edges connect it to.
+
+    This is vectorised union-find: hang each root under its least neighbour, then shorten the paths.
+    """
     parent = np.arange(count)
     while (src != dst).any():
         np.minimum.at(parent, np.maximum(src, dst), np.minimum(src, dst))

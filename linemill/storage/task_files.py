@@ -35,7 +35,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 20
 
 
-def _open(qualified_path: str) -> tuple[fs.FileSystem, str]:
+def open_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path that has a scheme, and the path within it."""
     scheme, _, rest = qualified_path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -47,7 +48,7 @@ def walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
     Yields the files found, and as pending the paths not examined, for other tasks to share.
     """
-    system, base = _open(root)
+    system, base = open_system(root)
 
     def examine(path: str, info: fs.FileInfo | None = None) -> Iterator[tuple]:
         nonlocal budget
@@ -96,7 +97,7 @@ def write_files(
     system lets the modification time be set. With ``as_text`` the rows are lines, and a first
     line that starts with U+FEFF gets a byte order mark in front for readers to drop.
     """
-    system, base = _open(root)
+    system, base = open_system(root)
     system.create_dir(f"{base}.partial")
     partial = f"{base}.partial/{uuid.uuid4().hex}"
     written = 0

@@ -125,7 +125,7 @@ def test_batches_follow_landing_times_however_uneven(spark):
 def test_a_walk_on_a_file_system_that_is_not_mounted(tmp_path, monkeypatch):
     write_files(tmp_path, {"root/a": b"1", "root/.a.crc": b"22", "root/sub/b": b"333"})
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(task_files, "_open", lambda _: (remote, "root"))
+    monkeypatch.setattr(task_files, "open_system", lambda _: (remote, "root"))
 
     def walked(path):
         batches = task_files.walk("remote:/root", 0, iter([pa.record_batch({"file_path": [path]})]))
