@@ -38,19 +38,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, ends - starts, np.searchsorted(starts, offsets))
 
 
+def eight_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight of the ``sizes`` bytes from each start, as a little-endian integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return from_each_byte[np.minimum(starts, len(data))] & _BYTE_MASKS.take(sizes, mode="clip")
+
+
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
     """A hash of all the bytes of each word, taken eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    heads = eight_from[words.starts] & _BYTE_MASKS[np.minimum(words.sizes, 8)]
+    heads = eight_bytes(data, words.starts, words.sizes)
     hashes = mix(heads) + words.sizes.astype(np.uint64) * GOLDEN
-
     long = np.flatnonzero(words.sizes > 8)
     parts = (words.sizes[long] - 1) // 8
     word, skipped = np.repeat(long, parts), 8 * ranges(1, parts)
-    masks = _BYTE_MASKS[np.minimum(words.sizes[word] - skipped, 8)]
-    tails = mix(eight_from[words.starts[word] + skipped] & masks) + skipped.astype(np.uint64)
-    hashes[long] += sums(mix(tails), offsets_of(parts), np.uint64)
+    tails = eight_bytes(data, words.starts[word] + skipped, words.sizes[word] - skipped)
+    hashes[long] += sums(mix(mix(tails) + skipped.astype(np.uint64)), offsets_of(parts), np.uint64)
     return mix(hashes)
 
 
