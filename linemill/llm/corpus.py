@@ -1,5 +1,7 @@
 """What the corpus operators share: the columns they read and the tables they write on the way."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def keyed_rows(documents: DataFrame, *more: str) -> DataFrame:
     return documents.select(row_key(*more), F.struct("*").alias("document"))
 
 
+def with_type_of(rows: DataFrame, name: str, more_columns: str) -> str:
+    """The schema of a task's output: one column of its input, then the given ones."""
+    return f"{name} {rows.schema[name].dataType.simpleString()}, {more_columns}"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Use a value many times in an expression, even inside a loop, and compute it only once."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
 def write_down(rows: DataFrame) -> DataFrame:
     """Write a step's rows to the shared folder, and free its shuffle files at once.
 

@@ -6,7 +6,15 @@ Each takes ``(spark, data_dir)``. Where an operator's output is bulky, its plan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.llm.decontamination import find_leaks
+from linemill.llm.language import identify_languages, learn_languages
+from linemill.llm.licenses import scan_licenses
+from linemill.llm.minhash import Similarity
+from linemill.llm.near_duplicates import find_near_duplicates
+from linemill.llm.notices import common_notices
 from linemill.llm.packing import cut_into_pieces, pack_pieces
+from linemill.llm.pseudonyms import report_pseudonyms, session_secret
+from linemill.llm.quality import assess_quality
 from linemill.llm.sharding import assign_shards, with_loads
 from linemill.llm.token_counts import count_tokens
 from linemill.llm.token_files import read_token_files, write_token_files
@@ -16,6 +24,7 @@ from linemill.storage.workspace import new_path
 SEQUENCE_END_ID = 2
 TOKEN_FILE_END_ID = 0
 SHARDS = 16
+HELD_OUT_QUARTER = 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +32,46 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's evaluation items, each an ``item_id`` and a ``text``."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its boilerplate lines within its source, and whether it stays."""
+    return assess_quality(read_documents(spark, data_dir))
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked where 80% of word pairs are shared."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=2))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the passage and its edit distance."""
+    return find_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that cite or grant one of the common licenses."""
+    return scan_licenses(read_documents(spark, data_dir), common_notices(spark))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the session's secret."""
+    return report_pseudonyms(read_documents(spark, data_dir), session_secret(spark))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned from all but a ``held_out`` quarter."""
+    documents = read_documents(spark, data_dir)
+    # A row without an id belongs to no quarter, so nothing is learned from it.
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT_QUARTER
+    predictions = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return predictions.select("doc_id", flag, "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1,024 tokens."""
     pieces = cut_into_pieces(read_documents(spark, data_dir), Vocabulary(spark), SEQUENCE_END_ID)

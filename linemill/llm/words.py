@@ -3,11 +3,17 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from linemill.llm.arrays import GOLDEN, mix, offsets_of, ranges, sums
+from linemill.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges, sums
 
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# The punctuation of Latin-1, the general block and the CJK block in UTF-8: first byte, second
+# bytes and size.
+_WIDE_PUNCTUATION = (0xC2, range(0x80, 0xC0), 2), (0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3)
+
 
 class Words(NamedTuple):
     """Where each word starts, its size in bytes, and the offsets of each text's words."""
@@ -57,6 +63,21 @@ def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
     return mix(hashes)
 
 
+def normalised_words(texts: pa.Array, digits_alike: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and offsets of each text's words in lower case, with punctuation as spacing."""
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    table = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+    if digits_alike:
+        table[48:58] = 48
+    data = table.take(data)
+    leads = np.flatnonzero(data >= 0xC2)
+    for lead, second_bytes, size in _WIDE_PUNCTUATION:
+        marks = leads[(data[leads] == lead) & np.isin(data[leads + 1], second_bytes)]
+        data[marks[:, None] + np.arange(size)] = 32
+    words = find_words(data, offsets)
+    return hash_words(data, words), words.offsets
+
+
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each word on; the last few windows are incomplete."""
     windows = hashes.copy()
