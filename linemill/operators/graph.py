@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import ceil_div
-from linemill.operators.local_components import least_in_reach
+from linemill.operators.local_components import EDGES_PER_CHUNK, least_in_reach
 from linemill.operators.lookup import LookupTable, lookup
 from linemill.session import shuffle_partitions
 from linemill.storage.workspace import materialize
@@ -30,7 +30,12 @@ def connected_components(links: DataFrame, edges_per_task: int = 100_000) -> Dat
     edges = materialize(_simple(links))
     while edge_count := edges.count():
         shares = edges.coalesce(math.ceil(edge_count / edges_per_task))
-        merge = LookupTable(_merge_targets(shares, seed=len(merges)), "node")
+        targets = _merge_targets(shares, seed=len(merges))
+        if edge_count <= min(edges_per_task, EDGES_PER_CHUNK):
+            # One share held all remaining edges, so none is left between the merged nodes.
+            merges.append(materialize(targets))
+            break
+        merge = LookupTable(targets, "node")
         merges.append(merge.table)
         for end in ("src", "dst"):
             edges = merge.join(edges.withColumnRenamed(end, "node"))

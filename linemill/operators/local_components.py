@@ -5,7 +5,6 @@ This module imports nothing from the package and is sent to the workers by value
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With Arrow's default batch size, a task holds at most a million edges at a time.
-BATCHES_PER_CHUNK = 100
+# A task holds about this many edges at a time.
+EDGES_PER_CHUNK = 1_000_000
 
 
 def least_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,8 +21,7 @@ def least_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     Takes (src, dst, src_rank, dst_rank) and yields (node, rank, least).
     """
-    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _chunks(batches):
         ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
         encoded = ends.combine_chunks().dictionary_encode()
         codes = encoded.indices.to_numpy()
@@ -37,6 +35,17 @@ def least_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        if (size := size + len(batch)) >= EDGES_PER_CHUNK:
+            yield pa.Table.from_batches(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
 def least_linked(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` numbered nodes, the least node that the edges connect it to.
 
