@@ -1,8 +1,9 @@
 """What the corpus operators share: the columns they read and the tables they write on the way."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.columns import ColumnOrName, as_column
@@ -40,15 +41,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def write_down(rows: DataFrame) -> DataFrame:
-    """Write a step's rows to the shared folder, and free its shuffle files at once.
+    """Write a step's rows to a table in the shared folder, which no lost executor can take away."""
+    with freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free each query's shuffle files as soon as it ends.
 
     Spark would keep them until it happens to collect garbage, so that a job of many steps would
     need disk space for all of its shuffles rather than for its largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -13,7 +13,6 @@ from linemill.llm.arrays import text_batches
 from linemill.llm.corpus import keyed_rows, plain_text, row_key, with_type_of, write_down
 from linemill.llm.edit_search import EditSearch, find_items, index_items
 from linemill.llm.words import normalised_words
-from linemill.operators.lookup import lookup
 
 # A block of items has about this many bytes, with each item counted so much larger for its hashes.
 # The index of a block, which is broadcast, then takes some 50 MB.
@@ -48,7 +47,8 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing; a clean row stays even if it shares an id."""
     leaking = _leaks(documents, benchmark, search, BLOCK_BYTES).select("row_key").distinct()
-    return lookup(keyed_rows(documents), leaking, "row_key", "left_anti").select("document.*")
+    clean = keyed_rows(documents).join(write_down(leaking), "row_key", "left_anti")
+    return clean.select("document.*")
 
 
 def _leaks(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import BATCH_BYTES, balanced_runs, offsets_of, owners
-from linemill.llm.corpus import write_down
+from linemill.llm.corpus import freeing_shuffle_files, write_down
 from linemill.operators.graph import connected_components
 from linemill.operators.local_components import least_linked
 
@@ -120,8 +120,9 @@ def _components(seats: DataFrame, payloads: DataFrame, test: PairTest) -> DataFr
         .agg(F.collect_list(member).alias("members"), F.sum("bytes").alias("bytes"))
         .drop("tile")
     )
-    links = write_down(tiles.mapInArrow(partial(_link_tiles, test), "src bigint, dst bigint"))
-    return write_down(connected_components(links))
+    links = tiles.mapInArrow(partial(_link_tiles, test), "src bigint, dst bigint")
+    with freeing_shuffle_files(links.sparkSession):
+        return write_down(connected_components(links))
 
 
 def _link_tiles(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -123,7 +123,7 @@ def _confirmed_components(
 ) -> DataFrame:
     wanted = write_down(candidates.select("row_key", "component", "node", "sketch"))
     members = write_down(
-        lookup(texts, wanted, "row_key", "inner")
+        texts.join(wanted, "row_key")
         .dropDuplicates(["row_key"])
         .select(
             F.col("component").alias("group"),

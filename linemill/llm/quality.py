@@ -72,7 +72,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     cut = let(F.split(text, "\n"), lambda lines: _without(lines, F.col("removed_lines")))
     cleaned = F.col("document").withField("text", F.when(is_unchanged, text).otherwise(cut))
     return (
-        lookup(keyed_rows(documents, rules.host), write_down(changes), "row_key")
+        keyed_rows(documents, rules.host)
+        .join(write_down(changes), "row_key", "left")
         .where(is_unchanged | F.col("kept"))
         .select(cleaned.alias("document"))
         .select("document.*")

@@ -53,7 +53,7 @@ def write_token_files(
     spark = documents.sparkSession
     filesystem.refuse_existing(spark, folder)
     filesystem.make_folder(spark, f"{folder}/tokens")
-    root = filesystem.resolved(spark, folder)
+    root = filesystem.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_system(root)
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are little-endian unsigned 32-bit integers, the end id included.
     """
-    root = filesystem.resolved(spark, folder)
+    root = filesystem.qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_system(root)
