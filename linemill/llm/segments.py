@@ -15,6 +15,9 @@ _ASCII_LETTERS = [*range(65, 91), *range(97, 123)]
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 
+# Where a cut is safe, given a pair of bytes.
+_BEFORE_PAIR, _WITHIN_PAIR = 1, 2
+
 # A cache key is three 64-bit words: up to 23 bytes of text, then their number.
 _KEY_BYTES = 23
 
@@ -23,25 +26,27 @@ class ByteLevelBoundaries:
     """Where a byte-level BPE tokenizer with the standard split pattern always starts a token.
 
     No match of that pattern runs on from a letter into a mark or digit, and the last white space
-    character before a visible one always starts a match. Cuts that could touch a special string
-    are left out, since those strings are found before the pattern applies.
+    character before a visible one always starts a match, which only a space goes on with. Cuts
+    that could touch a special string are left out, since those strings are looked for first.
     """
 
     def __init__(self, special_strings: list[bytes]):
         visible = {*range(33, 127), *range(0xC2, 0xF5)} - _WIDE_SPACE_LEADS
         marks = {*range(33, 127)} - {*_ASCII_LETTERS}
-        is_safe = np.zeros((256, 256), np.uint8)
-        is_safe[np.ix_(_ASCII_SPACES, [*visible - {special[0] for special in special_strings}])] = 1
-        is_safe[np.ix_(_ASCII_LETTERS, [*marks - {*b"".join(special_strings)}])] = 2
-        # For each pair of bytes: 1 if a cut before it is safe, 2 if one in its middle is.
-        self._pair_kinds = is_safe.ravel()
+        visible -= {special[0] for special in special_strings}
+        marks -= {*b"".join(special_strings)}
+        cuts = np.zeros((256, 256), np.uint8)
+        cuts[np.ix_(_ASCII_SPACES, [*visible])] = _BEFORE_PAIR | _WITHIN_PAIR
+        cuts[ord(" "), [*visible]] = _BEFORE_PAIR
+        cuts[np.ix_(_ASCII_LETTERS, [*marks])] = _WITHIN_PAIR
+        self._cuts_by_pair = cuts.ravel()
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The safe places in the bytes of some texts, their ends included, in ascending order."""
-        kinds = self._pair_kinds.take((data[:-1].astype(np.uint16) << 8) | data[1:])
+        kinds = self._cuts_by_pair.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         safe = np.zeros(len(data) + 1, bool)
-        safe[:-2] = kinds == 1
-        safe[1:-1] |= kinds == 2
+        safe[:-2] = kinds & _BEFORE_PAIR
+        safe[1:-1] |= kinds >= _WITHIN_PAIR
         safe[offsets] = True
         return np.flatnonzero(safe)
 
@@ -63,11 +68,11 @@ class SegmentCache:
         self,
         data: np.ndarray,
         cuts: np.ndarray,
-        encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+        encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where and how many those of each segment are, until the next call.
 
-        ``encode`` gives the ids and offsets of the distinct segments that are not cached.
+        ``encode`` gives the same for the distinct segments that are not cached.
         """
         if self._used >= self._pool_size:
             self._slots[:] = self._used = 0
@@ -89,10 +94,10 @@ class SegmentCache:
         spans = spans.view(np.int64)
         return self._pool, spans >> 32, spans & 0xFFFFFFFF
 
-    def _store(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _store(self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         if self._used + len(ids) > len(self._pool):
             self._pool = np.concatenate([self._pool[: self._used], ids])
         self._pool[self._used : self._used + len(ids)] = ids
-        starts = self._used + offsets[:-1]
+        starts = self._used + starts
         self._used += len(ids)
-        return (starts << 32 | np.diff(offsets)).view(np.uint64)
+        return (starts << 32 | counts).view(np.uint64)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from linemill.llm.arrays import balanced_runs, binary_array, flat_bytes, offsets_of, ranges
@@ -18,6 +19,13 @@ ENCODING_BATCH_BYTES = 1 << 19
 # The tokenizers library is fastest on lists of about this many segments.
 _SEGMENTS_PER_INPUT = 1024
 
+# A segment like this is one match of the split pattern, so it can go straight to the BPE model.
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ž]+\z"
+
+# Byte-level vocabularies spell a printable byte as itself, and the others in turn from U+0100.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
+_SPELLING = np.where(_IS_PRINTABLE, range(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
 IdsAndOffsets = tuple[np.ndarray, np.ndarray]
 
 
@@ -88,8 +96,11 @@ class SegmentEncoder(Encoder):
     The ids are exactly those that the tokenizer gives for the whole text.
     """
 
-    def __init__(self, encode_batch, boundaries: ByteLevelBoundaries, token_bytes: np.ndarray):
+    def __init__(
+        self, encode_batch, model, boundaries: ByteLevelBoundaries, token_bytes: np.ndarray
+    ):
         super().__init__(encode_batch)
+        self._model = model
         self._boundaries = boundaries
         self._token_bytes = token_bytes
         self._cache = SegmentCache()
@@ -111,12 +122,26 @@ class SegmentEncoder(Encoder):
             batch = data[cuts[first] : cuts[end]], cuts[first : end + 1] - cuts[first]
             yield self._cache.look_up(*batch, self._encode_segments)
 
-    def _encode_segments(self, segments: pa.Array) -> IdsAndOffsets:
-        texts = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        steps = range(0, len(texts), _SEGMENTS_PER_INPUT)
-        ids, _ = self._flat_ids([texts[step : step + _SEGMENTS_PER_INPUT] for step in steps])
+    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        texts = segments.cast(pa.string())
+        is_word = pc.match_substring_regex(texts, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        others = texts.filter(~is_word).to_pylist()
+        steps = range(0, len(others), _SEGMENTS_PER_INPUT)
+        other_ids, _ = self._flat_ids([others[step : step + _SEGMENTS_PER_INPUT] for step in steps])
+        ids = np.concatenate([other_ids, self._word_ids(texts.filter(is_word))])
+
         # Byte-level tokens spell out the text, so their sizes tell where each segment's ids end.
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(segments)[1])
+        order = np.argsort(is_word, kind="stable")
+        ends = offsets_of(np.diff(flat_bytes(segments)[1])[order])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), ends)
+        place = np.argsort(order)
+        return ids, offsets[place], np.diff(offsets)[place]
+
+    def _word_ids(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        spelled = np.insert(_SPELLING[data], offsets, ord(" ")).tobytes().decode("utf-16-le")
+        tokens = map(self._model.tokenize, spelled.split())
+        return np.array([token.id for word in tokens for token in word], TOKEN_ID)
 
 
 def _load_json(content: bytes) -> Encoder:
@@ -141,7 +166,8 @@ def _load_json(content: bytes) -> Encoder:
     spellings |= specials
     token_bytes = np.zeros(max(spellings) + 1, TOKEN_ID)
     token_bytes[list(spellings)] = [len(spelling) for spelling in spellings.values()]
-    return SegmentEncoder(encode_batch, ByteLevelBoundaries(list(specials.values())), token_bytes)
+    boundaries = ByteLevelBoundaries(list(specials.values()))
+    return SegmentEncoder(encode_batch, tokenizer.model, boundaries, token_bytes)
 
 
 def _has_safe_boundaries(settings: dict) -> bool:
