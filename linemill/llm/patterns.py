@@ -16,6 +16,9 @@ Pattern = tuple[tuple[int, int], ...]
 _LEAST_GAIN = 0.05
 _LEAST_NOVELTY = 1e-9
 
+# Repeats are rounded down from this much below, which leaves best fit a mix that it packs well.
+_ROUNDING_MARGIN = 0.25
+
 
 def plan_patterns(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     """Patterns and their repeat counts that hold every piece exactly once.
@@ -31,7 +34,8 @@ def plan_patterns(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     for index in np.argsort(-repeats, kind="stable"):
         lengths = patterns[chosen[index]].tolist()
         pattern = tuple((n, lengths.count(n)) for n in sorted(set(lengths) - {0}, reverse=True))
-        count = min(round(repeats[index]), *(left[n] // pieces for n, pieces in pattern))
+        rounded = max(int(repeats[index] - _ROUNDING_MARGIN), 0)
+        count = min(rounded, *(left[n] // pieces for n, pieces in pattern))
         for length, pieces in pattern:
             left[length] -= count * pieces
         if count:
