@@ -5,6 +5,8 @@ result is written as Parquet to the cluster's shared folder and read back for th
 ``spark.linemill.pseudonyms.secret`` before running this on real personal data.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from linemill.llm.plans import SEQUENCE_END_ID, read_benchmark, read_documents
 from linemill.llm.pseudonyms import pseudonymise, session_secret
 from linemill.llm.quality import apply_quality_rules
 from linemill.llm.tokenization import Vocabulary
+from linemill.session import build_session
+from linemill.sinks.tables import write_table
+from linemill.storage.filesystem import refuse_existing
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,12 +60,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; an empty table gives no pieces."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents; an empty table gives no pieces.
+
+    The last stage is written to ``output``, if that is given, rather than to the shared folder.
+    """
+    *filters, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = write_down(stage(spark, docs, sf_dir))
-    return docs
+    result = last(spark, docs, sf_dir)
+    return write_table(result, output) if output else write_down(result)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    refuse_existing(spark, arguments.output)
+    run(spark, arguments.data_dir, arguments.output)
 
 
 def _with_fresh_lengths(docs: DataFrame) -> DataFrame:
@@ -68,3 +89,7 @@ def _with_fresh_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

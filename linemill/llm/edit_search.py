@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from linemill.llm.arrays import GOLDEN, offsets_of, random_words, ranges
+from linemill.llm.arrays import GOLDEN, random_words, ranges
 from linemill.llm.words import hash_windows, window_starts
 
 # A walk moves on at every other step, on average.
@@ -57,11 +57,11 @@ class EditSearch:
         stretches = np.arange(shape[2]) + (draws >> np.uint64(32)) / 2**32
         places, walk = (stretches * steps / shape[2]).astype(int), np.arange(len(walks))[:, None]
 
-        hashes = []
+        hashes, ends = [], np.minimum(ends, starts + size)
         stride = max(_SYMBOLS_IN_MEMORY // coins.size, 1)
         for first in range(0, len(starts), stride):
             some = slice(first, first + stride)
-            embedded = embed(words, starts[some], np.minimum(ends[some], starts[some] + size), coins)
+            embedded = embed(words, starts[some], ends[some], coins)
             sampled = draws[:, :, :1]
             for place in range(shape[2]):
                 sampled = sampled * GOLDEN + embedded[places[:, :, place], walk]
@@ -74,7 +74,7 @@ class EditSearch:
             return 1
         random, length = np.random.default_rng(size), size + edits
         originals = random.integers(1, 2**63, (_TRIALS, length), np.uint64)
-        words = np.concatenate([originals, _randomly_edited(originals, size, edits, random)]).ravel()
+        words = np.append(originals, _randomly_edited(originals, size, edits, random))
         missed, walks = np.arange(_TRIALS) * length, 0
         # Aiming at half the allowed misses leaves room for the luck of these trials.
         while len(missed) > _TRIALS * (1 - self.recall) / 2:

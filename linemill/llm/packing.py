@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.arrays import binary_array, offsets_of, ranges, text_batches
-from linemill.llm.corpus import plain_text, write_down
+from linemill.llm.corpus import plain_text, with_type_of, write_down
 from linemill.llm.patterns import Pattern, plan_patterns
 from linemill.llm.tokenization import Vocabulary
 from linemill.session import shuffle_partitions
@@ -51,9 +51,8 @@ def cut_into_pieces(
                 )
                 first_row += len(later)
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return documents.select("doc_id", plain_text()).mapInArrow(cut, columns)
+    schema = with_type_of(documents, "doc_id", "piece int, start bigint, length bigint, ids binary")
+    return documents.select("doc_id", plain_text()).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -69,15 +68,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     pieces = write_down(pieces.drop("sequence_id", "offset"))
     slots = spark.createDataFrame(_slots(plan_patterns(_histogram(pieces, capacity))))
     ranked = _ranked_by_length(pieces, LOTS_PER_PARTITION * shuffle_partitions(spark))
-    turn = F.col("rank") - F.col("first_rank")
+    turn, side_by_side = F.col("rank") - F.col("first_rank"), F.col("side_by_side")
+    sequence = F.col("first_sequence") + F.call_function("div", turn, side_by_side)
+    offset = F.col("first_offset") + turn % side_by_side * F.col("length")
     return (
         ranked.join(F.broadcast(slots), "length")
         .where((turn >= 0) & (F.col("rank") < F.col("end_rank")))
-        .select(
-            "row.*",
-            F.expr("first_sequence + (rank - first_rank) div side_by_side").alias("sequence_id"),
-            (F.col("first_offset") + turn % F.col("side_by_side") * F.col("length")).alias("offset"),
-        )
+        .select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
     )
 
 

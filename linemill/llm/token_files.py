@@ -47,8 +47,8 @@ def write_token_files(
     """Write every document's ids, then ``end_id``, in ascending ``doc_id`` order to a new folder.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all
-    written, in the order of a hash of their texts. A file is closed at the end of a document once it holds
-    about ``file_bytes``. An empty table gives an empty manifest.
+    written, in the order of a hash of their texts. A file is closed at the end of a document once
+    it holds about ``file_bytes``. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     filesystem.refuse_existing(spark, folder)

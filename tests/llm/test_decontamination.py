@@ -54,7 +54,7 @@ def test_recall_at_the_greatest_distance_reaches_the_target():
     pick, search = random.Random(4), EditSearch()
     items = [prose(f"item {n}", 7 + n % 70) for n in range(600)]
     passages = (with_edits(item, search.max_edits(len(item.split())), pick) for item in items)
-    texts = [f"{prose(n, n % 30)} {passage} {prose(-n, n % 7)}" for n, passage in enumerate(passages)]
+    texts = [f"{prose(n, n % 30)} {held} {prose(-n, n % 7)}" for n, held in enumerate(passages)]
     index = index_items(search, *normalised_words(pa.array(items)))
     found = find_items(search, index, *normalised_words(pa.array(texts)))
     assert all(text == item for text, item in found)

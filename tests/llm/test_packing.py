@@ -75,7 +75,8 @@ def test_odd_rows_come_back_from_their_sequences(cluster, vocabulary):
     table = packed.toArrow()
     pieces = table.select(["doc_id", "piece", "start", "length", "ids"])
     assert_same_rows(pieces, list(expected_pieces(ODD_DOCUMENTS, 64, as_bytes)))
-    joined = [(n, b"".join(p["ids"] for p in parts)) for n, parts in sequences_of(table, 64).items()]
+    sequences = sequences_of(table, 64).items()
+    joined = [(number, b"".join(part["ids"] for part in parts)) for number, parts in sequences]
     assembled = assemble_sequences(cluster.createDataFrame(table))
     assert_same_rows(assembled.select("sequence_id", "ids"), joined)
 

@@ -64,6 +64,9 @@ def test_every_stage_takes_effect_on_odd_rows(spark, data_dir):
         assert text in decode(np.frombuffer(b"".join(ids[doc_id]), "<u4").tolist())
 
 
-def test_an_empty_corpus_runs_through(spark, data_dir):
+def test_an_empty_corpus_runs_through_from_the_command_line(spark, data_dir, monkeypatch):
     documents(spark, [], COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
-    assert corpus_pipeline.run(spark, data_dir).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, f"{data_dir}/packed"])
+    corpus_pipeline.main()
+    packed = spark.read.parquet(f"{data_dir}/packed")
+    assert packed.collect() == [] and "sequence_id" in packed.columns

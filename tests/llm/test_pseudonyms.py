@@ -48,7 +48,8 @@ def pseudonyms(spark):
     cases = [(kind, value) for kind, values in VALUES.items() for value in values]
     rows = [(number, f"é <{value}>, <{value}>.") for number, (_, value) in enumerate(cases)]
     found = {kind: [] for kind in VALUES}
-    for (kind, _), row in zip(cases, sorted(report_pseudonyms(documents(spark, rows), KEY).collect())):
+    report = sorted(report_pseudonyms(documents(spark, rows), KEY).collect())
+    for (kind, _), row in zip(cases, report):
         assert (row.n_replaced, row.kinds) == (2, [kind, kind])
         found[kind].append(re.fullmatch(r"é <(.*)>, <\1>\.", row.text)[1])
     return found
