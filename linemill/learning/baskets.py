@@ -1,22 +1,31 @@
 """Products that are ordered together: exact frequent sets, and suggestions learned from them."""
 
 import math
+from collections.abc import Generator
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import ceil_div
 from linemill.functions.text import TAB
 from linemill.functions.times import DAY_SECONDS
 from linemill.operators.lookup import LookupTable, lookup
 from linemill.operators.ordering import top_per_group
 from linemill.operators.orders import order_records
+from linemill.session import shuffle_partitions
 from linemill.storage.workspace import pin
 
-# A basket with more products than this is a bulk order, whose combinations are not listed.
+# A basket with more products than this is cut into blocks of about this size.
 BULK_BASKET_SIZE = 256
-MAX_BULK_BASKETS = 1000
+
+# The weight of one ordinary basket, as an integer, so that sums do not depend on their order.
+_FULL_WEIGHT = 10**6
+
+# Yields the ``members`` and ``weight`` of the candidate sets in each basket, one size after
+# another, and is sent the frequent ones of each size in return.
+_Occurrences = Generator[DataFrame, DataFrame, None]
 
 
 def basket_items(orders: DataFrame) -> DataFrame:
@@ -52,33 +61,76 @@ def count_frequent_sets(
     Unlike FP-growth this stops at ``max_size``, so a few large identical baskets cannot cause an
     exponential number of sets.
 
-    The largest baskets are neither collected nor expanded. They number at most half the
-    threshold, so every frequent set also shows up in ordinary baskets; what the bulk ones add to
-    its count is then looked up exactly.
+    If the items have their basket's ``weight``, that is what a basket counts for. Baskets of any
+    size are counted exactly, but none of over ``bulk_size`` products is held or expanded whole.
     """
-    popular = items.groupBy("pid").count().where(F.col("count") >= threshold).select("pid")
+    if "weight" not in items.columns:
+        items = items.withColumn("weight", F.lit(1))
+    total, is_frequent = F.sum("weight").alias("basket_count"), F.col("basket_count") >= threshold
+    popular = items.groupBy("pid").agg(total).where(is_frequent).select("pid")
     items = lookup(items, popular, "pid", "left_semi")
-    bulk = _BulkBaskets(items, bulk_size, min(threshold // 2, MAX_BULK_BASKETS))
+    blocks = items.groupBy("id").agg(ceil_div(F.count("*"), bulk_size).alias("blocks"))
+    bulk = LookupTable(blocks.where(F.col("blocks") > 1), "id")
+    sources = [_in_whole_baskets(bulk.join(items, "left_anti"))]
+    if bulk.row_count:
+        sources.append(_in_blocks(pin(bulk.join(items, "inner"))))
+
+    levels = []
+    for _ in range(2, max_size + 1):
+        found = (source.send(levels[-1] if levels else None) for source in sources)
+        counts = reduce(DataFrame.unionByName, found).groupBy("members").agg(total)
+        levels.append(pin(counts.where(is_frequent)))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def block_pairs(items: DataFrame) -> DataFrame:
+    """Cut each basket into its ``blocks``, and deal each ``left`` and ``right`` one to a task."""
+    block = F.pmod(F.xxhash64("pid"), "blocks").alias("block")
+    lists = items.groupBy("id", "weight", "blocks", block).agg(F.collect_list("pid").alias("pids"))
+    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    offers = lists.select("id", "weight", "block", partner, "pids")
+    pair = ["id", "weight", "first", "second"]
+    left = offers.toDF(*pair, "left").where("first <= second")
+    right = offers.toDF("id", "weight", "second", "first", "right").where("first <= second")
+    # A pair of blocks is small but expands a lot, so Spark must not merge these partitions.
+    tasks = shuffle_partitions(items.sparkSession)
+    return left.repartition(tasks, *pair).join(right.repartition(tasks, *pair), pair)
+
+
+def _in_whole_baskets(items: DataFrame) -> _Occurrences:
     baskets = pin(
-        bulk.others.groupBy("id")
+        items.groupBy("id", "weight")
         .agg(F.sort_array(F.collect_list("pid")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("weight").alias("weight"))
     )
     branches = _branch(baskets.withColumn("prefix", F.array().cast("array<string>")))
-    levels = []
-    for size in range(2, max_size + 1):
-        if levels:
-            branches = _branch(_narrow_to_frequent(branches, levels[-1]))
-        candidates = (
-            branches.select("prefix", "copies", F.explode("rest").alias("pid"))
-            .groupBy(F.array_append("prefix", F.col("pid")).alias("members"))
-            .agg(F.sum("copies").alias("basket_count"))
-            .where(F.col("basket_count") >= threshold - bulk.count)
+    while True:
+        grown = branches.select("prefix", "weight", F.explode("rest").alias("pid"))
+        frequent = yield grown.select(_with_pid("prefix"), "weight")
+        narrowed = lookup(branches, _endings(frequent), "prefix", "inner")
+        branches = _branch(narrowed.withColumn("rest", F.array_intersect("rest", "endings")))
+
+
+def _in_blocks(items: DataFrame) -> _Occurrences:
+    held = (
+        block_pairs(items)
+        .withColumn("one", F.explode("left"))
+        .withColumn("other", F.explode("right"))
+        .where("first < second OR one < other")
+        .select("id", "weight", F.sort_array(F.array("one", "other")).alias("members"))
+    )
+    while True:
+        frequent = yield held.select("members", "weight")
+        held = lookup(held, frequent.select("members"), "members", "left_semi")
+        held = pin(
+            lookup(held.withColumn("prefix", _prefix()), _endings(frequent), "prefix", "inner")
+            .withColumn("pid", F.explode("endings"))
+            .where(F.col("pid") > F.element_at("members", -1))
+            .join(items, ["id", "pid"], "left_semi")
+            .select("id", "weight", _with_pid("members"))
         )
-        levels.append(pin(bulk.add_to(candidates, size).where(F.col("basket_count") >= threshold)))
-    return reduce(DataFrame.unionByName, levels)
 
 
 def _branch(branches: DataFrame) -> DataFrame:
@@ -89,40 +141,23 @@ def _branch(branches: DataFrame) -> DataFrame:
         .select(
             F.array_append("prefix", F.col("pid")).alias("prefix"),
             F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-            "copies",
+            "weight",
         )
     )
 
 
-def _narrow_to_frequent(branches: DataFrame, frequent: DataFrame) -> DataFrame:
-    prefix = F.slice("members", 1, F.size("members") - 1).alias("prefix")
-    allowed = frequent.groupBy(prefix).agg(F.collect_list(F.element_at("members", -1)).alias("ok"))
-    narrowed = lookup(branches, allowed, "prefix", "inner")
-    return narrowed.withColumn("rest", F.array_intersect("rest", "ok")).drop("ok")
+def _endings(frequent: DataFrame) -> DataFrame:
+    """For each ``prefix`` of a frequent set, all the products that end one."""
+    last = F.element_at("members", -1)
+    return frequent.groupBy(_prefix().alias("prefix")).agg(F.collect_list(last).alias("endings"))
 
 
-class _BulkBaskets:
-    """The ``limit`` largest baskets over ``size``, stored as a list of basket ids per product."""
+def _prefix() -> Column:
+    return F.slice("members", 1, F.size("members") - 1)
 
-    def __init__(self, items: DataFrame, size: int, limit: int):
-        large = items.groupBy("id").count().where(F.col("count") > size)
-        ids = LookupTable(large.orderBy(F.desc("count"), "id").limit(limit).select("id"), "id")
-        self.count = ids.row_count
-        self.others = ids.join(items, "left_anti") if self.count else items
-        if self.count:
-            by_product = ids.join(items, "left_semi").groupBy("pid")
-            self._holders = LookupTable(by_product.agg(F.collect_list("id").alias("ids")), "pid")
 
-    def add_to(self, candidates: DataFrame, size: int) -> DataFrame:
-        """Add to each set's ``basket_count`` the bulk baskets that hold all its members."""
-        if not self.count:
-            return candidates
-        for index in range(size):
-            candidates = self._holders.join(candidates.withColumn("pid", F.col("members")[index]))
-            common = F.array_intersect("common", "ids") if index else F.col("ids")
-            candidates = candidates.select("members", "basket_count", common.alias("common"))
-        total = F.col("basket_count") + F.coalesce(F.array_size("common"), F.lit(0))
-        return candidates.select("members", total.alias("basket_count"))
+def _with_pid(members: str) -> Column:
+    return F.array_append(members, F.col("pid")).alias("members")
 
 
 def split_off_recent(order_lines: DataFrame, days: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -140,19 +175,27 @@ def split_off_recent(order_lines: DataFrame, days: int = 10) -> tuple[DataFrame,
     return earlier.drop("is_recent"), recent.drop("is_recent")
 
 
-def suggest_products(items: DataFrame, count: int = 5, prior_baskets: float = 15.0) -> DataFrame:
+def suggest_products(
+    items: DataFrame,
+    count: int = 5,
+    prior_baskets: float = 15.0,
+    min_baskets: int = 2,
+    usual_size: int = 32,
+) -> DataFrame:
     """For each pid, the ``count`` others most likely to share a basket with it, best first.
 
-    A product's chance is the number of baskets that held both, plus its share of
-    ``prior_baskets`` average baskets, so best sellers fill in where evidence is thin. A pair is
-    evidence once it occurs twice, and twice as often as bulk orders alone could explain.
+    A product's chance is the number of baskets that held both, if that is ``min_baskets`` or more,
+    plus its share of ``prior_baskets`` average baskets, so best sellers fill in where evidence is
+    thin. Sharing a huge order says little, so the pairs of a basket together never weigh more than
+    those of one with ``usual_size`` products. No basket changes what another counts for.
     """
-    items = pin(items)
-    sizes = items.groupBy("id").agg((F.count("*") > BULK_BASKET_SIZE).alias("is_bulk"))
-    basket_total, bulk = sizes.agg(F.count("*"), F.count_if("is_bulk")).first()
-    pairs = count_frequent_sets(items, 2 * min(max(bulk, 1), MAX_BULK_BASKETS), max_size=2)
+    weight = F.ceil(_FULL_WEIGHT * F.least(F.pow(usual_size / F.count("*"), 2), F.lit(1)))
+    weights = LookupTable(items.groupBy("id").agg(weight.alias("weight")), "id")
+    (total_weight,) = weights.table.agg(F.sum("weight")).first()
+    items = pin(weights.join(items))
+    pairs = count_frequent_sets(items, min_baskets * _FULL_WEIGHT, max_size=2)
     sales = LookupTable(
-        items.groupBy(F.col("pid").alias("suggested_pid")).agg(F.count("*").alias("sold")),
+        items.groupBy(F.col("pid").alias("suggested_pid")).agg(F.sum("weight").alias("sold")),
         "suggested_pid",
     )
     # Without a pair only sales count, so no product but these can make anyone's list that way.
@@ -171,7 +214,7 @@ def suggest_products(items: DataFrame, count: int = 5, prior_baskets: float = 15
         .groupBy("pid", "suggested_pid")
         .agg(F.max("basket_count").alias("together"))
     )
-    chance = F.col("together") + prior_baskets * F.col("sold") / basket_total
+    chance = F.col("together") / _FULL_WEIGHT + prior_baskets * F.col("sold") / total_weight
     top = top_per_group(sales.join(candidates), ["pid"], [chance.desc(), "suggested_pid"], count)
     return top.select("pid", "pos", "suggested_pid")
 

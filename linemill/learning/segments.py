@@ -13,7 +13,6 @@ from linemill.sinks.tables import write_table
 LEVELS = ["up_level", "down_level"]
 
 GRID_STEPS = 64
-MAX_PASSES = 50
 
 # Learning ends when moving the centres would cut the squared distances by less than this share.
 MIN_GAIN = 1e-4
@@ -41,13 +40,14 @@ class UsageSegments:
 
         A few outliers, such as damaged lines cause, send about every second start to a poor
         optimum. Starts are therefore tried on a small grid summary, where dozens cost less than
-        one more pass over the phones.
+        one more pass over the phones. Passes go on until the centres have settled; each lowers
+        the squared distances by at least `MIN_GAIN`, so they do.
         """
         cells = _grid_summary(levels)
         if not len(cells):
             return cls([])
         centres = _best_start(cells[:, :2], cells[:, 2], count, starts)
-        for _ in range(MAX_PASSES):
+        while True:
             model = cls(sorted(centres))
             segments = model._describe_segments(levels)
             centres = [segment.mean for segment in segments]
@@ -56,8 +56,7 @@ class UsageSegments:
             if len(centres) < count and distance > _SAME_POINT:
                 centres.append(farthest)
             elif distance <= _SAME_POINT or gain <= MIN_GAIN * sum(s.spread for s in segments):
-                break
-        return model
+                return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UsageSegments":
@@ -117,12 +116,11 @@ def _best_start(points: np.ndarray, weights: np.ndarray, count: int, starts: int
         while len(centres) < count and odds.any():
             centres.append(random.choice(points, p=odds / odds.sum()))
             odds = weights * squared_distances(centres).min(axis=0)
-        for _ in range(MAX_PASSES):
-            nearest = squared_distances(centres).argmin(axis=0)
+        before = math.inf
+        while (cost := weights @ (distances := squared_distances(centres)).min(axis=0)) < before:
+            nearest = distances.argmin(axis=0)
             members = (nearest == np.unique(nearest)[:, None]) * weights
-            before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centres):
-                break
-        return weights @ squared_distances(centres).min(axis=0), centres.tolist()
+            before, centres = cost, members @ points / members.sum(axis=1, keepdims=True)
+        return cost, centres.tolist()
 
     return min(attempt() for _ in range(starts))[1]

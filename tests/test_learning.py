@@ -17,7 +17,7 @@ from linemill.plans import logs, orders, traffic
 from linemill.sources.tables import read_table
 from tests import brute_force
 from tests.odd_rows import ACCESS_LINES
-from tests.support import assert_same_rows, frame, line_rows, line_table, table_rows
+from tests.support import assert_same_rows, frame, largest_share, line_rows, line_table, table_rows
 
 LEVELS = "up_level double, down_level double"
 
@@ -30,13 +30,33 @@ def items_of(spark, held):
 def test_frequent_sets_are_exact_with_bulk_baskets(spark):
     pick = random.Random(5)
     pids = [*"abcdefghijklmn", "\uff5e", "\U0001f600"]
-    sizes = [pick.randint(1, 6) for _ in range(150)] + [16, 15, 14, 13, 12]
+    sizes = [pick.randint(1, 6) for _ in range(150)] + [16, 15, 14, 13, 12] * 2
     held = [sorted(pick.sample(pids, size)) for size in sizes]
     counts = Counter(s for basket in held for n in (2, 3, 4) for s in combinations(basket, n))
     found = baskets.count_frequent_sets(items_of(spark, held), 6, max_size=4, bulk_size=8)
     assert_same_rows(found, [(members, n) for members, n in counts.items() if n >= 6])
 
 
+def test_the_pairs_of_one_large_basket_are_spread_over_tasks(spark):
+    items = items_of(spark, [map(str, range(3000))])
+    pairs = baskets.block_pairs(items.withColumns({"weight": F.lit(1), "blocks": F.lit(12)}))
+    sizes = [len(row.left) for row in pairs.collect()]
+    assert len(sizes) == 12 * 13 / 2 and max(sizes) < 1.5 * baskets.BULK_BASKET_SIZE
+    assert largest_share(pairs) < 0.3
+
+
+@pytest.mark.parametrize("added", [100, 1500])
+def test_large_unrelated_orders_do_not_erase_what_others_teach(spark, larger_tables, added):
+    earlier, later = baskets.split_off_recent(read_table(spark, larger_tables, "order_lines"))
+    sales = Counter(row.pid for row in earlier.collect())
+    best = sorted(sales, key=lambda pid: (-sales[pid], pid))[:6]
+    by_sales = [(pid, other) for pid in sales for other in [b for b in best if b != pid][:5]]
+    baseline = baskets.count_hits(frame(spark, by_sales, "pid string, suggested_pid string"), later)
+    large = spark.range(added * 257).selectExpr("'large' || id div 257", "'unrelated' || id")
+    suggestions = baskets.suggest_products(earlier.union(large))
+    assert baskets.count_hits(suggestions, later) > 1.2 * baseline
+
+
 def test_a_huge_basket_is_not_expanded(spark):
     huge = spark.range(100_000).select(F.col("id") % 2, F.floor(F.col("id") / 2)).toDF("id", "pid")
     items = items_of(spark, [[], [], "12", "12", "3"]).union(
