@@ -30,11 +30,14 @@ def checked_multiply(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def checked_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """Sum a non-empty group or window frame, nulls adding 0; overflow always fails the job."""
-    total = F.try_sum(F.coalesce(value, F.lit(0)))
+    """Sum a non-empty group or window frame, nulls adding 0; overflow always fails the job.
+
+    Only the total must fit in 64 bits, so the order of the rows cannot matter.
+    """
+    total = F.try_sum(F.coalesce(value, F.lit(0)).cast("decimal(20)"))
     if over is not None:
         total = total.over(over)
-    return F.coalesce(total, F.raise_error(OVERFLOW_MESSAGE))
+    return F.coalesce(total.try_cast("bigint"), F.raise_error(OVERFLOW_MESSAGE))
 
 
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
