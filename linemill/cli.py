@@ -74,6 +74,8 @@ _OPTIONS = {
     "product_file": {"help": "the product file of a lookup join"},
     "order_name": {"help": "the name, without extension, of the files that hold orders"},
     "target_bytes": {"type": int, "help": "the size of the files to write"},
+    "decompress": {**_SWITCH, "help": "inflate valid .gz, .bz2 and .deflate files"},
+    "recursive": {**_SWITCH, "help": "list the files in subfolders too"},
     "dated": {**_SWITCH, "help": "add a log_date, taken from each file's path"},
 }
 

@@ -43,6 +43,12 @@ def is_hidden(path: ColumnOrName) -> Column:
     return path.startswith("_") | path.startswith(".") | path.contains("/_") | path.contains("/.")
 
 
+def unescaped(path: Column) -> Column:
+    """The path that a restored file stands for: its names less one tilde at either end."""
+    plain = F.regexp_replace(path, r"(?<![^/])~|~(?![^/])", "")
+    return F.when(path.contains("~"), plain).otherwise(path)
+
+
 def percent_decoded(path: ColumnOrName) -> Column:
     """Undo the percent escapes of a URI path, in which a plus sign is not a space."""
     path = as_column(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.orders import product_records, winning_lines
-from linemill.storage.versioned import VersionedTable
+from linemill.storage.versioned import KeyedTable
 
 CATALOG_SCHEMA = "pid string, file_path string, line_id bigint, pname string"
 
@@ -13,16 +13,14 @@ class ProductCatalog:
     """One name per pid, stored with the place of its line so that a late, older feed loses."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, CATALOG_SCHEMA)
+        self.table = KeyedTable(spark, path, CATALOG_SCHEMA, ["pid"])
 
     def merge(self, lines: DataFrame, label: str) -> bool:
         """Insert and update from a batch of product lines. Returns false for a label seen before.
 
         The same lines under a new label change nothing either.
         """
-        stored = self.read()
-        offered = product_records(lines).select(stored.columns)
-        return self.table.replace(winning_lines(stored.union(offered)), label)
+        return self.table.merge(product_records(lines), winning_lines, label)
 
     def read(self) -> DataFrame:
         """The catalog after the last complete merge."""
@@ -30,7 +28,7 @@ class ProductCatalog:
 
     def changes_since(self, label: str) -> DataFrame:
         """Each product as ``inserted``, ``updated`` or ``unchanged`` since an earlier merge."""
-        earlier = self.table.read_commit(label).select("pid", F.col("pname").alias("old_pname"))
+        earlier = self.table.read(as_of=label).select("pid", F.col("pname").alias("old_pname"))
         change_kind = (
             F.when(F.col("old_pname").isNull(), "inserted")
             .when(F.col("old_pname") != F.col("pname"), "updated")

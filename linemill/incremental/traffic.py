@@ -7,7 +7,7 @@ from linemill.functions.numbers import checked_add, checked_sum
 from linemill.functions.times import utc_date
 from linemill.operators.sketches import estimate_active_phones, sketch_daily_phones
 from linemill.operators.traffic import FLOW_COLUMNS, FLOW_SCHEMA, flow_records, flow_sums
-from linemill.storage.versioned import KeyedTable, PartitionedTable, VersionedTable
+from linemill.storage.versioned import KeyedTable, PartitionedTable
 from linemill.storage.workspace import pin
 
 
@@ -16,7 +16,7 @@ class PhoneTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         columns = f"{FLOW_SCHEMA}, record_count bigint, last_modified_at timestamp"
-        self.table = VersionedTable(spark, path, columns)
+        self.table = KeyedTable(spark, path, columns, ["phone"])
 
     def merge(self, lines: DataFrame, label: str) -> bool:
         """Insert new phones and add to known ones. Returns false for a batch seen before."""
@@ -25,23 +25,21 @@ class PhoneTotals:
             F.lit(1).alias("record_count"),
             F.col("modified_at").alias("last_modified_at"),
         )
-        merged = (
-            self.read()
-            .unionByName(records)
-            .groupBy("phone")
-            .agg(
-                *flow_sums(),
-                F.sum("record_count").alias("record_count"),
-                F.max("last_modified_at").alias("last_modified_at"),
-            )
-        )
-        return self.table.replace(merged, label)
+        return self.table.merge(records, _totals, label)
 
     def read(self) -> DataFrame:
         """The totals after the last complete merge."""
         return self.table.read()
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("phone").agg(
+        *flow_sums(),
+        F.sum("record_count").alias("record_count"),
+        F.max("last_modified_at").alias("last_modified_at"),
+    )
+
+
 def is_late() -> Column:
     """Whether a line's file landed later than the UTC day after the day that it covers."""
     return F.datediff(utc_date("modified_at"), "log_date") > 1
@@ -58,7 +56,7 @@ class DailyTotals:
 
     def add(self, lines: DataFrame, label: str) -> bool:
         """Add a batch of log lines to their days. Returns false for a batch seen before."""
-        if label in self.table.labels():
+        if self.table.has(label):
             return False
         added = pin(
             flow_records(lines)

@@ -7,7 +7,7 @@ from linemill.functions.paths import is_hidden
 from linemill.operators.lookup import lookup
 from linemill.operators.words import tokenize
 from linemill.sources.small_files import lines_of_files
-from linemill.storage.versioned import VersionedTable
+from linemill.storage.versioned import KeyedTable, VersionedTable
 from linemill.storage.workspace import pin
 
 
@@ -22,8 +22,8 @@ class WordCounts:
         self.files = VersionedTable(
             spark, f"{path}/files", "file_path string, modified_at timestamp"
         )
-        self.counts = VersionedTable(
-            spark, f"{path}/counts", "word string, cnt bigint, first_seen_at timestamp"
+        self.counts = KeyedTable(
+            spark, f"{path}/counts", "word string, cnt bigint, first_seen_at timestamp", ["word"]
         )
 
     def update(self, files: DataFrame) -> bool:
@@ -32,16 +32,17 @@ class WordCounts:
         Offer all files that have landed, such as `read_files` of the folder. Returns whether
         there were new ones.
         """
-        runs = self.files.labels()
-        if runs and runs[-1] not in self.counts.labels():
-            self._count(files, runs[-1])
+        last = self.files.last_batch()
+        if last and not self.counts.has(last.label):
+            self._count(files, last.label)
         offered = files.where(~is_hidden("file_path")).select("file_path", "modified_at")
         unseen = pin(offered.join(self.files.read(), "file_path", "left_anti"))
         if unseen.isEmpty():
             return False
-        run = f"run-{len(runs) + 1}"
+        run = f"run-{self.files.commit_count() + 1}"
         self.files.append(unseen, run)
         self._count(files, run)
+        self.files.fold()
         return True
 
     def read(self) -> DataFrame:
@@ -57,10 +58,9 @@ class WordCounts:
         words = tokenize(lines_of_files(chosen)).select(
             "word", F.lit(1).alias("cnt"), F.col("modified_at").alias("first_seen_at")
         )
-        merged = (
-            self.read()
-            .unionByName(words)
-            .groupBy("word")
-            .agg(F.sum("cnt").alias("cnt"), F.min("first_seen_at").alias("first_seen_at"))
-        )
-        self.counts.replace(merged, run)
+        self.counts.merge(words, _counts, run)
+
+
+def _counts(words: DataFrame) -> DataFrame:
+    first_seen = F.min("first_seen_at").alias("first_seen_at")
+    return words.groupBy("word").agg(F.sum("cnt").alias("cnt"), first_seen)

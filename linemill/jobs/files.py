@@ -26,16 +26,20 @@ FOLDER_MANIFEST = "_manifest/folders"
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def take_inventory(spark: SparkSession, source: str, output: str) -> DataFrame:
+def take_inventory(
+    spark: SparkSession, source: str, output: str, *, recursive: bool = True
+) -> DataFrame:
     """Write the path, name, size and time of every file under a folder as a Parquet table."""
     refuse_existing(spark, output)
-    return write_table(list_files(spark, source), output)
+    return write_table(list_files(spark, source, recursive=recursive), output)
 
 
-def load_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
+def load_lines(
+    spark: SparkSession, source: str, output: str, *, decompress: bool = False
+) -> DataFrame:
     """Write text files as a Parquet table of numbered lines, mending broken UTF-8."""
     refuse_existing(spark, output)
-    return write_table(read_numbered_lines(spark, source), output)
+    return write_table(read_numbered_lines(spark, source, decompress=decompress), output)
 
 
 def archive_lines(
@@ -62,13 +66,17 @@ def compact_small_files(
     The listing alone decides how many pieces a folder is cut into, and its pieces go to different
     tasks, so a folder that holds most of the data is no slower than the rest. The output of a
     folder is ``name=NAME``; with more pieces than tasks it continues in ``name=NAME.1`` and so on.
+
+    If a listed file would go unread, nothing is written, so that no one takes it for compacted.
     """
     refuse_existing(spark, output)
-    folders = LookupTable(_plan_folders(list_files(spark, source), target_bytes), "folder")
+    inventory = list_files(spark, source, located=True)
+    lines = read_small_files(spark, source, inventory=inventory)
+    folders = LookupTable(_plan_folders(inventory, target_bytes), "folder")
     write_table(folders.table.select("name", "folder", "files_in"), f"{output}/{FOLDER_MANIFEST}")
 
     tasks = shuffle_partitions(spark)
-    lines = read_small_files(spark, source).withColumn("folder", folder_of("file_path"))
+    lines = lines.withColumn("folder", folder_of("file_path"))
     piece = F.pmod(F.xxhash64("file_path", "block_start", "line"), "pieces")
     placed = folders.join(lines, "inner").select(
         F.concat_ws(".", "name", F.nullifzero(floor_div(piece, tasks))).alias("name"),

@@ -9,6 +9,8 @@ from linemill.operators import logs
 from linemill.sinks.text import write_text
 from linemill.sources.text import read_lines
 
+CLEANED_ROUTES = TARGET_ROUTE, OTHER_ROUTE, logs.DROPPED_ROUTE
+
 
 def clean_log(
     spark: SparkSession, source: str, output: str, *, min_fields: int = logs.MIN_FIELDS
@@ -41,7 +43,7 @@ def clean_and_route_log(
 ) -> None:
     """Split a log into sorted ``target``, ``other`` and ``dropped`` outputs, committed together."""
     routed = logs.clean_and_route(read_lines(spark, source, raw=True), substring, min_fields)
-    write_sorted_routes(routed, output, [TARGET_ROUTE, OTHER_ROUTE, logs.DROPPED_ROUTE])
+    write_sorted_routes(routed, output, CLEANED_ROUTES)
 
 
 def write_sorted_routes(

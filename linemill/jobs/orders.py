@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.text import tab_joined
 from linemill.operators.orders import (
     NAMED_ORDER_COLUMNS,
     ORDER_FLAG,
@@ -13,10 +14,14 @@ from linemill.operators.orders import (
     product_records,
     union_records,
 )
-from linemill.sinks.quarantine import mark_rejects, screened
-from linemill.sinks.text import write_text
-from linemill.sources.text import read_lines, read_tagged_lines, with_line_order
+from linemill.sinks import quarantine
+from linemill.sinks.quarantine import REJECTED, mark_rejects, screened
+from linemill.sinks.text import write_side_by_side, write_text
+from linemill.sources.text import read_lines, read_output, read_tagged_lines, with_line_order
 from linemill.storage.filesystem import refuse_existing
+from linemill.storage.workspace import pin
+
+_NAMED, _UNMATCHED = "named", "unmatched"
 
 
 def join_orders(
@@ -34,10 +39,11 @@ def join_orders(
     By default ``source`` is one folder in which files named ``order_name`` hold orders and all
     others products; amounts must be numbers, and the output is in pid order. With ``lookup``,
     ``source`` holds only orders and ``product_file`` the products; amounts are passed on
-    untouched and nothing is sorted, so the orders are not shuffled while the names fit in memory.
+    untouched and nothing is sorted, so while the names fit in memory the orders take one pass
+    without a shuffle. The orders without a product are then in the files ``part-unmatched-*``.
 
-    Returns the rows written. In them a missing name is null, whereas the text cannot tell it from
-    a product called ``null``.
+    Returns the rows written, without joining again. In them a missing name is null, whereas the
+    text cannot tell it from a product called ``null``.
     """
     check_join_mode(lookup, product_file)
     refuse_existing(spark, output)
@@ -47,16 +53,13 @@ def join_orders(
         order_lines, product_lines = _read_mixed_folder(spark, source, order_name)
     parsed_orders = parse_order_lines(order_lines, check_amount=not lookup)
     parsed_products = parse_product_lines(with_line_order(product_lines))
-    marked_orders = mark_rejects(parsed_orders, "id", "pid", "amount")
+    orders = mark_rejects(parsed_orders, "id", "pid", "amount")
     marked_products = mark_rejects(parsed_products, "file_path", "line_id", "pid", "pname")
-    with (
-        screened(marked_orders, output, "orders", strict) as orders,
-        screened(marked_products, output, "products", strict) as products,
-    ):
+    if strict:
+        quarantine.refuse_rejects(orders)
+    with screened(marked_products, output, "products", strict) as products:
         named = name_orders(orders, products)
-        order = {} if lookup else {"order_by": ["pid"], "many_ties": True}
-        write_text(named, output, NAMED_ORDER_COLUMNS, folder_is_ours=True, **order)
-    return named.select(NAMED_ORDER_COLUMNS)
+    return _write_unsorted(named, output) if lookup else _write_by_pid(named, output)
 
 
 def check_join_mode(lookup: bool, product_file: str | None) -> None:
@@ -77,3 +80,25 @@ def _read_mixed_folder(
     lines = read_tagged_lines(spark, source, order_name)
     is_order = F.col("flag") == ORDER_FLAG
     return lines.where(is_order), lines.where(~is_order)
+
+
+def _write_by_pid(named: DataFrame, output: str) -> DataFrame:
+    named = pin(named)
+    quarantine.write_rejects(named, output, "orders")
+    good = named.where(F.col(REJECTED).isNull())
+    order = {"order_by": ["pid"], "many_ties": True}
+    write_text(good, output, NAMED_ORDER_COLUMNS, folder_is_ours=True, **order)
+    return good.select(NAMED_ORDER_COLUMNS)
+
+
+def _write_unsorted(named: DataFrame, output: str) -> DataFrame:
+    is_bad = F.col(REJECTED).isNotNull()
+    kind = F.when(is_bad, REJECTED).when(F.isnull("pname"), _UNMATCHED).otherwise(_NAMED)
+    line = F.when(is_bad, quarantine.rejected_line()).otherwise(tab_joined(*NAMED_ORDER_COLUMNS))
+    folders = {_NAMED: output, _UNMATCHED: output, REJECTED: quarantine.folder(output, "orders")}
+    write_side_by_side(named.select(kind.alias("kind"), line.alias("line")), output, folders)
+
+    columns = "id string, pname string, amount string"
+    written = read_output(named.sparkSession, output, columns, with_path=True)
+    has_name = ~F.col("file_path").startswith(f"part-{_UNMATCHED}-")
+    return written.select("id", F.when(has_name, F.col("pname")).alias("pname"), "amount")

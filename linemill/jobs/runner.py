@@ -146,7 +146,7 @@ def _run_afresh(spark: SparkSession, request: JobRequest) -> Outcome:
 
 def _is_left_by_a_job(spark: SparkSession, output: str) -> bool:
     """Anything else at an output's path is someone's data, which the job will refuse to touch."""
-    names = (path.rpartition("/")[2] for path in filesystem.matching(spark, f"{output}/*"))
+    names = filesystem.names_in(spark, output)
     return filesystem.is_folder(spark, output) and all(map(_OUTPUT_ENTRY.match, names))
 
 

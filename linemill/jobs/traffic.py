@@ -8,7 +8,7 @@ from linemill.operators.traffic import FLOW_COLUMNS
 from linemill.operators.traffic_reports import rank_phones
 from linemill.sinks.quarantine import REJECTED, mark_rejects, screened
 from linemill.sinks.text import write_text
-from linemill.sources.text import read_lines
+from linemill.sources.text import read_lines, read_written_lines
 from linemill.storage.filesystem import refuse_existing
 
 RANKED_SCHEMA = f"{traffic.FLOW_SCHEMA}, pos bigint, running_flow bigint"
@@ -51,8 +51,7 @@ def sort_traffic(
     refuse_existing(spark, output)
     phone_field = traffic.OUTPUT_PHONE_FIELD if from_totals else traffic.LOG_PHONE_FIELD
     with screened(_read_marked(spark, source, phone_field), output, "traffic", strict) as records:
-        order = {"order_by": traffic.heaviest_first(), "many_ties": True}
-        _write_flows(records, output, bucketed, buckets, **order)
+        write_heaviest_first(records, output, bucketed, buckets)
 
 
 def rank_traffic(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> None:
@@ -64,9 +63,17 @@ def rank_traffic(spark: SparkSession, source: str, output: str, *, strict: bool
         write_text(ranked, output, ranked.columns, order_by=["pos"], folder_is_ours=True)
 
 
+def write_heaviest_first(
+    records: DataFrame, output: str, bucketed: bool = False, buckets: PrefixBuckets | None = None
+) -> None:
+    """Write records as the output of `sort_traffic`, into a folder that the caller has checked."""
+    order = {"order_by": traffic.heaviest_first(), "many_ties": True}
+    _write_flows(records, output, bucketed, buckets, **order)
+
+
 def _read_marked(spark: SparkSession, source: str, phone_field: int) -> DataFrame:
-    parsed = traffic.parse_flow_lines(read_lines(spark, source), phone_field)
-    return mark_rejects(parsed, *FLOW_COLUMNS)
+    read = read_lines if phone_field == traffic.LOG_PHONE_FIELD else read_written_lines
+    return mark_rejects(traffic.parse_flow_lines(read(spark, source), phone_field), *FLOW_COLUMNS)
 
 
 def _write_flows(

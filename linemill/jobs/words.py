@@ -27,10 +27,19 @@ def count_words_in_files(
 
 
 def count_words_in_small_files(
-    spark: SparkSession, source: str, output: str, *, group_bytes: int = SMALL_FILE_GROUP_BYTES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    group_bytes: int = SMALL_FILE_GROUP_BYTES,
+    decompress: bool = True,
 ) -> None:
-    """Count the words in very many small files, reading them in groups of ``group_bytes``."""
-    _write_counts(count_words(read_small_files(spark, source, group_bytes)), output)
+    """Count the words in very many small files, reading them in groups of ``group_bytes``.
+
+    Valid .gz, .bz2 and .deflate files are decompressed; plain text counts whatever its suffix.
+    """
+    lines = read_small_files(spark, source, group_bytes, decompress=decompress)
+    _write_counts(count_words(lines), output)
 
 
 def _write_counts(counts: DataFrame, output: str) -> None:

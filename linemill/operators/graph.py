@@ -47,7 +47,7 @@ def connected_components(links: DataFrame, edges_per_task: int = 100_000) -> Dat
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         merged = lookup(step, later, "component")
         labels = merged.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    return materialize(labels) if merges else labels
 
 
 def _simple(links: DataFrame) -> DataFrame:

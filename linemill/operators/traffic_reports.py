@@ -61,7 +61,7 @@ def top_phones_per_day(
 
 def top_records_per_phone(records: DataFrame, count: int = 3) -> DataFrame:
     """Each phone's largest records beside its total, to explain a high total."""
-    records = records.select("phone", "line_id", "sum_flow")
+    records = pin(records.select("phone", "line_id", "sum_flow"))
     top = top_per_group(records, ["phone"], [F.desc("sum_flow"), "line_id"], count)
     totals = records.groupBy("phone").agg(checked_sum("sum_flow").alias("phone_flow"))
     return top.join(totals, "phone").select("phone", "pos", "line_id", "sum_flow", "phone_flow")

@@ -10,8 +10,9 @@ from linemill.jobs.files import (
 )
 from linemill.operators import listings
 from linemill.plans.rerun import rerun
-from linemill.sinks.restore import restore_files, restore_lines
-from linemill.sources.small_files import SMALL_FILE_GROUP_BYTES, read_files, read_small_files
+from linemill.sinks.restore import restore_contents, restore_files, restore_lines
+from linemill.sources.inventory import list_files
+from linemill.sources.small_files import SMALL_FILE_GROUP_BYTES, read_small_files, readable_files
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_lines
 from linemill.storage.workspace import new_path
@@ -33,14 +34,15 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the restored small files, read in groups of up to 20 MiB."""
-    folder = restore_files(_small_files(spark, data_dir), new_path(spark, "small-files"))
+    folder = restore_contents(_small_files(spark, data_dir), new_path(spark, "small-files"))
     return read_small_files(spark, folder).select("file_path", "line")
 
 
 def scan_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restored small files that a job would read, so neither the hidden nor the empty ones."""
     folder = restore_files(_small_files(spark, data_dir), new_path(spark, "small-files"))
-    return read_files(spark, folder).select("file_path", "byte_count", "modified_at")
+    files = readable_files(list_files(spark, folder, tick_millis=1))
+    return files.select("file_path", "byte_count", "modified_at")
 
 
 def file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +52,12 @@ def file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_files_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restored small files loaded into a table of numbered lines."""
-    return spark.read.parquet(rerun(load_lines, _small_files(spark, data_dir), restore_files))
+    return spark.read.parquet(rerun(load_lines, _small_files(spark, data_dir), restore_contents))
 
 
 def small_files_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What goes into and comes out of each folder when the restored small files are compacted."""
-    output = rerun(compact_small_files, _small_files(spark, data_dir), restore_files)
+    output = rerun(compact_small_files, _small_files(spark, data_dir), restore_contents)
     return summarize_compaction(spark, output)
 
 

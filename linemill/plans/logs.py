@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.incremental.loads import RequestTable
-from linemill.jobs.logs import clean_and_route_log, clean_log, route_log, write_sorted_routes
+from linemill.jobs.logs import CLEANED_ROUTES, clean_log, route_log, write_sorted_routes
 from linemill.learning.templates import learn_templates
 from linemill.operators import access, logs
 from linemill.operators.graph import page_rank
@@ -91,7 +91,9 @@ def log_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_clean_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web log's sorted target, other and dropped outputs, with each line's place."""
-    output = rerun(clean_and_route_log, _web_log(spark, data_dir), substring=TARGET_SITE)
+    output = new_path(spark, "routes")
+    routed = logs.clean_and_route(_web_log(spark, data_dir), TARGET_SITE)
+    write_sorted_routes(routed, output, CLEANED_ROUTES)
     return _routed_output(spark, output)
 
 

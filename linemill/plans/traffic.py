@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.incremental.loads import FlowRecordTable
 from linemill.incremental.traffic import DailyPhoneSketches, DailyTotals, is_late
-from linemill.jobs.traffic import RANKED_SCHEMA, rank_traffic, sort_traffic, total_traffic
+from linemill.jobs.traffic import (
+    RANKED_SCHEMA,
+    rank_traffic,
+    sort_traffic,
+    total_traffic,
+    write_heaviest_first,
+)
 from linemill.learning.forecast import TrafficForecast, WeeklyTraffic
 from linemill.learning.segments import UsageSegments, usage_levels
 from linemill.operators import sketches, traffic, traffic_audits, traffic_reports
@@ -82,16 +88,18 @@ def flow_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_sort_within_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five outputs of the sort job, with each line's bucket and its place there."""
-    output = rerun(sort_traffic, _log(spark, data_dir), bucketed=True)
+    """The records, exported as five sorted outputs, with each line's bucket and its place there."""
+    output = new_path(spark, "sorted-buckets")
+    write_heaviest_first(_records(spark, data_dir).select(FLOW_COLUMNS), output, bucketed=True)
     written = read_output(spark, output, FLOW_SCHEMA, divided_by="bucket int", numbered=True)
     return written.select("bucket", "pos", *FLOW_COLUMNS)
 
 
 def flow_totals_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals job chained to the rank job: phones by traffic, with the running total."""
-    output = new_path(spark, "ranked-totals")
-    rank_traffic(spark, rerun(total_traffic, _log(spark, data_dir)), output, strict=True)
+    """The exported totals fed to the rank job: phones by traffic, with the running total."""
+    totals, output = new_path(spark, "totals"), new_path(spark, "ranked-totals")
+    write_text(flow_totals(spark, data_dir), totals, FLOW_COLUMNS)
+    rank_traffic(spark, totals, output, strict=True)
     return read_output(spark, output, RANKED_SCHEMA)
 
 

@@ -10,10 +10,10 @@ from linemill.jobs.words import WORD_COUNT_SCHEMA, count_words_in_files, count_w
 from linemill.operators import sketches, words
 from linemill.operators.ordering import sort_globally
 from linemill.plans.rerun import rerun
-from linemill.sinks.restore import restore_files
+from linemill.sinks.restore import restore_contents
 from linemill.sinks.tables import write_table
 from linemill.sources.replay import landing_periods
-from linemill.sources.small_files import lines_of_files
+from linemill.sources.small_files import decompressed, lines_of_files
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_output
 from linemill.storage.workspace import new_path
@@ -39,13 +39,14 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the small files, counted straight from their archive."""
-    return words.count_words(lines_of_files(read_table(spark, data_dir, "small_files")))
+    files = decompressed(read_table(spark, data_dir, "small_files"))
+    return words.count_words(lines_of_files(files))
 
 
 def small_files_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted output of the word count job on the small files, with each line's place."""
     files = read_table(spark, data_dir, "small_files")
-    output = rerun(count_words_in_small_files, files, restore_files)
+    output = rerun(count_words_in_small_files, files, restore_contents)
     return read_output(spark, output, WORD_COUNT_SCHEMA, numbered=True)
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.text import tab_joined
 from linemill.sinks.text import write_text
 
 # The underscore hides the quarantine from jobs that read the output folder as their input.
@@ -37,18 +38,33 @@ def screened(marked: DataFrame, output: str, kind: str, strict: bool) -> Iterato
     """
     marked = marked.persist()
     try:
-        rejects = marked.where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*")
         if strict:
-            _refuse_any(rejects)
+            refuse_rejects(marked)
         else:
-            folder = f"{output}/{QUARANTINE_FOLDER}/{kind}"
-            write_text(rejects.hint("rebalance"), folder, ["reason", "file_path", "line"])
+            write_rejects(marked, output, kind)
         yield marked.where(F.col(REJECTED).isNull()).drop(REJECTED)
     finally:
         marked.unpersist()
 
 
-def _refuse_any(rejects: DataFrame) -> None:
-    reject = rejects.first()
+def folder(output: str, kind: str) -> str:
+    """Where a job keeps the bad lines of one kind of input."""
+    return f"{output}/{QUARANTINE_FOLDER}/{kind}"
+
+
+def rejected_line() -> Column:
+    """What the quarantine holds of a bad line: the reason, its file and its text."""
+    return tab_joined(*(F.col(REJECTED)[name] for name in ("reason", "file_path", "line")))
+
+
+def write_rejects(marked: DataFrame, output: str, kind: str) -> None:
+    """Write the bad lines among rows of `mark_rejects` to the quarantine."""
+    rejects = marked.where(F.col(REJECTED).isNotNull()).select(rejected_line().alias("line"))
+    write_text(rejects.hint("rebalance"), folder(output, kind), ["line"])
+
+
+def refuse_rejects(marked: DataFrame) -> None:
+    """Raise `MalformedInputError` if there is a bad line among rows of `mark_rejects`."""
+    reject = marked.where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*").first()
     if reject is not None:
         raise MalformedInputError(f"{reject.reason} in {reject.file_path}: {reject.line!r}")

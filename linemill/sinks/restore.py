@@ -5,17 +5,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import computed_once
+from linemill.functions.text import BYTE_ORDER_MARK
+from linemill.operators.ordering import index_in_partition
 from linemill.session import shuffle_partitions
 from linemill.sinks.text import write_text
+from linemill.sources.text import ESCAPED_NAMES_MARKER
 from linemill.storage import filesystem, task_files
 
 
 def restore_lines(lines: DataFrame, folder: str) -> str:
     """Write a line table's lines as text files, for jobs that ignore file names and line order.
 
-    A text file cannot hold a null line, so those are left out. Returns ``folder``.
+    A text file cannot hold a null line, so those are left out. Readers drop a U+FEFF that opens a
+    file, so such a line gets a second one to drop. Returns ``folder``.
     """
-    write_text(lines.where(F.col("line").isNotNull()), folder, ["line"])
+    line = F.col("line")
+    at_risk = (index_in_partition() == 0) & line.startswith(BYTE_ORDER_MARK)
+    marked = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    # The generator keeps Spark from numbering in-memory rows before it partitions them.
+    lines = lines.where(line.isNotNull()).select(computed_once(line=line))
+    write_text(lines.withColumn("line", marked), folder, ["line"])
     return folder
 
 
@@ -24,30 +34,47 @@ def restore_named_lines(lines: DataFrame, folder: str) -> str:
 
     The table is sorted by path and line and cut into even slices, and each slice writes its part
     of the tree under ``slice-NNNNNNN/``. No task has to write a huge file alone, and reading the
-    restored files in path order still gives the table's order.
+    restored files in path order still gives the table's order. Names are escaped, so that every
+    archived file is read, even one whose name would hide it.
     """
     order = ["file_path", "line_id"]
     sliced = lines.where(F.col("line").isNotNull()).repartitionByRange(*order)
     number = F.lpad(F.spark_partition_id().cast("string"), 7, "0")
     path = F.concat(F.lit("slice-"), number, F.lit("/"), "file_path")
     content = F.concat("line", F.lit("\n")).cast("binary")
-    return _write_tree(sliced.sortWithinPartitions(order), folder, path, content, as_text=True)
+    rows = sliced.sortWithinPartitions(order)
+    return _write_tree(rows, folder, path, content, as_text=True, escape=True)
 
 
 def restore_files(files: DataFrame, folder: str) -> str:
-    """Write each row of a file table as a file, with its bytes and time. Returns ``folder``.
+    """Write each row of a file table as a file, with its name, bytes and time. Returns ``folder``.
 
-    Creating a file costs far more than moving its bytes, so the rows are first spread evenly.
+    This fails on a store that does not let times be set.
     """
+    return _write_files(files, folder, keep_times=True)
+
+
+def restore_contents(files: DataFrame, folder: str) -> str:
+    """Like `restore_files`, on any store, for jobs that read the files and not their times.
+
+    Names that Spark would hide or take for compressed files are escaped; the readers undo that.
+    """
+    return _write_files(files, folder, escape=True)
+
+
+def _write_files(files: DataFrame, folder: str, **options: bool) -> str:
+    """Creating a file costs far more than moving its bytes, so the rows are first spread evenly."""
     files = files.repartition(shuffle_partitions(files.sparkSession), "file_path")
-    return _write_tree(files, folder, F.col("file_path"), F.col("file_bytes"), as_text=False)
+    return _write_tree(files, folder, F.col("file_path"), F.col("file_bytes"), **options)
 
 
-def _write_tree(rows: DataFrame, folder: str, path: Column, content: Column, as_text: bool) -> str:
+def _write_tree(rows: DataFrame, folder: str, path: Column, content: Column, **options) -> str:
     spark = rows.sparkSession
     filesystem.refuse_existing(spark, folder)
     filesystem.make_folder(spark, folder)
-    write = partial(task_files.write_files, filesystem.resolved(spark, folder), as_text)
+    if options.get("escape"):
+        filesystem.write_note(spark, f"{folder}/{ESCAPED_NAMES_MARKER}")
+    write = partial(task_files.write_files, filesystem.qualified(spark, folder), **options)
     pieces = rows.select(
         path.alias("path"), F.unix_micros("modified_at").alias("micros"), content.alias("content")
     )

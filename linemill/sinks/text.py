@@ -1,13 +1,13 @@
 """Tab-separated text outputs, without header or quoting."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from linemill.functions.columns import ColumnOrName, computed_once
-from linemill.functions.text import BYTE_ORDER_MARK, tab_joined
-from linemill.operators.ordering import index_in_partition, sort_globally
+from linemill.functions.columns import ColumnOrName
+from linemill.functions.text import tab_joined
+from linemill.operators.ordering import sort_globally
+from linemill.session import adopt, child_session
 from linemill.storage import filesystem
 
 
@@ -40,17 +40,10 @@ def write_text(
     for value in divisions:
         filesystem.make_folder(spark, f"{output}/{divide_by}={value}")
     partition = [divide_by] if divide_by else []
-    line = tab_joined(*columns)
     if order_by:
         rows = sort_globally(rows, *partition, *order_by, many_ties=many_ties)
-    elif divide_by:
-        rows = rows.sortWithinPartitions(divide_by)
-    else:
-        # The generator keeps Spark from numbering in-memory rows before it partitions them.
-        line = computed_once(_line=line)
     (
-        rows.select(*partition, line.alias("_line"))
-        .withColumn("_line", _keeping_leading_mark(F.col("_line")))
+        rows.select(*partition, tab_joined(*columns).alias("_line"))
         .write.mode("append")
         .options(**filesystem.MARK_SUCCESS)
         .partitionBy(partition)
@@ -58,7 +51,18 @@ def write_text(
     )
 
 
-def _keeping_leading_mark(line: Column) -> Column:
-    """Readers drop a U+FEFF that opens a file, so give such a line a second one to drop."""
-    at_risk = (index_in_partition() == 0) & line.startswith(BYTE_ORDER_MARK)
-    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+def write_side_by_side(lines: DataFrame, output: str, folders: Mapping[str, str]) -> None:
+    """Write each ``line`` to the folder of its ``kind``, in one pass without a sort or a cache.
+
+    A kind's files are named ``part-KIND-*``. The success marker of ``output`` follows when all of
+    them are in place.
+    """
+    spark, staging = lines.sparkSession, f"{output}/_staging"
+    session = child_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(folders) + 1})
+    adopt(session, lines).write.partitionBy("kind").text(staging)
+    for kind, folder in folders.items():
+        filesystem.make_folder(spark, folder)
+        for name in filesystem.names_in(spark, f"{staging}/kind={kind}"):
+            target = f"{folder}/{name.replace('part-', f'part-{kind}-', 1)}"
+            filesystem.rename(spark, f"{staging}/kind={kind}/{name}", target)
+    filesystem.write_note(spark, f"{output}/{filesystem.SUCCESS_MARKER}")

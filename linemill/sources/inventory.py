@@ -1,26 +1,41 @@
 """A recursive file listing as a table, made by the cluster rather than by one process."""
 
 from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import floor_div
 from linemill.functions.paths import base_name
 from linemill.session import shuffle_partitions
+from linemill.sources.text import original_path
 from linemill.storage import filesystem, task_files
 from linemill.storage.workspace import pin
 
 
-def list_files(spark: SparkSession, root: str, paths_per_task: int = 2000) -> DataFrame:
+def list_files(
+    spark: SparkSession,
+    root: str,
+    paths_per_task: int = 2000,
+    *,
+    recursive: bool = True,
+    tick_millis: int = 1000,
+    located: bool = False,
+) -> DataFrame:
     """List (file_path, file_name, byte_count, modified_at) for every file under ``root``.
 
-    Hidden and empty files are included, times are cut to whole seconds and no file is opened.
+    Without ``recursive``, only the files directly in it are listed. Hidden and empty files are
+    included, times are cut to whole ticks, and no file is opened. ``located`` adds the
+    ``location`` under ``root``, which differs from the path where a restored name was escaped.
+
     A task examines at most ``paths_per_task`` paths beyond those it was given and hands back the
     rest, which are shared out again; so even one huge subtree or folder occupies many tasks.
     """
     if not filesystem.is_folder(spark, root):
         raise NotADirectoryError(f"not a folder: {root}")
-    walk = partial(task_files.walk, filesystem.resolved(spark, root), paths_per_task)
+    root = filesystem.qualified(spark, root)
+    walk = partial(task_files.walk, root, paths_per_task, recursive=recursive)
     paths = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     found = []
     while True:
@@ -31,9 +46,20 @@ def list_files(spark: SparkSession, root: str, paths_per_task: int = 2000) -> Da
         if remaining == 0:
             break
         paths = paths.repartition(min(remaining, shuffle_partitions(spark)), "file_path")
+    path = original_path(spark, root, F.col("file_path"))
+    millis = floor_div("modified_millis", tick_millis) * tick_millis
     return reduce(DataFrame.unionByName, found).select(
-        "file_path",
-        base_name("file_path").alias("file_name"),
+        path.alias("file_path"),
+        base_name(path).alias("file_name"),
         "byte_count",
-        F.timestamp_seconds("modified_seconds").alias("modified_at"),
+        F.timestamp_millis(millis).alias("modified_at"),
+        *([F.col("file_path").alias("location")] if located else []),
     )
+
+
+def has_more_paths_than(spark: SparkSession, root: str, limit: int) -> bool:
+    """Whether a folder has over ``limit`` files and folders below it; no more are looked at."""
+    if not filesystem.is_folder(spark, root):
+        return False
+    paths = task_files.paths_under(*filesystem.locate(spark, root))
+    return any(islice(paths, limit, None))

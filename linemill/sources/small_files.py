@@ -1,10 +1,14 @@
 """Folders of very many small text files.
 
 Spark's text reader spends longer setting up for a small file than reading it. Here a small file
-is read whole and cut into lines by an expression, which is several times faster. Any large or
-compressed files in the same folder still go through the text reader.
+is read whole and cut into lines by an expression, which is several times faster. Any large files
+in the same folder go through the text reader, which gives the same lines from many tasks.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +16,23 @@ from linemill.functions.paths import is_hidden
 from linemill.functions.text import decode_file, split_lines
 from linemill.operators.ordering import Position, scan_in_order
 from linemill.session import adopt, child_session
+from linemill.sources.inventory import has_more_paths_than, list_files
 from linemill.sources.text import LISTING_OPTIONS, lines_of_scan, scanned_path, with_line_order
+from linemill.storage import filesystem, task_files
+from linemill.storage.workspace import new_path
 
 # Small files are read together, and rewritten, in groups of up to this size.
 SMALL_FILE_GROUP_BYTES = 20 * 1024 * 1024
 
+# Spark keeps the list of a scan's files in one process, so a scan gets about this many at most.
+FILES_PER_SCAN = 500_000
+
 # What opening a file is taken to cost. Spark's 4 MiB would fit only five files in a group.
 _OPEN_COST_BYTES = 4096
 
-_COMPRESSED_NAME = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+
+class UnreadFilesError(OSError):
+    """Spark passed over files that an inventory had found, such as those still being copied."""
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +40,12 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file's content is read only if it is asked for and passes the filters on time and size.
     """
-    return _files_of_scan(_scan(spark, path, "binaryFile"), path)
+    return _files_of_scan(_scan(spark, str(path), "binaryFile"), path)
+
+
+def readable_files(inventory: DataFrame) -> DataFrame:
+    """The rows of an inventory that are input to a job: neither the hidden nor the empty files."""
+    return _visible(inventory).where(F.col("byte_count") > 0)
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -42,51 +59,116 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     )
 
 
+def decompressed(files: DataFrame) -> DataFrame:
+    """Inflate the ``file_bytes`` of the valid .gz, .bz2 and .deflate files; leave all others."""
+    inflate = F.arrow_udf(task_files.inflate, "binary")
+    is_packed = F.col("file_path").rlike(task_files.COMPRESSED_NAME)
+    packed = files.where(is_packed).withColumn("file_bytes", inflate("file_path", "file_bytes"))
+    return files.where(~is_packed).union(packed)
+
+
 def read_small_files(
-    spark: SparkSession, path: str, group_bytes: int = SMALL_FILE_GROUP_BYTES
+    spark: SparkSession,
+    path: str,
+    group_bytes: int = SMALL_FILE_GROUP_BYTES,
+    *,
+    decompress: bool = False,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `read_lines`, with each task reading a group of files of up to ``group_bytes``."""
-    small, large = _read_by_size(spark, path, group_bytes)
-    whole_file = F.lit(0).cast("bigint").alias("block_start")
-    small = small.select("file_path", "modified_at", whole_file, "line")
-    return small if large is None else small.unionByName(large)
+    """Like `read_lines`, with each task reading a group of files of up to ``group_bytes``.
+
+    A file's bytes are decoded as they are, whatever its name, unless ``decompress`` is set. Given
+    the folder's ``inventory``, this raises `UnreadFilesError` rather than leave out a file.
+    """
+
+    def combine(small: DataFrame, large: DataFrame | None) -> DataFrame:
+        whole_file = F.lit(0).cast("bigint").alias("block_start")
+        small = small.select("file_path", "modified_at", whole_file, "line")
+        return small if large is None else small.unionByName(large)
+
+    return _Folder(spark, str(path), group_bytes, decompress, inventory).read(combine)
 
 
 def read_numbered_lines(
-    spark: SparkSession, path: str, group_bytes: int = SMALL_FILE_GROUP_BYTES
+    spark: SparkSession,
+    path: str,
+    group_bytes: int = SMALL_FILE_GROUP_BYTES,
+    *,
+    decompress: bool = False,
 ) -> DataFrame:
     """Read (file_path, line_no, line), with lines numbered from 1 in each file.
 
     Small files are numbered as they are read, without a shuffle. Large ones are read in parts by
     many tasks and numbered by a distributed sort.
     """
-    small, large = _read_by_size(spark, path, group_bytes)
-    small = small.select("file_path", "line_no", "line")
-    if large is None:
-        return small
-    large = scan_in_order(with_line_order(large), ["line_id"], ["file_path"], line_no=Position())
-    return small.unionByName(large.select(small.columns))
-
-
-def _read_by_size(
-    spark: SparkSession, path: str, group_bytes: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The numbered lines of the files that fit in a group, and the lines of any others."""
-    packing = {
-        "spark.sql.files.maxPartitionBytes": str(group_bytes),
-        "spark.sql.files.openCostInBytes": str(min(_OPEN_COST_BYTES, group_bytes)),
-    }
-    files = _scan(child_session(spark, packing), path, "binaryFile")
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    is_large = (F.col("_metadata.file_size") > group_bytes) | is_compressed
-    small = adopt(spark, lines_of_files(_files_of_scan(files.where(~is_large), path)))
-    if files.where(is_large).isEmpty():
-        return small, None
-    return small, _visible(lines_of_scan(_scan(spark, path, "text").where(is_large), path))
-
-
-def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    return spark.read.format(file_format).options(**LISTING_OPTIONS).load(str(path))
+
+    def combine(small: DataFrame, large: DataFrame | None) -> DataFrame:
+        small = small.select("file_path", "line_no", "line")
+        if large is None:
+            return small
+        large = with_line_order(large)
+        large = scan_in_order(large, ["line_id"], ["file_path"], line_no=Position())
+        return small.unionByName(large.select(small.columns))
+
+    return _Folder(spark, str(path), group_bytes, decompress).read(combine)
+
+
+@dataclass(frozen=True)
+class _Folder:
+    spark: SparkSession
+    path: str
+    group_bytes: int
+    decompress: bool
+    inventory: DataFrame | None = None
+
+    def read(self, combine: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+        """All lines. A tree too large for one scan is read share by share into a table."""
+        is_checked = self.inventory is not None
+        if not has_more_paths_than(self.spark, self.path, FILES_PER_SCAN):
+            expected = readable_files(self.inventory).count() if is_checked else None
+            return combine(*self._read_by_size(self.path, expected))
+        listing = self.inventory if is_checked else list_files(self.spark, self.path, located=True)
+        table = new_path(self.spark, "small-file-lines")
+        for paths in self._shares(readable_files(listing)):
+            lines = combine(*self._read_by_size(paths, len(paths) if is_checked else None))
+            lines.write.mode("append").parquet(table)
+        return self.spark.read.parquet(table)
+
+    def _shares(self, files: DataFrame) -> Iterator[list[str]]:
+        shares = max(math.ceil(files.count() / FILES_PER_SCAN), 1)
+        root = filesystem.qualified(self.spark, self.path)
+        for share in range(shares):
+            chosen = files.where(F.pmod(F.xxhash64("location"), F.lit(shares)) == share)
+            locations = chosen.select("location").toArrow()["location"].to_pylist()
+            yield [f"{root}/{location}" for location in locations]
+
+    def _read_by_size(
+        self, paths: str | list[str], expected: int | None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The numbered lines of the files that fit in a group, and the lines of any others."""
+        packing = {
+            "spark.sql.files.maxPartitionBytes": str(self.group_bytes),
+            "spark.sql.files.openCostInBytes": str(min(_OPEN_COST_BYTES, self.group_bytes)),
+        }
+        scan = _scan(child_session(self.spark, packing), paths, "binaryFile")
+        if expected is not None and (found := _files_of_scan(scan, self.path).count()) != expected:
+            raise UnreadFilesError(f"{self.path} has {expected} files, but Spark reads {found}")
+
+        # The text reader would inflate a file by its name alone, and could not split it anyway.
+        is_packed = F.col("_metadata.file_name").rlike(task_files.COMPRESSED_NAME)
+        is_large = (F.col("_metadata.file_size") > self.group_bytes) & ~is_packed
+        files = _files_of_scan(scan.where(~is_large), self.path)
+        small = adopt(self.spark, lines_of_files(decompressed(files) if self.decompress else files))
+        large = [row.path for row in scan.where(is_large).select("path").collect()]
+        if not large:
+            return small, None
+        return small, _visible(lines_of_scan(_scan(self.spark, large, "text"), self.path))
+
+
+def _scan(spark: SparkSession, paths: str | list[str], file_format: str) -> DataFrame:
+    """Scan a folder or glob, or exactly the files in a list."""
+    reader = spark.read.format(file_format).options(**LISTING_OPTIONS)
+    return reader.option("__globPaths__", isinstance(paths, str)).load(paths)
 
 
 def _files_of_scan(scan: DataFrame, path: str) -> DataFrame:

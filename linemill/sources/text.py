@@ -5,12 +5,23 @@ to the folder. Files and folders whose name starts with an underscore or a dot a
 for folders that Spark takes for its own, such as ``_key=value``.
 """
 
+from codecs import BOM_UTF8
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linemill.functions.paths import base_name, folder_of, has_stem, percent_decoded, without_prefix
-from linemill.functions.text import TAB
+from linemill.functions.paths import (
+    base_name,
+    folder_of,
+    has_stem,
+    percent_decoded,
+    unescaped,
+    without_prefix,
+)
+from linemill.functions.text import BYTE_ORDER_MARK, TAB
 from linemill.operators.ordering import index_in_partition
 from linemill.operators.orders import ORDER_FLAG, PRODUCT_FLAG
 from linemill.session import adopt, child_session
@@ -22,10 +33,13 @@ LISTING_OPTIONS = {
     # Spark hides most names with a leading underscore by itself; this covers the other files.
     "pathGlobFilter": "[!_]*",
     # On a mounted file system, looking for a checksum file fails if the name holds a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.checksum.verify": "false",
     "fs.file.impl.disable.cache": "true",
 }
 
+# A folder with this file was restored from an archive under escaped names.
+ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
+
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -74,6 +88,7 @@ def read_output(
     *,
     divided_by: str | None = None,
     numbered: bool = False,
+    with_path: bool = False,
 ) -> DataFrame:
     """Read a job's tab-separated output back as typed ``columns``, given as DDL.
 
@@ -81,7 +96,7 @@ def read_output(
     is the DDL of the column that names the subfolders. For a sorted output, ``numbered`` adds
     ``pos``: the line's place, from 1, when the files of its folder are read in name order.
     """
-    selected = _typed_fields(StructType.fromDDL(columns))
+    selected = _typed_fields(StructType.fromDDL(columns)) + (["file_path"] if with_path else [])
     if divided_by is not None:
         (column,) = StructType.fromDDL(divided_by)
         subfolder = F.substring_index("file_path", "/", 1)
@@ -89,13 +104,47 @@ def read_output(
         selected.append(value.cast(column.dataType).alias(column.name))
     if numbered:
         return _read_with_place_in_folder(spark, path).select(*selected, "pos")
-    return read_lines(spark, path, raw=True).select(selected)
+    return read_written_lines(spark, path).select(selected)
+
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, for a job's output, in which every byte belongs to a line."""
+    scan = spark.read.options(**LISTING_OPTIONS).text(str(path))
+    return lines_of_scan(keeping_leading_marks(scan), path, raw=True)
+
+
+def keeping_leading_marks(scan: DataFrame) -> DataFrame:
+    """Give back to a text scan each U+FEFF that opens a file, which Spark takes for no text.
+
+    Looking at three bytes of each file finds them without a second pass over the lines.
+    """
+    spark = scan.sparkSession
+    files = [filesystem.qualified(spark, unquote(uri)) for uri in scan.inputFiles()]
+    with ThreadPoolExecutor() as pool:
+        starts = pool.map(lambda file: filesystem.read_start(spark, file, len(BOM_UTF8)), files)
+    marked = [file for file, start in zip(files, starts) if start == BOM_UTF8]
+    if not marked:
+        return scan
+    rows = scan.select("*", "_metadata")
+    in_marked_file = percent_decoded("_metadata.file_path").isin(marked)
+    opens_marked_file = in_marked_file & (F.col("_metadata.file_block_start") == 0)
+    is_first = F.row_number().over(Window.partitionBy("_metadata.file_path").orderBy("index")) == 1
+    value = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "value")
+    mended = rows.where(opens_marked_file).withColumn("index", index_in_partition())
+    return rows.where(~opens_marked_file).union(mended.withColumn("value", value).drop("index"))
 
 
 def scanned_path(spark: SparkSession, path: str) -> Column:
     """The ``file_path`` of each row of a scan of ``path``."""
-    root = filesystem.percent_encoded(spark, filesystem.enclosing_folder(spark, path))
-    return percent_decoded(without_prefix("_metadata.file_path", root)).alias("file_path")
+    root = filesystem.enclosing_folder(spark, path)
+    location = without_prefix("_metadata.file_path", filesystem.percent_encoded(spark, root))
+    return original_path(spark, root, percent_decoded(location)).alias("file_path")
+
+
+def original_path(spark: SparkSession, root: str, location: Column) -> Column:
+    """The path that a file under ``root`` stands for: its own, unless names there are escaped."""
+    is_escaped = filesystem.exists(spark, f"{root}/{ESCAPED_NAMES_MARKER}")
+    return unescaped(location) if is_escaped else location
 
 
 def lines_of_scan(scan: DataFrame, path: str, raw: bool = False) -> DataFrame:
@@ -120,17 +169,27 @@ def _read_with_place_in_folder(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of a sorted output without shuffling them.
 
     One task wrote each part file, so one task can read and number it. The broadcast has a row per
-    part file, of which a sort writes at most `MAX_SORTED_FILES`, and one more per subfolder.
+    part file, of which a sort writes at most `MAX_SORTED_FILES`, and one more per subfolder. A
+    file that is longer than its lines opens with a U+FEFF, which the reader has dropped.
     """
-    lines = adopt(spark, read_lines(child_session(spark, _ONE_FILE_PER_TASK), path, raw=True))
+    reader = child_session(spark, _ONE_FILE_PER_TASK).read.options(**LISTING_OPTIONS)
+    lines = adopt(
+        spark,
+        reader.text(str(path)).select(
+            scanned_path(spark, path), "_metadata.file_size", F.col("value").alias("line")
+        ),
+    )
     files = Window.partitionBy(folder_of("file_path")).orderBy("file_path")
+    unread_bytes = F.first("file_size") - F.sum(F.octet_length("line") + 1)
     offsets = (
         lines.groupBy("file_path")
-        .count()
-        .select("file_path", (F.sum("count").over(files) - F.col("count")).alias("offset"))
+        .agg(F.count("*").alias("count"), (unread_bytes == len(BOM_UTF8)).alias("is_marked"))
+        .withColumn("offset", F.sum("count").over(files) - F.col("count"))
     )
+    lost_mark = F.col("is_marked") & (F.col("index") == 0)
+    line = F.when(lost_mark, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     return (
         lines.withColumn("index", index_in_partition())
         .join(F.broadcast(offsets), "file_path")
-        .withColumn("pos", F.col("offset") + F.col("index") + 1)
+        .withColumns({"pos": F.col("offset") + F.col("index") + 1, "line": line})
     )

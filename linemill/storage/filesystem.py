@@ -1,41 +1,44 @@
-"""The few folder-level calls that jobs make, on whichever file system Spark is set up for."""
+"""The few folder-level calls that jobs make, through PyArrow, on paths as Spark spells them."""
 
+import getpass
+import os
+import posixpath
+import re
+
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from linemill.functions.columns import cached_expression
+from linemill.storage.task_files import open_system
+
 SUCCESS_MARKER = "_SUCCESS"
 
 # Writer options that make Spark leave the marker even on a cluster that has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_SCHEME_HOST_PATH = re.compile(r"(?:([A-Za-z][\w+.-]*):(?=/)(?://([^/]*))?)?(.*)", re.DOTALL)
 
-def locate(spark: SparkSession, path: str):
-    """Return the JVM's file system and fully qualified path objects for ``path``."""
-    location = _path(spark, path)
-    filesystem = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return filesystem, filesystem.makeQualified(location)
+
+def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path within it."""
+    return open_system(qualified(spark, path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme and without escapes."""
-    return locate(spark, path)[1].toString()
-
-
-def resolved(spark: SparkSession, path: str) -> str:
-    """Where an existing path really is, past any mount table, for readers outside the JVM."""
-    filesystem, location = locate(spark, path)
-    return filesystem.resolvePath(location).toString()
+    scheme, host, rest = _parts(spark, path)
+    return f"{scheme}://{host}{rest}" if host else f"{scheme}:{rest}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, location = locate(spark, path)
-    return filesystem.exists(location)
+    return _type_of(spark, path) != fs.FileType.NotFound
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder of that name exists."""
-    filesystem, location = locate(spark, path)
-    return filesystem.isDirectory(location)
+    return _type_of(spark, path) == fs.FileType.Directory
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -43,43 +46,71 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    filesystem, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders in a folder; none if there is no such folder."""
+    system, location = locate(spark, folder)
+    entries = system.get_file_info(fs.FileSelector(location)) if is_folder(spark, folder) else []
+    return sorted(entry.base_name for entry in entries)
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or any match of a glob pattern, exists."""
-    filesystem, location = locate(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    if exists(spark, pattern):
+        return True
+    try:
+        spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def enclosing_folder(spark: SparkSession, path: str) -> str:
     """The folder itself, the folder of a file, or the fixed part of a glob; ends in a slash."""
-    filesystem, location = locate(spark, path)
-    while not (location.isRoot() or filesystem.isDirectory(location)):
-        location = location.getParent()
-    return location.toString().removesuffix("/") + "/"
+    folder = qualified(spark, path)
+    while not is_folder(spark, folder) and folder != (parent := qualified(spark, f"{folder}/..")):
+        folder = parent
+    return folder.removesuffix("/") + "/"
 
 
 def percent_encoded(spark: SparkSession, folder: str) -> str:
-    """A qualified folder as Spark's file metadata spells it, ending in a slash."""
-    return _path(spark, folder).toUri().toString().removesuffix("/") + "/"
+    """A folder as Spark's file metadata spells it, ending in a slash."""
+    scheme, host, rest = _parts(spark, folder)
+    uri = getattr(spark._jvm, "java.net.URI")(scheme, host or None, rest, None, None)
+    return uri.toString().removesuffix("/") + "/"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    filesystem, location = locate(spark, path)
-    if not filesystem.mkdirs(location):
-        raise OSError(f"could not create {path}")
+    system, location = locate(spark, path)
+    system.create_dir(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    filesystem, location = locate(spark, source)
-    if exists(spark, target) or not filesystem.rename(location, locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+    if exists(spark, target):
+        raise FileExistsError(f"could not rename {source} to {target}, which exists")
+    system, location = locate(spark, source)
+    system.move(location, locate(spark, target)[1])
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or as many as it has; none if it does not exist."""
+    system, location = locate(spark, path)
+    try:
+        with system.open_input_stream(location, compression=None) as stream:
+            return stream.read(size)
+    except FileNotFoundError:
+        return b""
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file, such as a marker, and any folders above it."""
+    system, location = locate(spark, path)
+    system.create_dir(posixpath.dirname(location))
+    with system.open_output_stream(location, compression=None) as stream:
+        stream.write(text.encode())
 
 
 def refuse_existing(spark: SparkSession, output: str) -> None:
@@ -88,5 +119,21 @@ def refuse_existing(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"the output folder already exists: {output}")
 
 
-def _path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+def _type_of(spark: SparkSession, path: str) -> fs.FileType:
+    system, location = locate(spark, path)
+    return system.get_file_info(location).type
+
+
+def _parts(spark: SparkSession, path: str) -> tuple[str, str | None, str]:
+    scheme, host, rest = _SCHEME_HOST_PATH.fullmatch(str(path)).groups()
+    if scheme is None:
+        scheme, host, _ = _SCHEME_HOST_PATH.fullmatch(_default_system(spark)).groups()
+        working_folder = os.getcwd() if scheme == "file" else f"/user/{getpass.getuser()}"
+        rest = posixpath.join(working_folder, rest)
+    return scheme, host, posixpath.normpath("/" + rest.lstrip("/"))
+
+
+@cached_expression
+def _default_system(spark: SparkSession) -> str:
+    """Where Spark looks for a path without a scheme."""
+    return spark.sql("SET fs.defaultFS").first().value

@@ -1,16 +1,21 @@
-"""File access from inside tasks, for the two things that Spark's own formats cannot do.
+"""File access from inside tasks, for the three things that Spark's own formats cannot do.
 
-Spark's listings leave out hidden and empty files, and its writers choose their own file names.
-This module imports nothing from the package and is sent to the workers by value, so they need
-only PyArrow.
+Spark's listings leave out hidden and empty files, its writers choose their own file names, and
+its readers fail on plain text under a name such as ``.gz``. This module imports nothing from the
+package and is sent to the workers by value, so they need only PyArrow.
 """
 
+import bz2
+import gzip
 import os
 import posixpath
+import re
 import sys
 import uuid
+import zlib
 from codecs import BOM_UTF8
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import groupby, islice
 from urllib.parse import quote
 
@@ -21,18 +26,23 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENTRY_COLUMNS = "file_path string, is_pending boolean, byte_count bigint, modified_seconds bigint"
+_COMPRESSION_SUFFIX = r"\.(?i:bz2|deflate|gz|gzip|lz4|snappy|zstd?)"
+# The names that Spark's text reader takes for compressed files, as a pattern for Spark.
+COMPRESSED_NAME = rf"{_COMPRESSION_SUFFIX}\z"
+
+ENTRY_COLUMNS = "file_path string, is_pending boolean, byte_count bigint, modified_millis bigint"
 _ENTRY_TYPE = pa.struct(
     {
         "file_path": pa.string(),
         "is_pending": pa.bool_(),
         "byte_count": pa.int64(),
-        "modified_seconds": pa.int64(),
+        "modified_millis": pa.int64(),
     }
 )
 _ENTRIES_PER_BATCH = 10_000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 20
+_INFLATERS = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress}
 
 
 def open_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -43,7 +53,9 @@ def open_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
-def walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def walk(
+    root: str, budget: int, batches: Iterator[pa.RecordBatch], recursive: bool = True
+) -> Iterator[pa.RecordBatch]:
     """Examine the given paths under ``root``, and at most ``budget`` of the paths below them.
 
     Yields the files found, and as pending the paths not examined, for other tasks to share.
@@ -54,8 +66,8 @@ def walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         nonlocal budget
         info = info or system.get_file_info(posixpath.join(base, path))
         if info.is_file and not _is_checksum(system, info.path):
-            yield path, False, info.size, info.mtime_ns // 10**9
-        elif info.type == fs.FileType.Directory:
+            yield path, False, info.size, info.mtime_ns // 10**6
+        elif info.type == fs.FileType.Directory and (recursive or not path):
             for name, child in _children(system, info.path):
                 budget -= 1
                 if budget >= 0 or (child and child.is_file):
@@ -69,6 +81,14 @@ def walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY_TYPE))
 
 
+def paths_under(system: fs.FileSystem, folder: str) -> Iterator[str]:
+    """Every path below a folder, found only as it is asked for."""
+    for name, info in _children(system, folder):
+        yield (path := f"{folder}/{name}")
+        if os.path.isdir(path) if info is None else info.type == fs.FileType.Directory:
+            yield from paths_under(system, path)
+
+
 def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
     """The names in a folder, with their details where the listing brings those for free."""
     if isinstance(system, fs.LocalFileSystem):
@@ -87,17 +107,44 @@ def _is_checksum(system: fs.FileSystem, path: str) -> bool:
     return system.get_file_info(posixpath.join(folder, name[1 : -len(".crc")])).is_file
 
 
+def inflate(paths: pa.Array, contents: pa.Array) -> pa.Array:
+    """Decompress each file as its suffix says; content that is not so compressed stays as it is."""
+
+    def inflated(path: str, content: bytes) -> bytes:
+        with suppress(KeyError, OSError, EOFError, ValueError, zlib.error):
+            return _INFLATERS[path.rpartition(".")[2]](content)
+        return content
+
+    return pa.array(map(inflated, paths.to_pylist(), contents.to_pylist()), pa.binary())
+
+
+def escaped(path: str) -> str:
+    """A path under which Spark neither hides a file nor decompresses it.
+
+    A tilde is added at that end of a name which Spark would object to, or which has one already.
+    """
+    path = re.sub(r"(?<![^/])(?=[_.~])", "~", path)
+    return re.sub(rf"({_COMPRESSION_SUFFIX}|\._COPYING_|~)(?![^/])", r"\1~", path)
+
+
 def write_files(
-    root: str, as_text: bool, batches: Iterator[pa.RecordBatch]
+    root: str,
+    batches: Iterator[pa.RecordBatch],
+    as_text: bool = False,
+    keep_times: bool = False,
+    escape: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Write rows of (path, modification time in microseconds, bytes) as files under ``root``.
 
     Consecutive rows of one path make one file. It is written beside ``root`` and moved in when
     complete, so a lost or repeated task leaves no partial file in the tree. Only a mounted file
-    system lets the modification time be set. With ``as_text`` the rows are lines, and a first
-    line that starts with U+FEFF gets a byte order mark in front for readers to drop.
+    system lets the modification time be set, so on any other ``keep_times`` is an error. With
+    ``as_text`` the rows are lines, and a first line that starts with U+FEFF gets a byte order mark
+    in front for readers to drop.
     """
     system, base = open_system(root)
+    if keep_times and not isinstance(system, fs.LocalFileSystem):
+        raise OSError(f"cannot set modification times under {root}; restore to a mounted folder")
     system.create_dir(f"{base}.partial")
     partial = f"{base}.partial/{uuid.uuid4().hex}"
     written = 0
@@ -111,8 +158,9 @@ def write_files(
                 stream.write(content)
         if isinstance(system, fs.LocalFileSystem):
             os.utime(partial, ns=(micros * 1000, micros * 1000))
-        system.create_dir(posixpath.dirname(f"{base}/{path}"))
-        system.move(partial, f"{base}/{path}")
+        target = f"{base}/{escaped(path) if escape else path}"
+        system.create_dir(posixpath.dirname(target))
+        system.move(partial, target)
         written += 1
     yield pa.RecordBatch.from_pydict({"file_count": [written]})
 

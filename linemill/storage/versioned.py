@@ -4,11 +4,15 @@ Each commit is an ordinary Spark write to a new ``version=...`` folder, and coun
 left its success marker. A stop in mid-write therefore leaves the table as it was, and readers
 that are under way keep their files. The folder's name carries the label of the batch, so the
 data and the record that it was applied appear together. A table has one writer at a time.
+
+Before the write, the folder's name is noted under its number and under its label. Commits are
+found through these notes, so the history is never listed, however long it grows.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +22,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from linemill.session import no_rows
 from linemill.storage import filesystem
 
+MAX_DELTAS = 16
+
 _VERSION = "version"
 _LABEL = r"[A-Za-z0-9_.-]+"
-_FOLDER = re.compile(rf".*/{_VERSION}=(\d+)\.(full|delta)\.[0-9a-f]+\.({_LABEL})")
+_FOLDER = re.compile(rf"{_VERSION}=(\d+)\.(full|delta)\.[0-9a-f]+\.({_LABEL})")
+_LONGEST_NAME = 1024
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Version:
     """One commit. A full version stands for the whole table; a delta adds to those before it."""
 
@@ -43,20 +50,31 @@ class VersionedTable:
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(columns)
         self.partition_by = list(partition_by)
+        if self._find("number-1") is None:
+            self._note_existing_commits()
+
+    def commit_count(self) -> int:
+        """The number of the newest commit, found by bisection."""
+
+        def is_missing(number: int) -> bool:
+            return self._find(f"number-{number}") is None
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
 
-    def history(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        markers = f"{self.path}/{_VERSION}=*/{filesystem.SUCCESS_MARKER}"
-        versions = []
-        for marker in filesystem.matching(self.spark, markers):
-            folder = marker.rpartition("/")[0]
-            number, kind, label = _FOLDER.fullmatch(folder).groups()
-            versions.append(Version(int(number), kind == "full", label, folder))
-        return sorted(versions)
+    def has(self, label: str) -> bool:
+        """Whether the batch with this label has been applied."""
+        return self._find(f"label-{label}") is not None
 
     def labels(self) -> list[str]:
-        """The labels of the batches applied so far, oldest first."""
-        return [version.label for version in self.history()]
+        """The labels of all batches applied so far, oldest first."""
+        return [version.label for version in self._back_from(self.commit_count())][::-1]
+
+    def last_batch(self) -> Version | None:
+        """The newest commit that appended rows."""
+        return next((v for v in self._back_from(self.commit_count()) if not v.is_full), None)
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add rows, unless this label was committed before. Returns whether it wrote."""
@@ -66,40 +84,73 @@ class VersionedTable:
         """Make ``rows`` the whole table, unless this label was committed before."""
         return self._commit(rows, label, "full")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self.live_folders()).drop(_VERSION)
+    def fold(self, max_deltas: int = MAX_DELTAS, rows: Callable[[], DataFrame] | None = None):
+        """If a read needs over ``max_deltas`` commits, rewrite the table, or ``rows`` of it."""
+        if len(live := self._live_versions()) > max_deltas:
+            self.replace((rows or self.read)(), f"{live[-1].label}.folded")
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The current rows, or those just after the commit with the label ``as_of``."""
+        return self._scan(self.live_folders(as_of)).drop(_VERSION)
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote; none if the label is unknown."""
-        folders = [version.folder for version in self.history() if version.label == label]
-        return self._scan(folders).drop(_VERSION)
+        version = self._find(f"label-{label}")
+        return self._scan([version.folder] if version else []).drop(_VERSION)
 
     def read_in_step_with(self, other: "VersionedTable") -> DataFrame:
         """The appended rows, less the newest batch if ``other`` has not committed that yet."""
-        done = other.labels()
-        ahead = [version.folder for version in self.history()[-1:] if version.label not in done]
-        return self._scan([f for f in self.live_folders() if f not in ahead]).drop(_VERSION)
+        last = self.last_batch()
+        ahead = last.folder if last and not other.has(last.label) else None
+        return self._scan([f for f in self.live_folders() if f != ahead]).drop(_VERSION)
 
-    def live_folders(self) -> list[str]:
+    def live_folders(self, as_of: str | None = None) -> list[str]:
         """The folders that `read` needs. A retention job may expire Parquet files elsewhere."""
-        history = self.history()
-        start = max((i for i, version in enumerate(history) if version.is_full), default=0)
-        return [version.folder for version in history[start:]]
+        return [version.folder for version in self._live_versions(as_of)]
+
+    def _live_versions(self, as_of: str | None = None) -> list[Version]:
+        newest = self._find(f"label-{as_of}" if as_of else f"number-{self.commit_count()}")
+        live = []
+        for version in self._back_from(newest.number if newest else 0):
+            live.append(version)
+            if version.is_full:
+                break
+        return live[::-1]
+
+    def _back_from(self, newest: int) -> Iterator[Version]:
+        return (self._find(f"number-{number}") for number in range(newest, 0, -1))
+
+    def _find(self, note: str) -> Version | None:
+        name = filesystem.read_start(self.spark, f"{self.path}/_notes/{note}", _LONGEST_NAME)
+        parts = _FOLDER.fullmatch(name.decode())
+        if not (parts and filesystem.is_committed(self.spark, folder := f"{self.path}/{parts[0]}")):
+            return None
+        return Version(int(parts[1]), parts[2] == "full", parts[3], folder)
+
+    def _note(self, name: str, number: int, label: str) -> None:
+        for note in (f"label-{label}", f"number-{number}"):
+            filesystem.write_note(self.spark, f"{self.path}/_notes/{note}", name)
+
+    def _note_existing_commits(self) -> None:
+        """Index a table that has no notes. The first commit comes last, to show that it is done."""
+        for name in reversed(filesystem.names_in(self.spark, self.path)):
+            parts = _FOLDER.fullmatch(name)
+            if parts and filesystem.is_committed(self.spark, f"{self.path}/{name}"):
+                self._note(name, int(parts[1]), parts[3])
 
     def _commit(self, rows: DataFrame, label: str, kind: str) -> bool:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
-        history = self.history()
-        if any(version.label == label for version in history):
+        if self.has(label):
             return False
-        number = history[-1].number + 1 if history else 1
-        attempt = uuid.uuid4().hex[:8]
+        number = self.commit_count() + 1
+        name = f"{_VERSION}={number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
+        self._note(name, number, label)
         (
             rows.select(self.schema.names)
             .write.options(**filesystem.MARK_SUCCESS)
             .partitionBy(self.partition_by)
-            .parquet(f"{self.path}/{_VERSION}={number:010d}.{kind}.{attempt}.{label}")
+            .parquet(f"{self.path}/{name}")
         )
         return True
 
@@ -121,7 +172,7 @@ class KeyedTable(VersionedTable):
         columns: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
-        max_deltas: int = 16,
+        max_deltas: int = MAX_DELTAS,
     ):
         super().__init__(spark, path, columns, partition_by)
         self.key = list(key)
@@ -130,13 +181,26 @@ class KeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or overwrite rows by key. Deltas are folded together now and then."""
         wrote = self.append(rows, label)
-        if len(self.live_folders()) > self.max_deltas:
-            self.replace(self.read(), f"{label}.folded")
+        self.fold(self.max_deltas)
         return wrote
 
-    def read(self) -> DataFrame:
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str) -> bool:
+        """Upsert what ``reduce`` makes of each key's new rows together with its stored one.
+
+        ``reduce`` must give one row per key, and accept its own result.
+        """
+        if self.has(label):
+            return False
+        changes = reduce(rows).persist()
+        try:
+            touched = self.read().join(changes, self.key, "left_semi")
+            return self.upsert(reduce(changes.unionByName(touched)), label)
+        finally:
+            changes.unpersist()
+
+    def read(self, as_of: str | None = None) -> DataFrame:
         """The newest row of every key."""
-        folders = self.live_folders()
+        folders = self.live_folders(as_of)
         rows = self._scan(folders)
         if len(folders) > 1:
             values = [name for name in self.schema.names if name not in self.key]
@@ -155,13 +219,12 @@ class PartitionedTable(VersionedTable):
         """Replace the partitions that occur in ``rows`` and leave the others alone."""
         return self.append(rows, label or uuid.uuid4().hex)
 
-    def live_folders(self) -> list[str]:
+    def live_folders(self, as_of: str | None = None) -> list[str]:
         """For each partition, its folder in the newest version that holds it."""
-        versions = set(super().live_folders())
-        pattern = f"{self.path}/{_VERSION}=*/{self.partition_by[0]}=*"
-        newest = {}
-        for folder in filesystem.matching(self.spark, pattern):
-            version, _, partition = folder.rpartition("/")
-            if version in versions:
-                newest[partition] = folder
+        newest = {
+            name: f"{version}/{name}"
+            for version in super().live_folders(as_of)
+            for name in filesystem.names_in(self.spark, version)
+            if name.startswith(f"{self.partition_by[0]}=")
+        }
         return list(newest.values())

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="linemill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,7 +43,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         system, location = filesystem.locate(spark, folder)
-        system.delete(location, True)
+        system.delete_dir(location)
 
 
 def pin(rows: DataFrame) -> DataFrame:

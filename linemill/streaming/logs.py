@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators import logs
 from linemill.operators.access import access_requests, count_by_hour
+from linemill.sources.text import keeping_leading_marks
 from linemill.storage.versioned import KeyedTable
 from linemill.streaming.base import StreamJob, commit_updates
 
@@ -47,7 +48,7 @@ class LogRoutingStream(StreamJob):
         return {"routes": writer.option("path", self.output)}
 
     def read(self) -> DataFrame:
-        routed = self.spark.read.text(self.output)
+        routed = keeping_leading_marks(self.spark.read.text(self.output))
         # The route comes from the folder names, of which there are none before the first line.
         route = F.col("route") if "route" in routed.columns else F.lit(None).cast("string")
         return routed.select(route.alias("route"), F.col("value").alias("line"))

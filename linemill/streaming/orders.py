@@ -17,7 +17,7 @@ from linemill.operators.orders import (
     product_records,
     union_records,
 )
-from linemill.storage.versioned import KeyedTable, VersionedTable
+from linemill.storage.versioned import MAX_DELTAS, KeyedTable, VersionedTable
 from linemill.storage.workspace import pin
 from linemill.streaming.base import StreamJob, batch_label, process_batches
 
@@ -53,14 +53,15 @@ class AwaitProductsStream(StreamJob):
     and its product are there, with the name of that moment; later renames do not touch it.
 
     Held orders are rows of a table rather than per-key state, so any number can wait for one
-    product. They are never rewritten: an order waits exactly as long as its pid is not in the
-    catalog. The catalog is committed last, so a replayed batch finds the state it started from.
+    product. An order waits exactly as long as its pid is not in the catalog; released ones
+    are swept out of that table every ``max_deltas`` batches, so it does not grow with history.
+    The catalog is committed last, so a replayed batch finds the state it started from.
     """
 
     _ORDER = ["line_id", "id", "pid", "amount", "modified_at"]
     _PRODUCT = ["pid", "modified_at", "file_path", "line_id", "pname"]
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, max_deltas: int = MAX_DELTAS):
         super().__init__(spark, store)
         order = "line_id bigint, id string, pid string, amount int"
         product = f"{CATALOG_SCHEMA}, modified_at timestamp"
@@ -68,7 +69,9 @@ class AwaitProductsStream(StreamJob):
         self.released = VersionedTable(
             spark, f"{store}/released", f"{order}, pname string, released_at timestamp"
         )
-        self.catalog = KeyedTable(spark, f"{store}/catalog", product, ["pid"])
+        self.catalog = KeyedTable(
+            spark, f"{store}/catalog", product, ["pid"], max_deltas=max_deltas
+        )
 
     def writers(self, order_lines: DataFrame, product_lines: DataFrame):
         records = union_records(
@@ -91,24 +94,28 @@ class AwaitProductsStream(StreamJob):
         return released.unionByName(self.waiting().drop("modified_at"), allowMissingColumns=True)
 
     def _process(self, records: DataFrame, label: str) -> None:
-        if label in self.catalog.labels():
+        if self.catalog.has(label):
             return
         is_order = F.col("flag") == ORDER_FLAG
         arrived = records.where(~is_order).select(self._PRODUCT)
         known = self.catalog.read().select(self._PRODUCT)
-        new_pids = arrived.select("pid").distinct().join(known, "pid", "left_anti")
-        woken = lookup(self.held.read(), new_pids, "pid", "left_semi").select(self._ORDER)
-        orders = pin(records.where(is_order).select(self._ORDER).union(woken))
+        arrived_pids = arrived.select("pid").distinct()
+        new_pids = LookupTable(arrived_pids.join(known, "pid", "left_anti"), "pid")
+        orders = records.where(is_order).select(self._ORDER)
+        if new_pids.row_count:
+            woken = new_pids.join(self.held.read(), "left_semi").select(self._ORDER)
+            orders = pin(orders.union(woken))
 
         named = lookup(orders, _releases(orders, known.union(arrived)), ["pid", "modified_at"])
         self.released.append(named.where(F.col("released_at").isNotNull()), label)
         self.held.append(named.where(F.col("released_at").isNull()), label)
 
-        touched = known.join(arrived.select("pid").distinct(), "pid", "left_semi").union(arrived)
+        touched = known.join(arrived_pids, "pid", "left_semi").union(arrived)
         winners = touched.groupBy("pid").agg(
             F.min("modified_at").alias("modified_at"), F.max(product_line()).alias("last")
         )
         self.catalog.upsert(winners.select("pid", "modified_at", "last.*"), label)
+        self.held.fold(self.catalog.max_deltas, self.waiting)
 
 
 def _releases(orders: DataFrame, products: DataFrame) -> DataFrame:

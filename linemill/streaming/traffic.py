@@ -8,9 +8,10 @@ from linemill.functions.routing import PHONE_BUCKETS, PrefixBuckets
 from linemill.operators import traffic
 from linemill.operators.lookup import lookup
 from linemill.operators.ordering import RunningSum, scan_in_order
+from linemill.sinks.quarantine import REJECTED, mark_rejects
 from linemill.storage.versioned import KeyedTable, VersionedTable
 from linemill.storage.workspace import pin
-from linemill.streaming.base import StreamJob, commit_updates, process_batches
+from linemill.streaming.base import StreamJob, batch_label, commit_updates, process_batches
 
 DEFAULT_QUOTA_BYTES = 50 * 1024 * 1024
 
@@ -23,25 +24,29 @@ class FlowTotalsStream(StreamJob):
         self.buckets = buckets
         columns = f"{traffic.FLOW_SCHEMA}, bucket int"
         self.totals = KeyedTable(spark, f"{store}/totals", columns, ["bucket", "phone"], ["bucket"])
-        self.rejects = f"{store}/quarantine"
+        columns = "file_path string, reason string, line string"
+        self.rejects = VersionedTable(spark, f"{store}/quarantine", columns)
 
     def writers(self, lines: DataFrame):
-        parsed = traffic.parse_flow_lines(lines)
-        is_record = F.col("reason").isNull()
-        totals = traffic.with_bucket(traffic.total_by_phone(parsed.where(is_record)), self.buckets)
-        rejects = parsed.where(~is_record).select("file_path", "reason", "line")
-        return {
-            "totals": commit_updates(totals, self.totals.upsert),
-            "quarantine": rejects.writeStream.format("parquet").option("path", self.rejects),
-        }
+        return {"totals": lines.writeStream.foreachBatch(self._process)}
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
     def quarantine(self) -> DataFrame:
         """The lines that were skipped, with their file and the reason."""
-        columns = "file_path string, reason string, line string"
-        return self.spark.read.schema(columns).parquet(self.rejects)
+        return self.rejects.read_in_step_with(self.totals)
+
+    def _process(self, lines: DataFrame, batch_id: int) -> None:
+        """One pass over a batch's lines gives its subtotals, with the bad lines carried along."""
+        label, is_bad = batch_label(batch_id), F.col(REJECTED).isNotNull()
+        marked = mark_rejects(traffic.parse_flow_lines(lines), "phone", "up_flow", "down_flow")
+        subtotals = pin(traffic.total_by_phone(marked, REJECTED))
+        self.rejects.append(subtotals.where(is_bad).select(f"{REJECTED}.*"), label)
+        self.totals.merge(subtotals.where(~is_bad), self._totals_of, label)
+
+    def _totals_of(self, subtotals: DataFrame) -> DataFrame:
+        return traffic.with_bucket(traffic.total_by_phone(subtotals), self.buckets)
 
 
 class FlowDeduplicationStream(StreamJob):
@@ -65,7 +70,8 @@ class FlowDeduplicationStream(StreamJob):
             .agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
         )
         new_lines = sightings.where(F.col("first") == F.col("last")).select("line")
-        return {"records": commit_updates(traffic.flow_records(new_lines), self.records.append)}
+        records = traffic.flow_records(new_lines).select(self.records.schema.names)
+        return {"records": commit_updates(records, self.records.append)}
 
     def read(self) -> DataFrame:
         return self.records.read()
@@ -102,7 +108,7 @@ class QuotaAlertStream(StreamJob):
 
     def _process(self, records: DataFrame, label: str) -> None:
         """Alerts are committed before usage, so a replay still sees the usage it started from."""
-        if label in self.usage.labels():
+        if self.usage.has(label):
             return
         (first_month,) = records.agg(F.min("month_start")).first()
         is_open = F.col("month_start") >= F.lit(first_month)
@@ -122,6 +128,7 @@ class QuotaAlertStream(StreamJob):
         )
         self.alerts.append(self._first_crossings(records, at_risk), label)
         self.usage.upsert(usage.withColumn("used", checked_add("used", "added")), label)
+        self.alerts.fold()
 
     def _first_crossings(self, records: DataFrame, at_risk: DataFrame) -> DataFrame:
         running = scan_in_order(

@@ -1,6 +1,9 @@
 """Odd rows to add to the sample tables. All of this, broken text included, is made up for tests."""
 
+import bz2
 import datetime as dt
+import gzip
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,6 +96,18 @@ SMALL_FILES = {
     "empty/only/file": b"",
 }
 
+# Names that Spark's readers would hide or misread, were they restored as they are.
+MISLEADING_FILES = {
+    "in/notes.gz": b"plain text",
+    "in/packed.gz": gzip.compress(b"gzip words\n"),
+    "in/packed.bz2": bz2.compress(b"bzip2 words"),
+    "in/packed.deflate": zlib.compress(b"deflated words"),
+    "in/cut.gz": gzip.compress(b"cut short on purpose")[:-5],
+    "in/b.txt._COPYING_": b"copying words",
+    "in._COPYING_/~": b"tilde",
+    "~_in/notes.gz~": b"more tildes",
+}
+
 
 def _files(*files: tuple) -> list[dict]:
     """Line rows of several (path, day, landed, lines) files, with sparse and negative ids."""
@@ -133,11 +148,13 @@ def _odd_tables() -> dict[str, list[dict]]:
             ("join/x y%41+/order", 1, instant(3), ORDER_LINES),
             ("join/later/order.tsv", 1, instant(20), ORDER_LINES),
             ("join/latest/order.", 1, instant(30), ORDER_LINES),
+            ("join/_late/order.gz", 1, instant(30), ORDER_LINES),
             ("join/order.old.txt", 1, instant(4), ["P4\tfrom a file that is no order file\t1"]),
         ),
         "product_feeds": _files(
             ("join/q.txt", 1, instant(3), ["P1\ta", "P1\ta", "", "P1\tb", "P1\ta", "\tno pid"]),
             ("join/q r", 1, instant(20), ["P1\tlate but older", "P2\tnull", "P3\t\tx", "P3\t"]),
+            ("join/z/.hidden/_pd.txt", 1, instant(21), ["P4\tfrom a hidden name"]),
             ("join/q!r", 1, instant(21), ["P2\trenamed", "077\tb", "0077\ta", None]),
         ),
         "small_files": [
@@ -146,7 +163,7 @@ def _odd_tables() -> dict[str, list[dict]]:
                 "modified_at": instant(9) + dt.timedelta(microseconds=999_999),
                 "file_bytes": content,
             }
-            for path, content in SMALL_FILES.items()
+            for path, content in (SMALL_FILES | MISLEADING_FILES).items()
         ],
         "file_listing": [
             *_listed("/returns", 1, ..., 1),

@@ -67,6 +67,8 @@ def test_totals_survive_a_stop_and_count_a_batch_once(spark, tmp_path):
     assert not totals.merge(first, "1")
     expected = [("a", 11, 22, 33, 2, instant(3)), ("", -1, 0, -1, 1, instant(3))]
     assert_same_rows(totals.read(), expected)
+    assert totals.merge(first, "3")
+    assert_same_rows(totals.table.read_commit("3"), [("a", 12, 24, 36, 3, instant(3))])
 
 
 def test_a_correction_rewrites_only_its_days(spark, tmp_path):
@@ -91,7 +93,7 @@ def test_word_counts_finish_a_stopped_run_and_count_a_path_once(spark, tmp_path,
 
     counts = WordCounts(spark, tmp_path)
     assert counts.update(landed(1))
-    stop_once(monkeypatch, counts.counts, "replace")
+    stop_once(monkeypatch, counts.counts, "upsert")
     with pytest.raises(RuntimeError, match="stopped"):
         counts.update(landed(2))
     counts = WordCounts(spark, tmp_path)

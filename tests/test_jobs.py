@@ -2,17 +2,20 @@
 
 import datetime as dt
 import random
+from itertools import permutations
 
 import pytest
 
 from linemill.cli import main
 from linemill.jobs.files import summarize_compaction
+from linemill.jobs.orders import join_orders
 from linemill.sources.text import read_output
 from tests import brute_force
 from tests.odd_rows import SMALL_FILES
 from tests.support import (
     assert_same_rows,
     flow_line,
+    physical_plan,
     settings,
     write_files,
     written_bytes,
@@ -107,6 +110,12 @@ def test_an_overflowing_total_fails_the_job(run):
     run("flow_totals_job", {"a.log": [flow_line("136", 2**62, 0)] * 2}, status=1)
 
 
+def test_the_order_of_lines_cannot_make_a_total_overflow(run, output):
+    orders = enumerate(permutations([2**62, 2**62, -(2**62)]))
+    run("flow_totals_job", {"a.log": [flow_line(n, up, 0) for n, ups in orders for up in ups]})
+    assert written_lines(output) == [f"{n}\t{2**62}\t0\t{2**62}" for n in range(6)]
+
+
 def test_sort_is_global_across_files(cluster, run, output):
     pick = random.Random(2)
     records = [(pick.choice("abé"), pick.randint(-3, 9), pick.randint(0, 9)) for _ in range(400)]
@@ -160,10 +169,21 @@ def test_folder_join_is_in_pid_order(cluster, run, output):
 
 def test_lookup_join_passes_amounts_through(run, output, tmp_path):
     products = write_files(tmp_path / "products", {"pd.txt": PRODUCTS})
-    files = {"sales": [*ORDERS[1:], "A5\t01\tx"]}
+    files = {"sales": [*ORDERS[1:], "A5\t01\tx", "A6\t01"]}
     run("order_join_lookup_job", files, "--product-file", f"{products}/pd.txt")
-    expected = ["A2\tblue ink\t007", "A3\tnull\t5", "A4\tnull\t1", "A1\t钢笔\t2", "A5\t钢笔\tx"]
+    expected = ["A2\tblue ink\t007", "A1\t钢笔\t2", "A5\t钢笔\tx", "A3\tnull\t5", "A4\tnull\t1"]
     assert written_lines(output) == expected
+    assert written_lines(output / "_quarantine/orders") == ["too_few_fields\tsales\tA6\t01"]
+
+
+@pytest.mark.parametrize("lookup", [False, True])
+def test_a_join_returns_what_it_wrote_without_reading_its_input_again(spark, tmp_path, lookup):
+    files = {"order": ["B\t2\t1", "\ufeffA\t1\t1"], "pd": ["1\tnull"]}
+    source = write_files(tmp_path / "input", files)
+    options = {"lookup": True, "product_file": f"{source}/pd"} if lookup else {}
+    rows = join_orders(spark, source + "/order" * lookup, str(tmp_path / "output"), **options)
+    assert "Join" not in physical_plan(rows) and not any(source in f for f in rows.inputFiles())
+    assert_same_rows(rows.drop("amount"), [("\ufeffA", "null"), ("B", None)])
 
 
 def test_the_last_product_line_wins_across_files_and_their_parts(spark, run, output):
@@ -194,6 +214,19 @@ def test_compaction_keeps_every_line_in_its_folder(spark, run, output):
     assert_same_rows(summarize_compaction(spark, str(output)), expected)
 
 
+def test_compaction_commits_nothing_if_a_file_would_go_unread(run, output):
+    run("compaction_job", {"a.txt": ["1"], "b.txt._COPYING_": ["2"]}, status=1)
+    assert not output.exists()
+
+
+@pytest.mark.parametrize("command", ["compaction_job", "log_cleaning_job --min-fields 1"])
+def test_a_first_line_that_starts_like_a_byte_order_mark_is_written_exactly(run, output, command):
+    job, *options = command.split()
+    run(job, {"a": ["\ufeff\ufeffx"]}, *options)
+    written = b"".join(part.read_bytes() for part in output.rglob("part-*.txt"))
+    assert written == "\ufeffx\n".encode()
+
+
 def test_an_existing_output_is_refused_and_left_alone(run, output):
     write_files(output, {"precious": ["keep"]})
     for job in ["word_count_job", "flow_sort_job", "order_join_folder_job", "compaction_job"]:

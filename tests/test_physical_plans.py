@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from linemill.jobs import orders as order_jobs
+from linemill.operators.traffic import flow_records
+from linemill.operators.traffic_reports import top_records_per_phone
 from linemill.plans import logs, orders, traffic, words
-from tests.support import physical_plan
+from tests.support import flow_line, line_rows, line_table, physical_plan, write_files
 
 
 def shuffles(plan: str) -> int:
@@ -46,3 +49,33 @@ def test_totals_read_one_column_split_it_once_and_combine_before_the_shuffle(spa
 def test_the_two_joins_use_their_own_strategies(spark, tables):
     assert "SortMergeJoin" in physical_plan(orders.join_shuffle_lookup(spark, tables))
     assert "BroadcastHashJoin" in physical_plan(orders.join_broadcast_lookup(spark, tables))
+
+
+def counted(rows, counter):
+    """The same rows; each that is read is added to the accumulator."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+@pytest.mark.parametrize("lookup", [False, True])
+def test_a_join_job_and_its_result_read_the_orders_once(spark, tmp_path, monkeypatch, lookup):
+    read, parse = spark.sparkContext.accumulator(0), order_jobs.parse_order_lines
+    monkeypatch.setattr(
+        order_jobs, "parse_order_lines", lambda lines, **how: parse(counted(lines, read), **how)
+    )
+    source = write_files(tmp_path / "in", {"order": ["A\t1\t1", "bad"] * 5, "pd": ["1\tpen"]})
+    options = {"lookup": True, "product_file": f"{source}/pd"} if lookup else {}
+    rows = order_jobs.join_orders(spark, source + "/order" * lookup, f"{tmp_path}/out", **options)
+    assert (len(rows.collect()), read.value) == (5, 10)
+
+
+def test_top_records_and_their_totals_share_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+    lines = line_table(spark, line_rows([flow_line("a", up, 0) for up in range(10)]))
+    top = top_records_per_phone(flow_records(counted(lines, read)))
+    assert (len(top.collect()), read.value) == (3, 10)

@@ -31,8 +31,11 @@ def test_lines(spark, tables, readable):
     assert_same_rows(files.scan_small_files(spark, tables), [row[::2] for row in numbered])
 
 
-def test_word_counts(spark, tables, sightings):
-    counts = sorted(Counter(word for word, _ in sightings).items())
+def test_word_counts_inflate_only_what_is_really_compressed(spark, tables, readable):
+    packed = {"in/packed.gz": "gzip", "in/packed.bz2": "bzip2", "in/packed.deflate": "deflated"}
+    lines = [line for file in readable if file["file_path"] not in packed for line in file["lines"]]
+    lines += [f"{word} words" for word in packed.values()]
+    counts = sorted(Counter(w for line in lines for w in brute_force.fields(line, " ")).items())
     assert_same_rows(words.word_count_small_files(spark, tables), counts)
     placed = [(*count, pos) for pos, count in enumerate(counts, 1)]
     assert_same_rows(words.small_files_word_count_job(spark, tables), placed)

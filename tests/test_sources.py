@@ -65,9 +65,26 @@ def test_large_and_small_files_are_numbered_alike(cluster, tmp_path):
     folder = write_files(tmp_path, {**files, "a.gz": gzip.compress(b"x\ny"), "_a=b/c": b"-" * 99})
     expected = numbered_lines({**files, "a.gz": b"x\ny"})
     with settings(cluster, {"spark.sql.files.maxPartitionBytes": "150"}):
-        assert_same_rows(small_files.read_numbered_lines(cluster, folder, 25), expected)
-        lines = small_files.read_small_files(cluster, folder, 25).select("file_path", "line")
-        assert_same_rows(lines, [row[::2] for row in expected])
+        numbered = small_files.read_numbered_lines(cluster, folder, 25, decompress=True)
+        assert_same_rows(numbered, expected)
+        lines = small_files.read_small_files(cluster, folder, 25, decompress=True)
+        assert_same_rows(lines.select("file_path", "line"), [row[::2] for row in expected])
+
+
+def test_a_suffix_alone_changes_nothing_at_any_size(spark, tmp_path):
+    files = {"small.gz": b"plain", "large.gz": b"plain\n" * 20, "packed.gz": gzip.compress(b"x")}
+    lines = small_files.read_numbered_lines(spark, write_files(tmp_path, files), 25)
+    assert_same_rows(lines, numbered_lines(files))
+
+
+def test_a_tree_too_large_for_one_scan_is_read_in_shares(spark, tmp_path, monkeypatch):
+    files = {**SMALL_FILES, **{f"many/[{n}]*": b"%d\n" % n * n for n in range(30)}}
+    scan, sizes = small_files._scan, []
+    monkeypatch.setattr(small_files, "FILES_PER_SCAN", 12)
+    monkeypatch.setattr(small_files, "_scan", lambda *a: sizes.append(len(a[1])) or scan(*a))
+    lines = small_files.read_small_files(spark, write_files(tmp_path, files), 70)
+    assert_same_rows(lines.select("file_path", "line"), [row[::2] for row in numbered_lines(files)])
+    assert max(sizes) < 20
 
 
 def test_the_name_of_the_order_file_is_a_parameter(spark, tmp_path):
@@ -84,6 +101,8 @@ def test_inventory_lists_every_file_but_no_checksums(spark, tmp_path):
         os.utime(tmp_path / path, (0, instant(3).timestamp() + 0.9))
     expected = [(p, p.rpartition("/")[2], len(data), instant(3)) for p, data in files.items()]
     assert_same_rows(list_files(spark, folder, paths_per_task=3), expected)
+    at_the_top = [row for row in expected if "/" not in row[0]]
+    assert_same_rows(list_files(spark, folder, paths_per_task=1, recursive=False), at_the_top)
 
 
 def test_restored_files_keep_bytes_and_times(spark, tmp_path):
@@ -129,7 +148,18 @@ def test_a_walk_on_a_file_system_that_is_not_mounted(tmp_path, monkeypatch):
 
     def walked(path):
         batches = task_files.walk("remote:/root", 0, iter([pa.record_batch({"file_path": [path]})]))
-        return pa.Table.from_batches(batches).drop_columns("modified_seconds")
+        return pa.Table.from_batches(batches).drop_columns("modified_millis")
 
     assert_same_rows(walked(""), [("a", False, 1), ("sub", True, None)])
     assert_same_rows(walked("sub"), [("sub/b", False, 3)])
+
+
+def test_a_store_that_cannot_keep_times_refuses_rather_than_lose_them(tmp_path, monkeypatch):
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(task_files, "open_system", lambda _: (remote, "root"))
+    files = [pa.record_batch({"path": ["a"], "micros": [0], "content": [b"1"]})]
+    with pytest.raises(OSError, match="modification times"):
+        list(task_files.write_files("remote:/root", iter(files), keep_times=True))
+    assert not list(tmp_path.iterdir())
+    list(task_files.write_files("remote:/root", iter(files)))
+    assert (tmp_path / "root/a").read_bytes() == b"1"

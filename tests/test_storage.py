@@ -1,12 +1,13 @@
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
 import pytest
 
 from linemill.session import child_session
-from linemill.storage import workspace
+from linemill.storage import filesystem, workspace
 from linemill.storage.versioned import KeyedTable, PartitionedTable, VersionedTable
-from tests.support import assert_same_rows, failing, frame, settings
+from tests.support import assert_same_rows, failing, frame, settings, write_files
 
 COLUMNS = "key string, value int"
 
@@ -26,6 +27,8 @@ def test_appends_and_replacements(spark, tmp_path):
     assert_same_rows(table.read(), [("b", 4)])
     assert_same_rows(earlier, [("a", 1), ("a", 2)])
     assert table.labels() == ["first", "second", "third"]
+    without_notes = copytree(table.path, tmp_path / "copy", ignore=ignore_patterns("_notes"))
+    assert VersionedTable(spark, without_notes, COLUMNS).labels() == table.labels()
 
 
 def test_an_unfinished_commit_does_not_count(spark, tmp_path):
@@ -67,17 +70,44 @@ def test_partitioned_table_replaces_only_the_partitions_given(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 2)])
 
 
+def test_a_commit_looks_at_few_files_however_long_the_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, COLUMNS, ["key"])
+    for number in range(1, 501):
+        name = f"version={number:010d}.full.0.old-{number}"
+        notes = f"_notes/number-{number}", f"_notes/label-old-{number}"
+        write_files(tmp_path, {**dict.fromkeys(notes, name.encode()), f"{name}/_SUCCESS": b""})
+    locate, calls = filesystem.locate, []
+    monkeypatch.setattr(filesystem, "locate", lambda *a: calls.append(a) or locate(*a))
+    monkeypatch.delattr(filesystem, "names_in")
+    assert table.upsert(rows(spark, a=1), "new")
+    assert len(calls) < 100
+    assert table.commit_count() == 501 and not table.upsert(rows(spark, a=2), "old-7")
+    assert_same_rows(table.read(), [("a", 1)])
+
+
+def test_paths_are_qualified_as_spark_does(spark, tmp_path):
+    for path, expected in [
+        ("a/../b c/", f"file:{Path.cwd()}/b c"),
+        ("file:///x//y", "file:/x/y"),
+        ("/x/10:30", "file:/x/10:30"),
+        ("hdfs://host:8020/x/", "hdfs://host:8020/x"),
+        ("s3a://bucket", "s3a://bucket/"),
+    ]:
+        assert filesystem.qualified(spark, path) == expected
+    write_files(tmp_path, {"a/b.txt": b"1"})
+    assert filesystem.matches_anything(spark, f"{tmp_path}/{{a,z}}/*.txt")
+    assert not filesystem.matches_anything(spark, f"{tmp_path}/*/c*")
+
+
 def test_a_temporary_folder_removes_only_itself(spark, tmp_path):
     session = SimpleNamespace(
-        conf={workspace.SHARED_FOLDER_SETTING: str(tmp_path)},
-        sparkContext=spark.sparkContext,
-        _jvm=spark._jvm,
-        _jsparkSession=spark._jsparkSession,
+        conf={workspace.SHARED_FOLDER_SETTING: f"file:{tmp_path}"}, sparkContext=spark.sparkContext
     )
-    neighbour = Path(workspace.new_path(session, "kept"))
+    neighbour = Path(workspace.new_path(session, "kept").removeprefix("file:"))
     neighbour.mkdir(parents=True)
     with workspace.temporary_folder(session) as folder:
-        assert Path(folder).parent == neighbour.parent and tmp_path in neighbour.parents
+        assert Path(folder.removeprefix("file:")).parent == neighbour.parent
+        assert tmp_path in neighbour.parents
     assert list(neighbour.parent.iterdir()) == [neighbour]
 
 

@@ -8,7 +8,7 @@ import pytest
 from linemill.cli import main
 from linemill.sources.tables import DATED_LINE_COLUMNS, watch_table
 from linemill.sources.text import watch_lines
-from linemill.streaming.logs import HourlyAccessStream, LogRoutingStream
+from linemill.streaming.logs import HourlyAccessStream, LogCleaningStream, LogRoutingStream
 from linemill.streaming.orders import AwaitProductsStream, OrderLookupStream
 from linemill.streaming.traffic import FlowDeduplicationStream, FlowTotalsStream, QuotaAlertStream
 from linemill.streaming.words import WordCountStream
@@ -72,7 +72,7 @@ def test_totals_are_current_after_each_batch_and_a_replay_adds_nothing(spark, tm
 
 
 def test_lines_are_recognised_after_a_restart(spark, tmp_path, inbox, monkeypatch):
-    a, b = flow_line("a", 1, 2), flow_line("b", 3, 4)
+    a, b = flow_line("a", 2**63 - 1, 2), flow_line("b", 3, 4)
     job = FlowDeduplicationStream(spark, tmp_path / "store")
     inbox.land([a, a], day=1)
     stop_once(monkeypatch, job.records, "append")
@@ -80,7 +80,7 @@ def test_lines_are_recognised_after_a_restart(spark, tmp_path, inbox, monkeypatc
         catch_up(job, inbox)
     inbox.land([b, a, a + "\t", b], day=25)
     catch_up(job, inbox)
-    assert_same_rows(job.records.read_commit("batch-0"), [(a, "a", 1, 2)])
+    assert_same_rows(job.records.read_commit("batch-0"), [(a, "a", 2**63 - 1, 2)])
     assert_same_rows(job.read().select("line"), [(a,), (a + "\t",), (b,)])
 
 
@@ -160,6 +160,29 @@ def test_orders_wait_for_their_product_across_a_stop(spark, tmp_path, inbox, mon
     )
 
 
+def test_the_held_orders_do_not_grow_with_history(spark, tmp_path, inbox):
+    products = Inbox(spark, tmp_path / "products")
+    job = AwaitProductsStream(spark, tmp_path / "store", max_deltas=2)
+    for day in range(1, 6):
+        products.land([f"{day - 1}\tpen"], day)
+        inbox.land([f"A\t{day}\t1"], day)
+        catch_up(job, inbox, products)
+        assert job.held.read().count() <= 2
+        assert max(len(table.live_folders()) for table in (job.held, job.catalog)) <= 2
+    assert_same_rows(job.read().select("pid", "pname"), zip("12345", ["pen"] * 4 + [None]))
+
+
+def test_cleaning_loses_and_repeats_nothing_after_a_stop_in_mid_batch(spark, tmp_path):
+    job = LogCleaningStream(spark, tmp_path / "store", min_fields=2)
+    files = {"1": ["a b", "a b", "short"], "2": ["c d", "stop here"]}
+    lines = watch_lines(spark, write_files(tmp_path / "inbox", files))
+    with pytest.raises(Exception, match="stopped"):
+        job.catch_up(lines.where("assert_true(line != 'stop here', 'stopped') IS NULL"))
+    write_files(tmp_path / "inbox", {"3": ["e f"]})
+    job.catch_up(lines)
+    assert_same_rows(job.read(), zip("11223", ["a b", "a b", "c d", "stop here", "e f"]))
+
+
 def test_the_command_line_catches_up_with_a_folder(spark, tmp_path):
     for files in [{"a": ["x y"]}, {"b": ["x"]}]:
         inbox = write_files(tmp_path / "inbox", files)
