@@ -44,16 +44,17 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest)
     members = members.select("group", "node", weight.alias("weight"))
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
     hands = _parts(F.col("n"), F.col("total"), HAND_WEIGHT).alias("hands")
-    members = write_down(members.join(sizes.where(F.col("n") > 1).select("group", hands), "group"))
+    groups = write_down(sizes.where(F.col("n") > 1).select("group", hands))
 
-    labels = _components(_dealt_into_hands(members), payloads, test)
-    large = members.where(F.col("hands") > 1)
+    labels = _components(_dealt_into_hands(members.join(groups, "group")), payloads, test)
+    large = groups.where(F.col("hands") > 1)
     if large.isEmpty():
         return labels
-    tiles = write_down(_rest_against_all(write_down(_labelled(large, labels))))
-    if tiles.isEmpty():
+    members = write_down(_labelled(members.join(large, "group"), labels))
+    layouts = write_down(_unsettled_groups(members))
+    if layouts.isEmpty():
         return labels
-    merges = _components(tiles, payloads, test)
+    merges = _components(_rest_against_all(members.join(layouts, "group")), payloads, test)
     relabelled = _labelled(labels.toDF("member", "node"), merges).select("member", "label")
     return write_down(merges.join(labels, "node", "left_anti").union(relabelled))
 
@@ -69,17 +70,17 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _dealt_into_hands(members: DataFrame) -> DataFrame:
     deal = F.explode(F.sequence(F.lit(1), F.least("hands", F.lit(2)))).alias("deal")
-    hand = F.pmod(F.xxhash64("group", "node", "deal"), "hands").alias("hand")
+    hand = F.pmod(F.xxhash64("group", "node", "deal"), "hands")
     return members.select("*", deal).select(
-        F.struct("group", "deal", hand).alias("tile"),
+        F.xxhash64("group", "deal", hand).alias("tile"),
         "node",
         F.col("node").alias("label"),
         F.col("node").alias("side"),
     )
 
 
-def _rest_against_all(members: DataFrame) -> DataFrame:
-    """Tiles in which every pair of a group meets, but for those within its heaviest component."""
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The groups with several labels: the heaviest, and how many blocks it and the rest make."""
     components = members.groupBy("group", "label").agg(
         F.sum("weight").alias("total"), F.count("*").alias("n")
     )
@@ -89,25 +90,26 @@ def _rest_against_all(members: DataFrame) -> DataFrame:
         F.sum("n").alias("n"),
     )
     rest = F.col("n") - F.col("bulk.n"), F.col("total") - F.col("bulk.total")
-    layouts = groups.where(F.col("n") > F.col("bulk.n")).select(
+    return groups.where(F.col("n") > F.col("bulk.n")).select(
         "group",
         F.col("bulk.label").alias("bulk_label"),
         _parts(F.col("bulk.n"), F.col("bulk.total"), BLOCK_WEIGHT).alias("bulk_blocks"),
         _parts(*rest, BLOCK_WEIGHT).alias("rest_blocks"),
     )
+
+
+def _rest_against_all(members: DataFrame) -> DataFrame:
+    """Tiles in which every pair of a group meets, but for those within its bulk."""
     # The blocks of the rest are numbered first.
     in_bulk, draw = F.col("label") == F.col("bulk_label"), F.xxhash64("group", "node")
     bulk_block = F.col("rest_blocks") + F.pmod(draw, "bulk_blocks")
     block = F.when(in_bulk, bulk_block).otherwise(F.pmod(draw, "rest_blocks"))
     partners = F.col("rest_blocks") + F.when(in_bulk, 0).otherwise(F.col("bulk_blocks"))
     partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    pair = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
+    tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
     side = F.when(block == F.col("partner"), F.col("node")).otherwise(block)
-    return (
-        members.join(layouts, "group")
-        .select("*", partner)
-        .select(F.struct("group", *pair).alias("tile"), "node", "label", side.alias("side"))
-    )
+    seats = members.select("*", partner)
+    return seats.select(tile.alias("tile"), "node", "label", side.alias("side"))
 
 
 def _components(seats: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
@@ -122,7 +124,7 @@ def _components(seats: DataFrame, payloads: DataFrame, test: PairTest) -> DataFr
     )
     links = tiles.mapInArrow(partial(_link_tiles, test), "src bigint, dst bigint")
     with freeing_shuffle_files(links.sparkSession):
-        return write_down(connected_components(links))
+        return connected_components(links)
 
 
 def _link_tiles(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@
    the node's *prefix*.
 3. Within the prefix lists, collisions are counted, and pairs above the match threshold retained.
 4. Those pairs are confirmed on their full sets.
+
+Aggregates are written down before they are joined back, since Spark splits the hot keys of a join
+only if both of its sides come straight from a shuffle.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import binary_array, list_array, mix, sums, text_batches
+from linemill.llm.arrays import binary_array, mix, sums, text_batches
 from linemill.llm.corpus import keyed_rows, plain_text, row_key, with_type_of, write_down
 from linemill.llm.linking import link_within_groups
 from linemill.llm.minhash import Similarity
@@ -69,7 +72,7 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .select("fingerprint", "row_key", F.coalesce("component", "node").alias("component"))
     )
-    keepers = shared.groupBy("component").agg(_least_key().alias("keeper"))
+    keepers = write_down(shared.groupBy("component").agg(_least_key().alias("keeper")))
     keepers = shared.join(keepers, "component").select("fingerprint", "keeper")
     rows = lookup(signed.select("row_key", "n_shingles", "fingerprint"), keepers, "fingerprint")
     return rows.withColumn("keeper", F.coalesce("keeper", "row_key"))
@@ -92,23 +95,25 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "row_key": batch["row_key"],
                     "n_shingles": np.diff(offsets),
                     "fingerprint": binary_array(np.column_stack(halves).ravel(), 2 * rows),
-                    "signature": list_array(signatures.view(np.int64), each_signature),
+                    "signature": binary_array(signatures, each_signature),
                     "sketch": binary_array(mix(signatures).astype(np.uint8), each_signature),
                 }
             )
 
-    columns = "n_shingles bigint, fingerprint binary, signature array<bigint>, sketch binary"
+    columns = "n_shingles bigint, fingerprint binary, signature binary, sketch binary"
     return texts.mapInArrow(sign, with_type_of(texts, "row_key", columns))
 
 
 def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the pairs that reach the match threshold."""
-    postings = nodes.select("node", F.posexplode_outer("signature").alias("coordinate", "value"))
-    postings = postings.select("node", F.xxhash64("coordinate", "value").alias("group"))
-    lengths = postings.groupBy("group").count().where(F.col("count") > 1)
+    coordinate = F.explode(F.sequence(F.lit(0), F.lit(similarity.coordinates - 1)))
+    value = F.substr("signature", 8 * F.col("coordinate") + 1, F.lit(8))
+    postings = nodes.withColumn("coordinate", coordinate)
+    postings = postings.select("node", F.xxhash64("coordinate", value).alias("group"))
+    lengths = write_down(postings.groupBy("group").count().where(F.col("count") > 1))
     longest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
     prefixes = write_down(
-        postings.join(lengths, "group")
+        postings.join(lengths.hint("shuffle_hash"), "group")
         .withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") >= similarity.min_matches)
         .select("group", "node")
