@@ -17,7 +17,9 @@ from linemill.storage.workspace import materialize
 STEPS_PER_CHECK = 4
 
 
-def connected_components(links: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
+def connected_components(
+    links: DataFrame, edges_per_task: int = 100_000, *, few_repeats: bool = False
+) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the nodes it reaches.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each step every node
@@ -25,9 +27,10 @@ def connected_components(links: DataFrame, edges_per_task: int = 100_000) -> Dat
     edges, which includes its neighbours. The graph shrinks by at least a constant factor per step,
     so even a long chain takes only a logarithmic number of them. As it shrinks, fewer tasks take
     part, each with about ``edges_per_task`` edges or more, which saves the last steps.
+    ``few_repeats`` saves the shuffle that removes repeated links before the first.
     """
     merges = []
-    edges = materialize(_simple(links))
+    edges = materialize(links.where("src != dst") if few_repeats else _simple(links))
     while edge_count := edges.count():
         shares = edges.coalesce(math.ceil(edge_count / edges_per_task))
         targets = _merge_targets(shares, seed=len(merges))
