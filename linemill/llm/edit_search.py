@@ -8,10 +8,11 @@ places of the walk is then a locality-sensitive hash, which is repeated to reach
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 
-from linemill.llm.arrays import GOLDEN, random_words, ranges
+from linemill.llm.arrays import GOLDEN, balanced_runs, offsets_of, random_words, ranges
 from linemill.llm.words import hash_windows, window_starts
 
 # A walk moves on at every other step, on average.
@@ -22,6 +23,7 @@ SIZE_SPREAD = 1 / 8
 _TRIALS = 1000
 _WALKS_PER_TRIAL_STEP = 4
 _SYMBOLS_IN_MEMORY = 1 << 21
+_WINDOWS_PER_STEP = 1024
 _FILTER_BITS = 22
 
 
@@ -110,7 +112,11 @@ def closest_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 def index_items(search: EditSearch, words: np.ndarray, offsets: np.ndarray) -> dict:
-    """The hash tables of some items, as plain arrays that can be broadcast."""
+    """The hash tables of some items, as plain arrays that can be broadcast.
+
+    There is a table for each window ``size``: the sorted ``hashes`` of its ``items`` under its
+    ``walks``, and the ``grams``, or runs of ``width`` words, that those items have.
+    """
     lengths, tables = np.diff(offsets), []
     may_occur = np.zeros(1 << _FILTER_BITS, bool)
     waiting = np.flatnonzero(lengths)
@@ -193,17 +199,19 @@ def _windows_worth_embedding(table: dict, places, grams, offsets: np.ndarray) ->
 def _collisions(search, table, words, offsets, starts) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each text and item that share a hash, and the starts of the windows in which they do."""
     hits: dict[tuple[int, int], list[int]] = {}
-    stride = max(_SYMBOLS_IN_MEMORY // len(table["hashes"]), 1)
-    for some in (starts[first : first + stride] for first in range(0, len(starts), stride)):
+    for first in range(0, len(starts), _WINDOWS_PER_STEP):
+        some = starts[first : first + _WINDOWS_PER_STEP]
         texts = np.searchsorted(offsets, some, "right") - 1
         hashes = search.hashes(words, some, offsets[texts + 1], table["size"], table["walks"])
         low = table["hashes"].searchsorted(hashes)
         window, sample = np.nonzero(table["hashes"].take(low, mode="clip") == hashes)
         low = low[window, sample]
         counts = table["hashes"].searchsorted(hashes[window, sample], "right") - low
-        pairs = table["items"][ranges(low, counts)] * len(some) + np.repeat(window, counts)
-        for item, window in zip(*np.divmod(np.unique(pairs), len(some))):
-            hits.setdefault((int(texts[window]), int(item)), []).append(some[window])
+        for run in starmap(slice, balanced_runs(offsets_of(counts), _SYMBOLS_IN_MEMORY)):
+            items = table["items"][ranges(low[run], counts[run])]
+            pairs = np.unique(items * len(some) + np.repeat(window[run], counts[run]))
+            for item, hit in zip(*np.divmod(pairs, len(some))):
+                hits.setdefault((int(texts[hit]), int(item)), []).append(some[hit])
     return ((text, item, np.array(found)) for (text, item), found in hits.items())
 
 
