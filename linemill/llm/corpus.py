@@ -22,7 +22,9 @@ def row_key(*more: str) -> Column:
 
     It is the id, and a hash of the text and of any further columns. Keys sort by id first.
     """
-    return F.struct("doc_id", F.xxhash64("text", *more).alias("content")).alias("row_key")
+    # Declared nullable, as it is once stored: a join that casts its key cannot reuse its shuffle.
+    content = F.when(F.lit(1) == 1, F.xxhash64("text", *more))
+    return F.struct("doc_id", content.alias("content")).alias("row_key")
 
 
 def keyed_rows(documents: DataFrame, *more: str) -> DataFrame:

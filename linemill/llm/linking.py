@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import BATCH_BYTES, balanced_runs, offsets_of, owners
 from linemill.llm.corpus import freeing_shuffle_files, write_down
 from linemill.operators.graph import connected_components
-from linemill.operators.local_components import least_linked
+from linemill.operators.local_components import EDGES_PER_CHUNK, least_linked
 
 # A member weighs 1, and 1 more for every so many bytes that it brings into a tile.
 BYTES_PER_WEIGHT = 8192
@@ -30,31 +30,26 @@ BLOCK_WEIGHT = 256
 PairTest = Callable[[pa.StructArray, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+def link_within_groups(members: DataFrame, test: PairTest) -> DataFrame:
     """Label each ``node`` that is linked to another with a ``component``, one of its nodes.
 
-    ``members`` has a ``group``, a ``node`` and the ``bytes`` of that node's ``payload`` in
-    ``payloads``. The result is the same as from testing all pairs of every group.
+    ``members`` is a stored table of ``group``, ``node``, that node's ``payload`` and its size in
+    ``bytes``. The result is the same as from testing all pairs of every group.
 
     The first pass settles small groups. It deals a large one into hands twice over, which connects
     the bulk of a group of near copies at linear cost. The second pass tests what remains outside
     that bulk against the whole group, block by block.
     """
-    weight = 1 + F.col("bytes") / BYTES_PER_WEIGHT
-    members = members.select("group", "node", weight.alias("weight"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
-    hands = _parts(F.col("n"), F.col("total"), HAND_WEIGHT).alias("hands")
-    groups = write_down(sizes.where(F.col("n") > 1).select("group", hands))
-
-    labels = _components(_dealt_into_hands(members.join(groups, "group")), payloads, test)
-    large = groups.where(F.col("hands") > 1)
+    members = members.withColumn("weight", 1 + F.col("bytes") / BYTES_PER_WEIGHT)
+    hands = _parts(F.count("*"), F.sum("weight"), HAND_WEIGHT).alias("hands")
+    large = write_down(members.groupBy("group").agg(hands).where(F.col("hands") > 1))
+    labels = _components(_dealt_into_hands(members.join(large, "group", "left")), test)
     if large.isEmpty():
         return labels
-    members = write_down(_labelled(members.join(large, "group"), labels))
-    layouts = write_down(_unsettled_groups(members))
+    layouts = write_down(_unsettled_groups(_labelled(members.join(large, "group"), labels)))
     if layouts.isEmpty():
         return labels
-    merges = _components(_rest_against_all(members.join(layouts, "group")), payloads, test)
+    merges = _components(_rest_against_all(_labelled(members.join(layouts, "group"), labels)), test)
     relabelled = _labelled(labels.toDF("member", "node"), merges).select("member", "label")
     return write_down(merges.join(labels, "node", "left_anti").union(relabelled))
 
@@ -69,14 +64,11 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _dealt_into_hands(members: DataFrame) -> DataFrame:
-    deal = F.explode(F.sequence(F.lit(1), F.least("hands", F.lit(2)))).alias("deal")
-    hand = F.pmod(F.xxhash64("group", "node", "deal"), "hands")
-    return members.select("*", deal).select(
-        F.xxhash64("group", "deal", hand).alias("tile"),
-        "node",
-        F.col("node").alias("label"),
-        F.col("node").alias("side"),
-    )
+    hands, node = F.coalesce("hands", F.lit(1)), F.col("node")
+    seats = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least(hands, F.lit(2)))))
+    hand = F.pmod(F.xxhash64("group", node, "deal"), hands)
+    tile = F.xxhash64("group", "deal", hand)
+    return seats.withColumns({"tile": tile, "label": node, "side": node})
 
 
 def _unsettled_groups(members: DataFrame) -> DataFrame:
@@ -108,23 +100,22 @@ def _rest_against_all(members: DataFrame) -> DataFrame:
     partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
     side = F.when(block == F.col("partner"), F.col("node")).otherwise(block)
-    seats = members.select("*", partner)
-    return seats.select(tile.alias("tile"), "node", "label", side.alias("side"))
+    return members.select("*", partner).withColumns({"tile": tile, "side": side})
 
 
-def _components(seats: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
+def _components(seats: DataFrame, test: PairTest) -> DataFrame:
     """Connect the ``label``s of those in the same ``tile``, and not on the same ``side``."""
     member = F.struct("label", "side", "payload")
     tiles = (
-        seats.join(payloads, "node")
-        .repartition("tile")
+        seats.repartition("tile")
         .groupBy("tile")
         .agg(F.collect_list(member).alias("members"), F.sum("bytes").alias("bytes"))
+        .where(F.size("members") > 1)
         .drop("tile")
     )
     links = tiles.mapInArrow(partial(_link_tiles, test), "src bigint, dst bigint")
     with freeing_shuffle_files(links.sparkSession):
-        return connected_components(links)
+        return connected_components(links, EDGES_PER_CHUNK, few_repeats=True)
 
 
 def _link_tiles(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

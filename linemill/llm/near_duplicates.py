@@ -22,7 +22,6 @@ from linemill.llm.arrays import binary_array, mix, sums, text_batches
 from linemill.llm.corpus import keyed_rows, plain_text, row_key, with_type_of, write_down
 from linemill.llm.linking import link_within_groups
 from linemill.llm.minhash import Similarity
-from linemill.operators.lookup import lookup
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,8 +73,8 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     keepers = write_down(shared.groupBy("component").agg(_least_key().alias("keeper")))
     keepers = shared.join(keepers, "component").select("fingerprint", "keeper")
-    rows = lookup(signed.select("row_key", "n_shingles", "fingerprint"), keepers, "fingerprint")
-    return rows.withColumn("keeper", F.coalesce("keeper", "row_key"))
+    keeper = F.coalesce("keeper", "row_key").alias("keeper")
+    return signed.join(keepers, "fingerprint", "left").select("row_key", "n_shingles", keeper)
 
 
 def _least_key() -> Column:
@@ -112,15 +111,15 @@ def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = postings.select("node", F.xxhash64("coordinate", value).alias("group"))
     lengths = write_down(postings.groupBy("group").count().where(F.col("count") > 1))
     longest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
+    size = F.lit(similarity.coordinates).alias("bytes")
     prefixes = write_down(
         postings.join(lengths.hint("shuffle_hash"), "group")
         .withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") >= similarity.min_matches)
-        .select("group", "node")
+        .join(nodes.select("node", "sketch"), "node")
+        .select("group", "node", size, F.struct("sketch").alias("payload"))
     )
-    size = F.lit(similarity.coordinates).alias("bytes")
-    sketches = nodes.select("node", size, F.struct("sketch").alias("payload"))
-    return link_within_groups(prefixes.select("*", size), sketches, similarity.collision_test)
+    return link_within_groups(prefixes, similarity.collision_test)
 
 
 def _confirmed_components(
@@ -137,4 +136,4 @@ def _confirmed_components(
             F.struct("sketch", "text").alias("payload"),
         )
     )
-    return link_within_groups(members, members.drop("group"), similarity.exact_test)
+    return link_within_groups(members, similarity.exact_test)

@@ -83,7 +83,7 @@ def test_tiles_stay_small_and_miss_no_pair_of_a_large_sparse_group(spark, monkey
     value = F.when(F.col("node") >= 200, -1).otherwise(F.col("node") % 100).alias("value")
     columns = {"group": F.lit(0), "bytes": F.lit(0), "payload": F.struct(value)}
     members = spark.range(300).toDF("node").withColumns(columns)
-    labels = linking.link_within_groups(members, members.drop("group"), share_a_value)
+    labels = linking.link_within_groups(members, share_a_value)
     found = brute_force.grouped((row.component, row.node) for row in labels.collect())
     expected = [[n, n + 100] for n in range(100)] + [list(range(200, 300))]
     assert sorted(map(sorted, found.values())) == expected
