@@ -1,11 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,11 @@ from linemill.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
+# The tables that `materialize` has written within `materialize_only`.
+_tables_on_the_way: ContextVar[list[str]] = ContextVar("tables_on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -61,4 +68,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, "table")
     rows.write.parquet(path)
+    _tables_on_the_way.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``build`` returns, and remove the tables that it wrote on the way."""
+    token = _tables_on_the_way.set(written := [])
+    try:
+        rows = build()
+    finally:
+        _tables_on_the_way.reset(token)
+    result = materialize(rows)
+    try:
+        for path in written:
+            system, location = filesystem.locate(rows.sparkSession, path)
+            system.delete_dir(location)
+    except (OSError, ValueError) as error:
+        logger.warning("intermediate tables are left in the shared folder: %s", error)
+    return result

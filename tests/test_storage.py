@@ -111,6 +111,20 @@ def test_a_temporary_folder_removes_only_itself(spark, tmp_path):
     assert list(neighbour.parent.iterdir()) == [neighbour]
 
 
+def test_only_the_tables_written_on_the_way_to_a_result_are_removed(spark):
+    given, files = workspace.materialize(rows(spark, a=1)), []
+
+    def build():
+        step = workspace.materialize(given.union(given))
+        files.extend(Path(uri.removeprefix("file:")) for uri in step.inputFiles())
+        assert all(map(Path.exists, files))
+        return step.union(given)
+
+    assert_same_rows(workspace.materialize_only(build), [("a", 1)] * 3)
+    assert files and not any(map(Path.exists, files))
+    assert_same_rows(given, [("a", 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
