@@ -22,6 +22,7 @@ from linemill.llm.arrays import binary_array, mix, sums, text_batches
 from linemill.llm.corpus import keyed_rows, plain_text, row_key, with_type_of, write_down
 from linemill.llm.linking import link_within_groups
 from linemill.llm.minhash import Similarity
+from linemill.storage.workspace import materialize_only
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -33,7 +34,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     no other.
     """
     own_id, least_id = F.col("row_key.doc_id"), F.col("keeper.doc_id")
-    return _with_keepers(documents, similarity).select(
+    return _stored_keepers(documents, similarity).select(
         own_id.alias("doc_id"),
         "n_shingles",
         least_id.alias("component_id"),
@@ -43,12 +44,17 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with the least id, of each component, even where rows or ids repeat."""
-    rows = _with_keepers(documents, similarity)
-    keepers = write_down(rows.where(F.col("row_key") == F.col("keeper")).select("row_key"))
+    rows = _stored_keepers(documents, similarity)
+    keepers = rows.where(F.col("row_key") == F.col("keeper")).select("row_key")
     kept = keyed_rows(documents).join(keepers.hint("shuffle_hash"), "row_key", "left_semi")
     return kept.dropDuplicates(["row_key"]).select("document.*")
 
 
+def _stored_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The signatures and postings outweigh the corpus, so they are removed once they are used."""
+    return materialize_only(lambda: _with_keepers(documents, similarity))
+
+
 def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``row_key`` and ``n_shingles``, and the key of its component's ``keeper``."""
     texts = documents.select(row_key(), plain_text())
