@@ -9,8 +9,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.arrays import flat_bytes, list_array, mix, offsets_of, owners, sums, text_batches
+from linemill.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    mix,
+    offsets_of,
+    owners,
+    sums,
+    text_batches,
+)
 from linemill.llm.corpus import keyed_rows, let, plain_text, row_key, with_type_of, write_down
+from linemill.llm.shared_lines import LINE_KEY, NEAR_COPIES, widespread_lines
 from linemill.llm.words import (
     find_words,
     hash_sequences,
@@ -33,16 +43,15 @@ class QualityRules:
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` percent lie
     in repeated windows. A line is *boilerplate* on a ``host`` if it is in more than
-    ``max_line_documents`` of its documents, and in more than ``max_line_share`` of them. A document
-    is *depleted* if, without such lines, it has fewer than ``min_words`` words, or less than
-    ``min_left_percent`` percent of its words.
+    ``max_line_documents`` of its documents, however large the host is. A document is *depleted* if,
+    without such lines, it has fewer than ``min_words`` words, or less than ``min_left_percent``
+    percent of its words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     host: str = "source"
     max_line_documents: int = 5
-    max_line_share: float = 0.002
     min_left_percent: int = 20
 
 
@@ -56,9 +65,10 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     what remains. A document is kept unless ``base_failed`` or ``depleted``.
 
     Across documents, lines are compared without regard to case, punctuation, spacing or the values
-    of digits, and copies of a whole text count as one document: a text does not turn into
-    boilerplate by being copied. Null hosts form one host. A null or empty text has no words and
-    fails the base rules. Repeated rows and ids get a row each. No text is shuffled.
+    of digits. Copies of a whole text count as one document, and so do near copies, which share 80%
+    of their word pairs: a text does not turn into boilerplate by being copied. Null hosts form one
+    host. A null or empty text has no words and fails the base rules. Repeated rows and ids get a
+    row each. Texts are shuffled only to confirm near copies.
     """
     verdicts = _verdicts(documents, rules)
     return verdicts.select("row_key.doc_id", *verdicts.drop("row_key").columns)
@@ -86,16 +96,18 @@ def _without(lines: Column, removed: Column) -> Column:
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    hashes = F.xxhash64(rules.host).alias("host"), F.xxhash64("text").alias("content")
-    texts = documents.select(F.struct(row_key(rules.host), *hashes).alias("keys"), plain_text())
+    host = F.xxhash64(rules.host).alias("host")
+    texts = documents.select(F.struct(row_key(rules.host), host).alias("keys"), plain_text())
     columns = [f"{name} bigint" for name in MEASURES]
-    columns.append("lines array<struct<number: int, line: bigint, words: int>>")
+    columns.append("lines array<struct<number: int, line: bigint, words: int>>, sketch binary")
     measured = texts.mapInArrow(_measure, with_type_of(texts, "keys", ", ".join(columns)))
-    measured = write_down(measured.select("keys.*", *MEASURES, "lines"))
+    measured = write_down(measured.select("keys.*", *MEASURES, "lines", "sketch"))
 
-    lines = measured.select("row_key", "host", "content", F.inline("lines"))
+    shared = write_down(_shared_lines(measured, rules.max_line_documents))
+    keyed_texts = documents.select(row_key(rules.host), plain_text())
+    boilerplate = widespread_lines(shared, keyed_texts, rules.max_line_documents)
     removals = write_down(
-        lookup(lines, _boilerplate(measured, lines, rules), ["host", "line"], "left_semi")
+        lookup(shared, boilerplate, LINE_KEY, "left_semi")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))
     )
@@ -116,14 +128,12 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _boilerplate(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``host`` and ``line`` of every line that is over both limits."""
-    distinct_documents = F.count_distinct("content")
-    hosts = measured.groupBy("host").agg(distinct_documents.alias("host_documents"))
-    counts = lines.groupBy("host", "line").agg(distinct_documents.alias("documents"))
-    repeated = write_down(counts.where(F.col("documents") > rules.max_line_documents))
-    is_common = F.col("documents") > rules.max_line_share * F.col("host_documents")
-    return lookup(repeated, hosts, "host").where(is_common).select("host", "line")
+def _shared_lines(measured: DataFrame, limit: int) -> DataFrame:
+    """Every occurrence of a line that is in more than ``limit`` distinct texts of its host."""
+    lines = measured.select("row_key", "host", "n_words", "sketch", F.inline("lines"))
+    counts = lines.groupBy(*LINE_KEY).agg(F.count_distinct("row_key.content").alias("documents"))
+    repeated = write_down(counts.where(F.col("documents") > limit).select(*LINE_KEY))
+    return lookup(lines, repeated, LINE_KEY, "left_semi")
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +152,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "line": line_hashes[worded],
             "words": np.diff(words.offsets)[worded].astype(np.int32),
         }
+        signatures = NEAR_COPIES.signatures(*NEAR_COPIES.shingle_sets(batch["text"]))
         yield pa.record_batch(
             {
                 "keys": batch["keys"],
@@ -154,6 +165,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.record_batch(line_fields).to_struct_array(),
                     np.searchsorted(worded, first_lines),
                 ),
+                "sketch": binary_array(
+                    mix(signatures.ravel()).astype(np.uint8),
+                    np.arange(len(batch) + 1) * NEAR_COPIES.coordinates,
+                ),
             }
         )
 

@@ -1,8 +1,10 @@
 import re
 from collections import Counter
+from functools import cache
 
 from linemill.llm import plans
 from linemill.llm.quality import QualityRules, apply_quality_rules, assess_quality
+from tests import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extra_columns_are_intact, documents, prose
 from tests.support import assert_same_rows, table_rows
 
@@ -26,6 +28,20 @@ def measures(text) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+@cache
+def word_pairs(text) -> frozenset:
+    words = text.encode().lower().split()
+    return frozenset(zip(words, words[1:])) or frozenset(words)
+
+
+def count_originals(texts) -> int:
+    groups = []
+    for own in map(word_pairs, texts):
+        near = [g for g in groups if any(5 * len(own & o) >= 4 * len(own | o) for o in g)]
+        groups = [g for g in groups if g not in near] + [{own}.union(*near)]
+    return len(groups)
+
+
 def expected_verdicts(rows, rules=QualityRules()):
     def lines_of(text):
         for number, line in enumerate((text or "").split("\n")):
@@ -34,10 +50,10 @@ def expected_verdicts(rows, rules=QualityRules()):
                 yield number, key, len(words)
 
     distinct = {(host, text) for _, text, host in rows}
-    sizes = Counter(host for host, _ in distinct)
-    counts = Counter((h, key) for h, text in distinct for key in {k for _, k, _ in lines_of(text)})
+    held = {((host, key), text) for host, text in distinct for _, key, _ in lines_of(text)}
+    counts = {line: count_originals(texts) for line, texts in brute_force.grouped(held).items()}
+    limit = rules.max_line_documents
     for doc_id, text, host in rows:
-        limit = max(rules.max_line_documents, rules.max_line_share * sizes[host])
         removed = {number: n for number, key, n in lines_of(text) if counts[host, key] > limit}
         n_words, *_, n_repeat_words = measured = measures(text)
         left = n_words - sum(removed.values())
@@ -51,6 +67,13 @@ def site(host, first_id, pages):
     return [(first_id + n, text, host) for n, text in enumerate(texts)]
 
 
+def near_copies(seed, count: int) -> list[str]:
+    """A text of three lines, and copies of it in each of which one word is changed."""
+    words = " \n".join(prose(f"{seed} {line}", 40) for line in range(3)).split(" ")
+    edited = ([*words[:n], prose(f"edit {n}", 1), *words[n + 1 :]] for n in range(1, count))
+    return [" ".join(text) for text in (words, *edited)]
+
+
 def test_odd_rows_and_limits_match_brute_force(cluster):
     five = "a b c d e"
     rows = [
@@ -71,15 +94,55 @@ def test_odd_rows_and_limits_match_brute_force(cluster):
     assert [kept[n] for n in (0, 30, 31, 32, 40)] == [True, False, True, False, True]
 
 
-def test_lines_are_cut_and_the_limit_grows_with_the_host(spark):
+def test_lines_are_cut_on_hosts_of_any_size(spark):
     small, large = site("small", 0, 6), site("large", 10, 6)
-    large += [(None, prose(f"page {n}", 12), "large") for n in range(10)]
-    rejected = [(0, None, "small"), (0, FOOTERS[0], "small")]
-    table = documents(spark, [*small, small[0], *large, *rejected], COLUMNS)
-    kept = apply_quality_rules(table, QualityRules(max_line_share=0.5)).toArrow()
+    others = [(None, prose(f"page {n}", 12), "large") for n in range(3500)]
+    rejected = [(0, None, "small"), (0, FOOTERS[0], "small"), (10, FOOTERS[0], "large")]
+    table = documents(spark, [*small, small[0], *large, *others, *rejected], COLUMNS)
+    kept = apply_quality_rules(table).toArrow()
     assert_extra_columns_are_intact(kept)
-    cut = [(n, text.replace(f"{FOOTERS[n % 2]}\n", ""), host) for n, text, host in small]
-    assert_same_rows(kept.select(["doc_id", "text", "source"]), [*cut, cut[0], *large])
+    cut = [(n, text.replace(f"{FOOTERS[n % 2]}\n", ""), host) for n, text, host in small + large]
+    assert_same_rows(kept.select(["doc_id", "text", "source"]), [*cut, cut[0], *others])
+
+
+def test_unrelated_documents_change_no_removal_or_verdict(spark):
+    notice = prose("notice", 60)
+    rows = [
+        *site("host", 0, 6),
+        *((10 + n, f"{prose(f'article {n}', 30)}\n{notice}", "host") for n in range(5)),
+        (20, f"{notice}\n{FOOTERS[0]}", "host"),
+        *((30 + n, text, "host") for n, text in enumerate(near_copies("story", 7))),
+    ]
+    others = [(100 + n, prose(f"page {n}", 12), "host") for n in range(4000)]
+    alone, among_others = (
+        assess_quality(documents(spark, table, COLUMNS)).where("doc_id < 100").collect()
+        for table in (rows, rows + others)
+    )
+    assert sorted(alone) == sorted(among_others)
+    expected = [(True, [2])] * 6 + [(True, [1])] * 5 + [(False, [0, 1])] + [(True, [])] * 7
+    assert [(row.kept, row.removed_lines) for row in sorted(alone)] == expected
+
+
+def test_near_copies_count_as_one_document(cluster):
+    rows, expected = [], []
+    for host, stories, removed in ("at the limit", 5, []), ("over the limit", 6, [3]):
+        for story in range(stories):
+            for text in near_copies(story, 7 if story else 39):
+                expected.append((len(rows), True, removed))
+                rows.append((len(rows), f"{text}\n{FOOTERS[0]}", host))
+    verdicts = assess_quality(documents(cluster, rows, COLUMNS))
+    assert_same_rows(verdicts.select("doc_id", "kept", "removed_lines"), expected)
+
+
+def test_near_copies_are_told_exactly_from_pages_of_one_template(spark):
+    rows = [
+        (10 * size + n, f"{prose('template', size)}\n{prose(f'own {n}', 10)}", f"host {size}")
+        for size in (80, 81)
+        for n in range(8)
+    ]
+    expected = list(expected_verdicts(rows))
+    assert [row[7] for row in expected] == [False] * 8 + [True] * 8
+    assert_same_rows(assess_quality(documents(spark, rows, COLUMNS)), expected)
 
 
 def test_no_documents(spark):
