@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Short citations and opening paragraphs of public license texts, by SPDX identifier.
+# The AGPL and LGPL grants leave out the leading "under the". With those words, a plain GPL-3.0
+# grant would hold over 85% of their shingles and be reported under these licenses too.
 NOTICES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "AGPL-3.0": [
+        "GNU Affero General Public License, version 3",
+        "terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ],
     "Apache-2.0": [
         "Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
@@ -48,8 +54,16 @@ NOTICES = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "LGPL-2.1": [
+        "GNU Lesser General Public License, version 2.1",
+        "terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License",
+    ],
+    "LGPL-3.0": [
+        "GNU Lesser General Public License, version 3",
+        "terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License",
+    ],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "MIT": [
         "under the MIT License",

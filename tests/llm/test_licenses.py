@@ -69,6 +69,26 @@ def test_odd_rows_versions_and_ties(spark):
     assert_same_rows(found, expected)
 
 
+def test_each_gnu_grant_is_reported_under_its_own_license(spark):
+    grants = {
+        "AGPL-3.0": ("Affero General", "3"),
+        "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3"),
+        "GPL-2.0": ("General", "2"),
+        "GPL-3.0": ("General", "3"),
+    }
+    texts = [
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the GNU {kind} Public License as published by the Free Software Foundation, either "
+        f"version {version} of the License, or (at your option) any later version."
+        for kind, version in grants.values()
+    ]
+    found = scan_licenses(documents(spark, list(enumerate(texts))), common_notices(spark)).collect()
+    best = {(row.doc_id, row.license, row.containment) for row in found if row.is_best}
+    assert best == {(number, name, 1.0) for number, name in enumerate(grants)}
+    assert {row.license for row in found if not row.is_best} <= {"GPL-2.0", "GPL-3.0"}
+
+
 def test_no_documents_or_no_templates(spark):
     assert scan_licenses(documents(spark, []), common_notices(spark)).collect() == []
     no_templates = documents(spark, [], TEMPLATE_COLUMNS)
