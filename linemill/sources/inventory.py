@@ -1,7 +1,6 @@
 """A recursive file listing as a table, made by the cluster rather than by one process."""
 
 from functools import partial, reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +54,3 @@ def list_files(
         F.timestamp_millis(millis).alias("modified_at"),
         *([F.col("file_path").alias("location")] if located else []),
     )
-
-
-def has_more_paths_than(spark: SparkSession, root: str, limit: int) -> bool:
-    """Whether a folder has over ``limit`` files and folders below it; no more are looked at."""
-    if not filesystem.is_folder(spark, root):
-        return False
-    paths = task_files.paths_under(*filesystem.locate(spark, root))
-    return any(islice(paths, limit, None))

@@ -3,23 +3,28 @@
 Spark's text reader spends longer setting up for a small file than reading it. Here a small file
 is read whole and cut into lines by an expression, which is several times faster. Any large files
 in the same folder go through the text reader, which gives the same lines from many tasks.
+
+Spark's readers also gather the details of all their files in one process. A folder is therefore
+listed by tasks, and that listing stays a table from which the small files are dealt out in groups.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.paths import is_hidden
+from linemill.functions.numbers import floor_div
+from linemill.functions.paths import is_hidden, without_prefix
 from linemill.functions.text import decode_file, split_lines
-from linemill.operators.ordering import Position, scan_in_order
+from linemill.operators.ordering import Position, RunningSum, scan_in_order
 from linemill.session import adopt, child_session
-from linemill.sources.inventory import has_more_paths_than, list_files
+from linemill.sources.inventory import list_files
 from linemill.sources.text import LISTING_OPTIONS, lines_of_scan, scanned_path, with_line_order
 from linemill.storage import filesystem, task_files
-from linemill.storage.workspace import new_path
+from linemill.storage.workspace import new_path, pin
 
 # Small files are read together, and rewritten, in groups of up to this size.
 SMALL_FILE_GROUP_BYTES = 20 * 1024 * 1024
@@ -30,9 +35,12 @@ FILES_PER_SCAN = 500_000
 # What opening a file is taken to cost. Spark's 4 MiB would fit only five files in a group.
 _OPEN_COST_BYTES = 4096
 
+# Hadoop's name for a file or folder whose upload is under way, which Spark's readers pass over.
+_BEING_COPIED = r"\._COPYING_(?:/|\z)"
+
 
 class UnreadFilesError(OSError):
-    """Spark passed over files that an inventory had found, such as those still being copied."""
+    """Files that an inventory had found would go unread, such as those still being copied."""
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +48,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file's content is read only if it is asked for and passes the filters on time and size.
     """
-    return _files_of_scan(_scan(spark, str(path), "binaryFile"), path)
+    scan = _scan(spark, str(path), "binaryFile")
+    files = scan.select(scanned_path(spark, path), "modificationTime", "length", "content")
+    return _visible(files.toDF("file_path", "modified_at", "byte_count", "file_bytes"))
 
 
 def readable_files(inventory: DataFrame) -> DataFrame:
@@ -80,13 +90,11 @@ def read_small_files(
     A file's bytes are decoded as they are, whatever its name, unless ``decompress`` is set. Given
     the folder's ``inventory``, this raises `UnreadFilesError` rather than leave out a file.
     """
-
-    def combine(small: DataFrame, large: DataFrame | None) -> DataFrame:
-        whole_file = F.lit(0).cast("bigint").alias("block_start")
-        small = small.select("file_path", "modified_at", whole_file, "line")
-        return small if large is None else small.unionByName(large)
-
-    return _Folder(spark, str(path), group_bytes, decompress, inventory).read(combine)
+    folder = _Folder(spark, str(path), group_bytes, decompress, inventory)
+    small, large = folder.read(lambda lines: lines)
+    whole_file = F.lit(0).cast("bigint").alias("block_start")
+    small = small.select("file_path", "modified_at", whole_file, "line")
+    return small if large is None else small.unionByName(large)
 
 
 def read_numbered_lines(
@@ -102,15 +110,12 @@ def read_numbered_lines(
     many tasks and numbered by a distributed sort.
     """
 
-    def combine(small: DataFrame, large: DataFrame | None) -> DataFrame:
-        small = small.select("file_path", "line_no", "line")
-        if large is None:
-            return small
-        large = with_line_order(large)
-        large = scan_in_order(large, ["line_id"], ["file_path"], line_no=Position())
-        return small.unionByName(large.select(small.columns))
+    def numbered(lines: DataFrame) -> DataFrame:
+        return scan_in_order(with_line_order(lines), ["line_id"], ["file_path"], line_no=Position())
 
-    return _Folder(spark, str(path), group_bytes, decompress).read(combine)
+    small, large = _Folder(spark, str(path), group_bytes, decompress).read(numbered)
+    small = small.select("file_path", "line_no", "line")
+    return small if large is None else small.unionByName(large.select(small.columns))
 
 
 @dataclass(frozen=True)
@@ -121,48 +126,86 @@ class _Folder:
     decompress: bool
     inventory: DataFrame | None = None
 
-    def read(self, combine: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
-        """All lines. A tree too large for one scan is read share by share into a table."""
-        is_checked = self.inventory is not None
-        if not has_more_paths_than(self.spark, self.path, FILES_PER_SCAN):
-            expected = readable_files(self.inventory).count() if is_checked else None
-            return combine(*self._read_by_size(self.path, expected))
-        listing = self.inventory if is_checked else list_files(self.spark, self.path, located=True)
-        table = new_path(self.spark, "small-file-lines")
-        for paths in self._shares(readable_files(listing)):
-            lines = combine(*self._read_by_size(paths, len(paths) if is_checked else None))
-            lines.write.mode("append").parquet(table)
-        return self.spark.read.parquet(table)
+    def read(self, finish: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame | None]:
+        """The numbered lines of the files that fit in a group, and the lines of any others.
 
-    def _shares(self, files: DataFrame) -> Iterator[list[str]]:
-        shares = max(math.ceil(files.count() / FILES_PER_SCAN), 1)
-        root = filesystem.qualified(self.spark, self.path)
-        for share in range(shares):
-            chosen = files.where(F.pmod(F.xxhash64("location"), F.lit(shares)) == share)
-            locations = chosen.select("location").toArrow()["location"].to_pylist()
-            yield [f"{root}/{location}" for location in locations]
-
-    def _read_by_size(
-        self, paths: str | list[str], expected: int | None
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The numbered lines of the files that fit in a group, and the lines of any others."""
-        packing = {
-            "spark.sql.files.maxPartitionBytes": str(self.group_bytes),
-            "spark.sql.files.openCostInBytes": str(min(_OPEN_COST_BYTES, self.group_bytes)),
-        }
-        scan = _scan(child_session(self.spark, packing), paths, "binaryFile")
-        if expected is not None and (found := _files_of_scan(scan, self.path).count()) != expected:
-            raise UnreadFilesError(f"{self.path} has {expected} files, but Spark reads {found}")
+        ``finish`` is applied to the latter as they come from a scan.
+        """
+        root = filesystem.enclosing_folder(self.spark, self.path)
+        files = self._listing(root).coalesce(self.spark.sparkContext.defaultParallelism)
+        if self.inventory is not None:
+            expected, found = readable_files(self.inventory).count(), files.count()
+            if found != expected:
+                raise UnreadFilesError(f"{self.path} has {expected} files, but Spark reads {found}")
 
         # The text reader would inflate a file by its name alone, and could not split it anyway.
-        is_packed = F.col("_metadata.file_name").rlike(task_files.COMPRESSED_NAME)
-        is_large = (F.col("_metadata.file_size") > self.group_bytes) & ~is_packed
-        files = _files_of_scan(scan.where(~is_large), self.path)
-        small = adopt(self.spark, lines_of_files(decompressed(files) if self.decompress else files))
-        large = [row.path for row in scan.where(is_large).select("path").collect()]
-        if not large:
-            return small, None
-        return small, _visible(lines_of_scan(_scan(self.spark, large, "text"), self.path))
+        is_packed = F.col("location").rlike(task_files.COMPRESSED_NAME)
+        is_large = (F.col("byte_count") > self.group_bytes) & ~is_packed
+        small = self._read_small(root, files.where(~is_large))
+        return small, self._read_large(root, files.where(is_large), finish)
+
+    def _listing(self, root: str) -> DataFrame:
+        """The files to read, with their ``location`` under ``root``. Spark resolves a glob."""
+        if filesystem.is_folder(self.spark, self.path):
+            files = list_files(self.spark, self.path, tick_millis=1, located=True)
+            return readable_files(files).where(~F.col("location").rlike(_BEING_COPIED))
+        packing = {"spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES)}
+        files = _scan(child_session(self.spark, packing), self.path, "binaryFile").select(
+            scanned_path(self.spark, self.path),
+            F.col("length").alias("byte_count"),
+            F.col("modificationTime").alias("modified_at"),
+            without_prefix("path", root).alias("location"),
+        )
+        return pin(adopt(self.spark, readable_files(files)))
+
+    def _read_small(self, root: str, files: DataFrame) -> DataFrame:
+        files = files.select("file_path", "modified_at", "location", "byte_count")
+        read = partial(task_files.read_contents, root, decompress=self.decompress)
+        contents = _in_groups(files, self.group_bytes).mapInArrow(read, task_files.CONTENT_COLUMNS)
+        return lines_of_files(contents)
+
+    def _read_large(
+        self, root: str, files: DataFrame, finish: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame | None:
+        """Files too many for one scan are read share by share into a table."""
+
+        def lines(paths: list[str]) -> DataFrame:
+            return finish(lines_of_scan(_scan(self.spark, paths, "text"), self.path))
+
+        count = math.ceil(files.count() / FILES_PER_SCAN)
+        shares = map(lines, _shares(root, files, count))
+        if count <= 1:
+            return next(shares, None)
+        table = new_path(self.spark, "large-file-lines")
+        for share in shares:
+            share.write.mode("append").parquet(table)
+        return self.spark.read.parquet(table)
+
+
+def _in_groups(files: DataFrame, group_bytes: int) -> DataFrame:
+    """Deal listed files into partitions of up to ``group_bytes``; a larger file is on its own.
+
+    The files are laid end to end, heaviest first, and those that start in the same stretch are a
+    group. A stretch leaves room for its last file to run over, and a file as long as a stretch
+    takes exactly one. Stretches are shorter where cores would otherwise be idle.
+    """
+    cost = F.col("byte_count") + min(_OPEN_COST_BYTES, group_bytes)
+    total, largest = (value or 0 for value in files.select(F.sum(cost), F.max(cost)).first())
+    per_core = math.ceil(total / files.sparkSession.sparkContext.defaultParallelism)
+    stretch = max(min(group_bytes - min(largest, group_bytes // 2), per_core), 1)
+
+    weighed = files.withColumn("weight", F.least(cost, F.lit(stretch)))
+    groups = math.ceil((weighed.select(F.sum("weight")).first()[0] or 1) / stretch)
+    laid = scan_in_order(weighed, [F.desc("weight"), "location"], end=RunningSum("weight"))
+    group = floor_div(F.col("end") - F.col("weight"), stretch).cast("int")
+    return laid.repartitionById(groups, group).select(files.columns)
+
+
+def _shares(root: str, files: DataFrame, count: int) -> Iterator[list[str]]:
+    for share in range(count):
+        chosen = files.where(F.pmod(F.xxhash64("location"), F.lit(count)) == share)
+        locations = chosen.select("location").toArrow()["location"].to_pylist()
+        yield [root + location for location in locations]
 
 
 def _scan(spark: SparkSession, paths: str | list[str], file_format: str) -> DataFrame:
@@ -171,12 +214,5 @@ def _scan(spark: SparkSession, paths: str | list[str], file_format: str) -> Data
     return reader.option("__globPaths__", isinstance(paths, str)).load(paths)
 
 
-def _files_of_scan(scan: DataFrame, path: str) -> DataFrame:
-    files = scan.select(
-        scanned_path(scan.sparkSession, path), "modificationTime", "length", "content"
-    )
-    return _visible(files.toDF("file_path", "modified_at", "byte_count", "file_bytes"))
-
-
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where(~is_hidden("file_path"))

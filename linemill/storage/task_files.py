@@ -1,8 +1,9 @@
-"""File access from inside tasks, for the three things that Spark's own formats cannot do.
+"""File access from inside tasks, for the things that Spark's own formats cannot do.
 
 Spark's listings leave out hidden and empty files, its writers choose their own file names, and
-its readers fail on plain text under a name such as ``.gz``. This module imports nothing from the
-package and is sent to the workers by value, so they need only PyArrow.
+its readers keep the list of their files in one process and fail on plain text under a name such
+as ``.gz``. This module imports nothing from the package and is sent to the workers by value, so
+they need only PyArrow.
 """
 
 import bz2
@@ -30,6 +31,7 @@ _COMPRESSION_SUFFIX = r"\.(?i:bz2|deflate|gz|gzip|lz4|snappy|zstd?)"
 # The names that Spark's text reader takes for compressed files, as a pattern for Spark.
 COMPRESSED_NAME = rf"{_COMPRESSION_SUFFIX}\z"
 
+CONTENT_COLUMNS = "file_path string, modified_at timestamp, file_bytes binary"
 ENTRY_COLUMNS = "file_path string, is_pending boolean, byte_count bigint, modified_millis bigint"
 _ENTRY_TYPE = pa.struct(
     {
@@ -42,7 +44,7 @@ _ENTRY_TYPE = pa.struct(
 _ENTRIES_PER_BATCH = 10_000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 20
-_INFLATERS = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress}
+_INFLATERS = {".gz": gzip.decompress, ".bz2": bz2.decompress, ".deflate": zlib.decompress}
 
 
 def open_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -81,14 +83,6 @@ def walk(
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY_TYPE))
 
 
-def paths_under(system: fs.FileSystem, folder: str) -> Iterator[str]:
-    """Every path below a folder, found only as it is asked for."""
-    for name, info in _children(system, folder):
-        yield (path := f"{folder}/{name}")
-        if os.path.isdir(path) if info is None else info.type == fs.FileType.Directory:
-            yield from paths_under(system, path)
-
-
 def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
     """The names in a folder, with their details where the listing brings those for free."""
     if isinstance(system, fs.LocalFileSystem):
@@ -107,15 +101,33 @@ def _is_checksum(system: fs.FileSystem, path: str) -> bool:
     return system.get_file_info(posixpath.join(folder, name[1 : -len(".crc")])).is_file
 
 
+def read_contents(
+    root: str, batches: Iterator[pa.RecordBatch], decompress: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Read each listed file whole from its ``location`` under ``root``, as `CONTENT_COLUMNS`."""
+    system, base = open_system(root)
+
+    def content(path: str, location: str) -> bytes:
+        with system.open_input_file(posixpath.join(base, location)) as file:
+            return _inflated(path, file.read()) if decompress else file.read()
+
+    for batch in batches:
+        paths, times = batch["file_path"], batch["modified_at"]
+        contents = map(content, paths.to_pylist(), batch["location"].to_pylist())
+        columns = [paths, times, pa.array(contents, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["file_path", "modified_at", "file_bytes"])
+
+
 def inflate(paths: pa.Array, contents: pa.Array) -> pa.Array:
     """Decompress each file as its suffix says; content that is not so compressed stays as it is."""
+    return pa.array(map(_inflated, paths.to_pylist(), contents.to_pylist()), pa.binary())
 
-    def inflated(path: str, content: bytes) -> bytes:
-        with suppress(KeyError, OSError, EOFError, ValueError, zlib.error):
-            return _INFLATERS[path.rpartition(".")[2]](content)
-        return content
 
-    return pa.array(map(inflated, paths.to_pylist(), contents.to_pylist()), pa.binary())
+def _inflated(path: str, content: bytes) -> bytes:
+    _, dot, suffix = path.rpartition(".")
+    with suppress(KeyError, OSError, EOFError, ValueError, zlib.error):
+        return _INFLATERS[dot + suffix](content)
+    return content
 
 
 def escaped(path: str) -> str:
