@@ -43,6 +43,12 @@ def test_loading_lines_does_not_gather_the_listing(spark, wide_tree):
     assert_same_rows(lines, expected)
 
 
+def test_scanning_does_not_gather_the_listing(spark, wide_tree):
+    with little_room_for_results(spark):
+        lines = files.scan_small_files(spark, wide_tree).checkpoint()
+    assert_same_rows(lines, [(path, line) for path in PATHS for line in ["note on", path]])
+
+
 def test_no_group_of_uneven_files_is_over_the_size(spark, tmp_path):
     sizes = [50_000, 49_999, 30_000, 25_001, 25_000, 20_900, *range(1, 20_000, 400)]
     folder = write_files(tmp_path, {f"{n}.txt": b"x" * size for n, size in enumerate(sizes)})
