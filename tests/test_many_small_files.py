@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.plans import files
+from linemill.plans import files, words
 from linemill.sources.small_files import read_numbered_lines, read_small_files
 from linemill.sources.tables import TABLE_COLUMNS
 from linemill.sources.text import read_lines
@@ -49,6 +49,13 @@ def test_scanning_does_not_gather_the_listing(spark, wide_tree):
     assert_same_rows(lines, [(path, line) for path in PATHS for line in ["note on", path]])
 
 
+def test_counting_words_does_not_gather_the_listing(spark, wide_tree):
+    with little_room_for_results(spark):
+        counts = words.small_files_word_count_job(spark, wide_tree)
+    expected = sorted([("note", len(PATHS)), ("on", len(PATHS)), *((path, 1) for path in PATHS)])
+    assert_same_rows(counts, [(*count, pos) for pos, count in enumerate(expected, 1)])
+
+
 def test_no_group_of_uneven_files_is_over_the_size(spark, tmp_path):
     sizes = [50_000, 49_999, 30_000, 25_001, 25_000, 20_900, *range(1, 20_000, 400)]
     folder = write_files(tmp_path, {f"{n}.txt": b"x" * size for n, size in enumerate(sizes)})
